@@ -33,8 +33,9 @@ def best_answers(responses: DataFrame) -> DataFrame:
     """
     ok = F.when(F.col("status") == 200, F.struct("fetched_at", "body"))
     return (responses.groupBy("query")
-            .agg(F.count(F.lit(1)).alias("_answers"), F.max(ok).alias("_best"))
-            .select("query", "_answers", F.col("_best")["body"].alias("_body")))
+            .agg(F.count(F.lit(1)).alias("_answers"), F.count_if(F.col("status") == 200).alias("_ok"),
+                 F.max(ok).alias("_best"))
+            .select("query", "_answers", "_ok", F.col("_best")["body"].alias("_body")))
 
 
 def parse_answer(body) -> dict:
@@ -67,7 +68,7 @@ def geocode_addresses(df: DataFrame, responses: DataFrame, with_outcome: bool =
     joined = rows.join(answers, rows["_query"] == answers["query"], "left").drop(answers["query"])
     parsed = parse_answer(F.col("_body"))
     outcome = (F.when(F.col("_answers").isNull(), F.lit("no_response"))
-               .when(F.col("_body").isNull(), F.lit("failed_status"))
+               .when(F.col("_ok") == 0, F.lit("failed_status"))
                .otherwise(parsed["outcome"]))
     ok = outcome == F.lit("ok")
     zero6 = F.lit(0).cast("decimal(10,6)")
@@ -78,7 +79,7 @@ def geocode_addresses(df: DataFrame, responses: DataFrame, with_outcome: bool =
         "geocodage_score": F.when(ok, F.round(parsed["score"], 2).cast("decimal(5,2)"))
                             .otherwise(F.lit(0).cast("decimal(5,2)")),
     })
-    out = out.withColumnRenamed("_query", "query").drop("_answers", "_body")
+    out = out.withColumnRenamed("_query", "query").drop("_answers", "_ok", "_body")
     if not with_outcome:
         out = out.drop("query", "outcome")
     return out
