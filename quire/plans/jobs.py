@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import mean_half_up
+from quire.operators import history, images, retention, sketches, tags
 from quire.operators import partners as partner_ops
 from quire.operators import privacy
 from quire.operators.cleaning import clean_books, clean_quotes
@@ -153,3 +154,119 @@ def partnership_cohorts(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stores"),
                  F.countDistinct("nom_librairie").alias("names"),
                  F.count_if(F.coalesce(geocoded, F.lit(False))).alias("geocoded")))
+
+
+# Snapshot analytics ----------------------------------------------------------------------------
+
+def _books_raw(spark, root):
+    return read_table(spark, root, "book_snapshots")
+
+
+def _quotes_raw(spark, root):
+    return read_table(spark, root, "quote_snapshots")
+
+
+def book_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's first known price and every later change across runs."""
+    return history.book_price_history(_books_raw(spark, root))
+
+
+def latest_book_state(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's most recent record, cleaned, with first and last run and run count."""
+    return history.latest_book_state(_books_raw(spark, root))
+
+
+def new_titles_per_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.new_titles_per_run(_books_raw(spark, root))
+
+
+def availability_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.availability_changes(_books_raw(spark, root))
+
+
+def category_price_stats_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.category_price_stats_by_run(_books_raw(spark, root))
+
+
+def stock_by_category_by_run(spark: SparkSession, root: str) -> DataFrame:
+    return history.stock_by_category_by_run(_books_raw(spark, root))
+
+
+def snapshot_run_health(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_run_health(_books_raw(spark, root), _quotes_raw(spark, root))
+
+
+def retried_book_records(spark: SparkSession, root: str) -> DataFrame:
+    return history.retried_book_records(_books_raw(spark, root))
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return history.near_duplicate_titles(_books_raw(spark, root))
+
+
+def price_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.price_change_summary(_books_raw(spark, root))
+
+
+def quotes_with_several_authors(spark: SparkSession, root: str) -> DataFrame:
+    return history.quotes_with_several_authors(_quotes_raw(spark, root))
+
+
+def validate_book_records(spark: SparkSession, root: str) -> DataFrame:
+    """Raw book records failing a length limit or value format, with the reason."""
+    return history.validate_book_records(_books_raw(spark, root))
+
+
+def validate_partner_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Partner rows failing a length limit or the postal-code format, with the reason."""
+    return history.validate_partner_rows(read_table(spark, root, "partner_rows"))
+
+
+def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_frequency(_citations(spark, root))
+
+
+def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_cooccurrence(_citations(spark, root))
+
+
+def approx_top_tags(spark: SparkSession, root: str) -> DataFrame:
+    return tags.approx_top_tags(_citations(spark, root))
+
+
+def store_book_images(spark: SparkSession, root: str) -> DataFrame:
+    """Per image key, the bytes of the last record's successfully downloaded cover."""
+    return images.book_images(_books_raw(spark, root), read_table(spark, root, "image_fetches"))
+
+
+def books_missing_images(spark: SparkSession, root: str) -> DataFrame:
+    return images.books_missing_images(_books_raw(spark, root), read_table(spark, root, "image_fetches"))
+
+
+def image_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return images.image_fetch_outcomes(read_table(spark, root, "image_fetches"))
+
+
+def approx_distinct_titles_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_titles(_books_raw(spark, root))
+
+
+def approx_price_quantiles_per_category(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_price_quantiles(_livres(spark, root))
+
+
+def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches, successes, failures and refetched URLs per site and day."""
+    pages = read_table(spark, root, "crawled_pages")
+    return (pages.groupBy("site", F.to_date("fetched_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("fetches"),
+                 F.count_if(F.col("http_status") == 200).alias("ok"),
+                 F.count_if(F.col("http_status") != 200).alias("failed"),
+                 F.countDistinct("url").alias("urls"))
+            .select("site", "day", "fetches", "ok", "failed", "urls",
+                    (F.col("fetches") - F.col("urls")).alias("refetches")))
+
+
+def purge_raw_snapshots(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Per raw snapshot file: its run time, record count and whether retention keeps it."""
+    return retention.raw_snapshot_retention(_books_raw(spark, root), _quotes_raw(spark, root), as_of, days)
