@@ -19,6 +19,7 @@ from quire.functions import is_iso_timestamp, mean_half_up, parse_iso_timestamp,
 from quire.functions.text import PLAIN_DECIMAL
 from quire.operators.cleaning import type_book_records
 from quire.operators.ordering import drop_copies
+from quire.session import ship_package
 
 ORDER = ("snapshot_file", "pos")
 RUN_NAME = r"^[A-Za-z]+_([0-9]{8}_[0-9]{6})\.json$"
@@ -160,6 +161,7 @@ def near_duplicate_titles(raw: DataFrame) -> DataFrame:
     Unicode normalisation has no built-in Spark function, so a vectorised Python function runs
     over the distinct titles only.
     """
+    ship_package(raw.sparkSession)
     rec = records(raw).where(F.col("titre").isNotNull())
     forms = rec.select("titre").distinct().withColumn("normal_form", _normal_form_udf("titre"))
     groups = (forms.groupBy("normal_form")

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import ship_package
+
 
 def quote_tags(citations: DataFrame) -> DataFrame:
     """(id, auteur, tag) with each non-NULL tag once per quote."""
@@ -65,6 +67,7 @@ def approx_top_tags(citations: DataFrame, k: int = 20, capacity: int = 2000) ->
     below the true count and exceed it by at most the sum of the bounds, which is below
     (tag uses) / (capacity + 1). Only the summaries are shuffled.
     """
+    ship_package(citations.sparkSession)
     summaries = quote_tags(citations).select("tag").mapInPandas(
         _summaries(capacity), "tag string, count long, bound long, marker boolean")
     total_bound = summaries.where("marker").agg(F.coalesce(F.sum("bound"), F.lit(0)).alias("_total"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import mean_half_up
 from quire.operators import history, images, retention, sketches, tags
+from quire.operators import pages as pages_ops
 from quire.operators import partners as partner_ops
 from quire.operators import privacy
 from quire.operators.cleaning import clean_books, clean_quotes
@@ -270,3 +271,35 @@ def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 def purge_raw_snapshots(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Per raw snapshot file: its run time, record count and whether retention keeps it."""
     return retention.raw_snapshot_retention(_books_raw(spark, root), _quotes_raw(spark, root), as_of, days)
+
+
+# Stored pages ------------------------------------------------------------------------------------
+
+# Collection time stamped on records extracted by the page jobs, so reruns agree.
+DEFAULT_COLLECTED_AT = "2027-01-01T00:00:00"
+
+
+def next_page_links(spark: SparkSession, root: str) -> DataFrame:
+    return pages_ops.next_page_links(read_table(spark, root, "crawled_pages"))
+
+
+def pagination_chain(spark: SparkSession, root: str) -> DataFrame:
+    return pages_ops.pagination_chain(read_table(spark, root, "crawled_pages"))
+
+
+def orphan_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages_ops.orphan_pages(read_table(spark, root, "crawled_pages"))
+
+
+def pagination_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return pages_ops.pagination_cycles(read_table(spark, root, "crawled_pages"))
+
+
+def ingest_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Raw book records extracted from the catalogue pages reached by pagination."""
+    return pages_ops.catalogue_records(read_table(spark, root, "crawled_pages"), DEFAULT_COLLECTED_AT)
+
+
+def ingest_quote_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Raw quote records extracted from the quotation pages reached by pagination."""
+    return pages_ops.quote_records(read_table(spark, root, "crawled_pages"), DEFAULT_COLLECTED_AT)

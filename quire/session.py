@@ -61,6 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def _strip_context_suffix(path: str) -> str:
     # setCheckpointDir appends a per-application subfolder; use its parent as the shared root.
+    if path.startswith("file://"):
+        path = path[len("file://"):]
+    elif path.startswith("file:"):
+        path = path[len("file:"):]
     parent = os.path.dirname(path.rstrip("/"))
     return parent or path
 
@@ -68,3 +72,41 @@ def _strip_context_suffix(path: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run's intermediate output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python on executors call this; it zips the package into the shared
+    folder and adds it with ``addPyFile``, so executors that were not installed with the
+    package can still import it. Nothing is done when workers can already import it.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    if sc.master.startswith("local") and importlib.util.find_spec("quire") is not None:
+        # Local workers inherit the driver's environment; make sure they see this package's parent.
+        parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+        if parent in paths:
+            _SHIPPED.add(app)
+            return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    # The archive is read once by the driver, which serves it to executors.
+    target = tempfile.mkdtemp(prefix="quire-pyfiles-")
+    archive = os.path.join(target, "quire.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
