@@ -303,3 +303,29 @@ def ingest_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
 def ingest_quote_pages(spark: SparkSession, root: str) -> DataFrame:
     """Raw quote records extracted from the quotation pages reached by pagination."""
     return pages_ops.quote_records(read_table(spark, root, "crawled_pages"), DEFAULT_COLLECTED_AT)
+
+
+# Runs that write ------------------------------------------------------------------------------------
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Export the nine reports as CSV folders under a new run folder; returns the manifest."""
+    from quire.plans import pipeline
+    from quire.session import scratch_path
+
+    folder = scratch_path(spark, "reports")
+    # Each cleaned table feeds several reports; materialise each once.
+    livres = _livres(spark, root).checkpoint()
+    citations = _citations(spark, root).checkpoint()
+    librairies = _librairies(spark, root).checkpoint()
+    return pipeline.run_reports(spark, livres, citations, librairies, folder)
+
+
+def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole flow into a new warehouse folder; returns the report manifest."""
+    import datetime as dt
+
+    from quire.plans import pipeline
+    from quire.session import scratch_path
+
+    return pipeline.full_refresh(spark, root, scratch_path(spark, "warehouse"),
+                                 dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT))
