@@ -329,3 +329,17 @@ def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
     return pipeline.full_refresh(spark, root, scratch_path(spark, "warehouse"),
                                  dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT))
+
+
+# Spatial ---------------------------------------------------------------------------------------------
+
+def nearest_partner_store(spark: SparkSession, root: str) -> DataFrame:
+    """For each geocoded store, the nearest other geocoded store and the distance in km."""
+    from quire.operators import spatial
+    return spatial.nearest_partner_store(_librairies(spark, root))
+
+
+def stores_within_radius(spark: SparkSession, root: str) -> DataFrame:
+    """For each geocoded store, other geocoded store rows within 10 km and their distinct names."""
+    from quire.operators import spatial
+    return spatial.stores_within_radius(_librairies(spark, root), 10.0)
