@@ -343,3 +343,18 @@ def stores_within_radius(spark: SparkSession, root: str) -> DataFrame:
     """For each geocoded store, other geocoded store rows within 10 km and their distinct names."""
     from quire.operators import spatial
     return spatial.stores_within_radius(_librairies(spark, root), 10.0)
+
+
+# Learned fills ---------------------------------------------------------------------------------------
+
+def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
+    """Books without a category, with one predicted from the same title's other records or its words."""
+    from quire.operators import learning
+    raw = _books_raw(spark, root)
+    return learning.predict_missing_category(clean_books(raw), raw)
+
+
+def suggest_quote_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes without tags, with three tags suggested from their words and author."""
+    from quire.operators import learning
+    return learning.suggest_quote_tags(_citations(spark, root))
