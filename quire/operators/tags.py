@@ -59,20 +59,25 @@ def _summaries(capacity: int):
     return run
 
 
-def approx_top_tags(citations: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_top_tags(citations: DataFrame, k: int = 20, capacity: int = 2000,
+                    max_error_fraction: float = 0.01) -> DataFrame:
     """The k most used tags with upper-bound counts from mergeable per-partition summaries.
 
     Each partition keeps its ``capacity`` most frequent tags and, as an error bound, the next
     count; a tag missing from a partition's summary is credited that bound. Estimates are never
-    below the true count and exceed it by at most the sum of the bounds, which is below
-    (tag uses) / (capacity + 1). Only the summaries are shuffled.
+    below the true count and exceed it by at most the sum of the bounds, which is computed and
+    checked: if it exceeds ``max_error_fraction`` of the quotes (tags far too spread for the
+    capacity), the counts are taken exactly instead. Only the summaries are shuffled.
     """
     ship_package(citations.sparkSession)
     summaries = quote_tags(citations).select("tag").mapInPandas(
-        _summaries(capacity), "tag string, count long, bound long, marker boolean")
-    total_bound = summaries.where("marker").agg(F.coalesce(F.sum("bound"), F.lit(0)).alias("_total"))
+        _summaries(capacity), "tag string, count long, bound long, marker boolean").checkpoint()
+    total_bound = summaries.where("marker").agg(F.coalesce(F.sum("bound"), F.lit(0))).first()[0]
+    quotes = citations.count()
+    if total_bound > max_error_fraction * quotes:
+        exact = tag_frequency(citations).select("tag", F.col("quotes").cast("double").alias("quotes_estimate"))
+        return exact.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
     per_tag = (summaries.where(~F.col("marker")).groupBy("tag")
                .agg(F.sum(F.col("count") - F.col("bound")).alias("_excess")))
-    estimates = per_tag.crossJoin(F.broadcast(total_bound)).select(
-        "tag", (F.col("_excess") + F.col("_total")).cast("double").alias("quotes_estimate"))
+    estimates = per_tag.select("tag", (F.col("_excess") + F.lit(total_bound)).cast("double").alias("quotes_estimate"))
     return estimates.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
