@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import convert_currency, parse_iso_timestamp, parse_price, strip_text
-from quire.operators.ordering import drop_copies, keep_first, sequence_numbers
+from quire.operators.ordering import keep_first, sequence_numbers
 from quire.schemas import CITATIONS_COLUMNS, LIVRES_COLUMNS
 
 SNAPSHOT_ORDER = ("snapshot_file", "pos")
@@ -37,8 +37,8 @@ def clean_books(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start_
     Exact copies (same ``order_by`` identity) count once; the first record of each exact title
     (white space and case count, NULL titles one group) is kept; ids follow arrival order.
     """
-    records = drop_copies(raw, order_by)
-    typed = type_book_records(records).select(
+    # Exact copies share their (file, position), so keep-first by title already keeps one of them.
+    typed = type_book_records(raw).select(
         *order_by, "titre", "prix_gbp", "prix_eur", "note", "disponibilite", "categorie", "date_collecte")
     kept = keep_first(typed, ["titre"], order_by)
     numbered = sequence_numbers(kept, list(order_by), out="id", start=start_id)
@@ -51,8 +51,7 @@ def clean_quotes(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start
     Text and author lose surrounding white space; the first record of each stripped text is
     kept whoever its author; tags keep their order; ids follow arrival order.
     """
-    records = drop_copies(raw, order_by)
-    typed = records.select(
+    typed = raw.select(
         *order_by,
         strip_text("texte").alias("texte"),
         strip_text("auteur").alias("auteur"),

@@ -20,8 +20,14 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def drop_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Keep one row per identity, for tables whose rows equal in ``identity`` are exact copies."""
-    return df.dropDuplicates(list(identity))
+    """Keep one row per identity, for tables whose rows equal in ``identity`` are exact copies.
+
+    Because copies are equal in every column, a plain ``distinct`` (a hash aggregate on the
+    whole row) removes them; ``dropDuplicates(identity)`` would need a sort-based aggregate to
+    carry the other columns.
+    """
+    del identity
+    return df.distinct()
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
