@@ -15,6 +15,12 @@ from quire.functions import mean_half_up
 from quire.operators.ordering import sequence_numbers
 
 
+def order_report(df: DataFrame, keys) -> DataFrame:
+    """Sort by ``keys`` = [(column, 'asc' | 'desc')], NULL sorting as the largest value."""
+    cols = [F.col(c).asc_nulls_last() if d == "asc" else F.col(c).desc_nulls_first() for c, d in keys]
+    return df.orderBy(*cols)
+
+
 def filter_min_rating(livres: DataFrame, minimum: int = 4) -> DataFrame:
     """Books rated at least ``minimum``; a NULL rating fails."""
     return livres.where(F.col("note") >= F.lit(minimum))

@@ -39,3 +39,13 @@ def read_raw_snapshots(spark: SparkSession, path: str, schema: T.StructType = RA
     parsed = F.from_json(body, schema)
     return joined.select("snapshot_file", (F.col("_offset") + F.col("_r") - 1).cast("int").alias("pos"),
                          parsed.alias("_o")).select("snapshot_file", "pos", "_o.*")
+
+
+def union_snapshots(frames) -> DataFrame:
+    """Concatenate snapshot frames in list order, duplicates kept; fields match by name and missing
+    ones become NULL. A ``snapshot_index`` column records each row's frame."""
+    out = None
+    for i, df in enumerate(frames):
+        df = df.withColumn("snapshot_index", F.lit(i))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -83,3 +83,34 @@ def test_normalize_header():
     assert normalize_header(" Code Postal ") == "code_postal"
     assert normalize_header("A  B") == "a__b"
     assert normalize_header(" Spécialité ") == "spécialité"
+
+
+def test_resolve_url(spark):
+    from quire.functions.urls import resolve_url
+    from quire.session import ship_package
+
+    ship_package(spark)
+    df = spark.createDataFrame([("https://example.com/a/b/p.html", "../m/x.jpg"), ("https://example.com/a/", None)],
+                               "b string, h string")
+    assert [r[0] for r in df.select(resolve_url("b", "h")).collect()] == ["https://example.com/a/m/x.jpg", None]
+
+
+def test_order_report_and_union(spark):
+    from quire.plans.reports import order_report
+    from quire.sources.snapshots import union_snapshots
+
+    df = spark.createDataFrame([(1, "b"), (None, "a"), (2, None)], "n int, s string")
+    assert [tuple(r) for r in order_report(df, [("n", "desc")]).collect()] == [(None, "a"), (2, None), (1, "b")]
+    assert [tuple(r) for r in order_report(df, [("s", "asc")]).collect()] == [(None, "a"), (1, "b"), (2, None)]
+    u = union_snapshots([spark.createDataFrame([("x",)], "a string"), spark.createDataFrame([(1,)], "b int")])
+    assert [tuple(r) for r in u.select("a", "b", "snapshot_index").orderBy("snapshot_index").collect()] == [
+        ("x", None, 0), (None, 1, 1)]
+
+
+def test_reset_tables(spark, tmp_path):
+    from quire.sinks.tables import reset_tables
+
+    reset_tables(spark, "quire_test_db", str(tmp_path / "db"))
+    spark.sql("INSERT INTO quire_test_db.citations (id, texte, auteur, tags) VALUES (1, 'q', 'a', array('t'))")
+    row = spark.table("quire_test_db.citations").collect()[0]
+    assert row.id == 1 and row.date_collecte is not None
