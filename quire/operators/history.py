@@ -11,14 +11,14 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions import is_iso_timestamp, mean_half_up, parse_iso_timestamp, parse_price, strip_text
 from quire.functions.text import PLAIN_DECIMAL
 from quire.operators.cleaning import type_book_records
-from quire.operators.ordering import drop_copies
+from quire.operators.ordering import drop_copies, previous_value
 from quire.session import ship_package
 
 ORDER = ("snapshot_file", "pos")
@@ -37,19 +37,13 @@ def run_time(file_col) -> "F.Column":
     return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz"))
 
 
-def _title_window():
-    # A title's history is one record per run it appears in, so this window stays short.
-    return Window.partitionBy("titre").orderBy(*ORDER)
-
-
 def book_price_history(raw: DataFrame) -> DataFrame:
     """Per title: its first priced record and each later record whose price differs from the
     previous priced record."""
     priced = (records(raw).where(F.col("titre").isNotNull())
               .select("titre", *ORDER, parse_price("prix").alias("prix_gbp"))
               .where(F.col("prix_gbp").isNotNull()))
-    prev = F.lag("prix_gbp").over(_title_window())
-    return (priced.withColumn("previous_prix_gbp", prev)
+    return (previous_value(priced, ["titre"], list(ORDER), "prix_gbp", "previous_prix_gbp")
             .where(F.col("previous_prix_gbp").isNull() | (F.col("prix_gbp") != F.col("previous_prix_gbp")))
             .select("titre", "snapshot_file", "pos", "prix_gbp", "previous_prix_gbp"))
 
@@ -92,7 +86,7 @@ def availability_changes(raw: DataFrame) -> DataFrame:
     st = (records(raw).where(F.col("titre").isNotNull())
           .select("titre", *ORDER, stock_status("disponibilite").alias("to_status"))
           .where(F.col("to_status").isNotNull()))
-    return (st.withColumn("from_status", F.lag("to_status").over(_title_window()))
+    return (previous_value(st, ["titre"], list(ORDER), "to_status", "from_status")
             .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
             .select("titre", "snapshot_file", "pos", "from_status", "to_status"))
 

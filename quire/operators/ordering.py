@@ -85,3 +85,31 @@ def sequence_numbers(df: DataFrame, order_by: Sequence, partition_by: Sequence[s
     joined = ranged.join(stats, cond, "inner")
     seq = F.lit(start) + F.col("_offset") + F.col(_LOCAL) - F.col("_first_local")
     return joined.select(*[F.col(c) for c in df.columns], seq.cast("bigint").alias(out))
+
+
+def previous_value(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
+                   out: str) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row (by ``order_by``) in the same ``partition_by``
+    group, like ``lag`` over a window, without sorting any group in one task.
+
+    Rows are range-partitioned on (group, order) and checkpointed; each range computes the lag
+    locally, and the first row of a group inside a range takes the last value the same group
+    had in the ranges before it (a table with one row per range and group).
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    sort = [F.col(c).asc_nulls_last() for c in partition_by] + [F.col(c).asc() for c in order_by]
+    ranged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True))
+    local = Window.partitionBy(_PID, *partition_by).orderBy(*order_by)
+    with_local = ranged.withColumn("_local_prev", F.lag(value).over(local)).withColumn(
+        "_first_in_range", F.row_number().over(local) == 1)
+    keys = [f"_pv_key{i}" for i in range(len(partition_by))]
+    last = ranged.groupBy(_PID, *[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(
+        F.max_by(value, F.struct(*order_by)).alias("_last"))
+    carried = last.withColumn("_carried", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_PID))).drop(
+        "_last").withColumnRenamed(_PID, "_pv_pid")
+    cond = [F.col(_PID) == F.col("_pv_pid")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
+    joined = with_local.join(carried, cond, "left")
+    prev = F.when(F.col("_first_in_range"), F.col("_carried")).otherwise(F.col("_local_prev"))
+    return joined.select(*[F.col(c) for c in df.columns], prev.alias(out))

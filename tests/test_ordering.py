@@ -38,3 +38,17 @@ def test_keep_first_groups_nulls_together(spark):
     for f, p, k, v in sorted(_rows(), key=lambda r: (r[0], r[1])):
         expected.setdefault(k, (f, p))
     assert got == expected
+
+
+def test_previous_value_matches_lag(spark):
+    from pyspark.sql import Window
+
+    from quire.operators.ordering import previous_value
+
+    # One hot key holds most rows, so its history spans several ranges.
+    rows = [("hot" if i % 4 else f"k{i % 5}", f"f{i // 50}", i, i * 7 % 11) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, f string, p int, v int")
+    got = {(r.f, r.p): r.prev for r in previous_value(df.repartition(6), ["k"], ["f", "p"], "v", "prev").collect()}
+    w = Window.partitionBy("k").orderBy("f", "p")
+    want = {(r.f, r.p): r.prev for r in df.withColumn("prev", F.lag("v").over(w)).collect()}
+    assert got == want
