@@ -77,7 +77,7 @@ def stores_within_radius(stores: DataFrame, radius_km: float = 10.0, cells_per_r
                     F.coalesce("distinct_names", F.lit(0)).cast("bigint").alias("distinct_names")))
 
 
-def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5, max_levels: int = 16) -> DataFrame:
+def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5) -> DataFrame:
     """Per geocoded store with another one: the nearest other store (ties by smaller id) and the
     great-circle distance to it."""
     pts = geocoded_points(stores).select("id", "lat", "lon").checkpoint()
@@ -95,11 +95,13 @@ def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5, max_lev
     total = pts.count()
     if total < 2:
         return shared
-    for level in range(max_levels):
-        if pending.isEmpty():
-            break
+    level = 0
+    while not pending.isEmpty():
         size_km = first_cell_km * (2 ** level)
         step = size_km / KM_PER_DEG
+        # Once a cell spans 360 degrees, a 3x3 block holds every store and the answer is exact.
+        covers_all = step >= 360.0
+        level += 1
         others = pts.select(F.col("id").alias("_oid"), F.col("lat").alias("_olat"), F.col("lon").alias("_olon"),
                             _cell("lat", step).alias("cx"), _cell("lon", step).alias("cy"))
         block = (pending.select("id", "lat", "lon", _cell("lat", step).alias("scx"), _cell("lon", step).alias("scy"))
@@ -117,18 +119,11 @@ def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5, max_lev
         cos_edge = F.cos(F.radians(F.greatest(F.abs(south), F.abs(north))))
         guard = F.least((F.col("lat") - south) * KM_PER_DEG, (north - F.col("lat")) * KM_PER_DEG,
                         (F.col("lon") - west) * KM_PER_DEG * cos_edge, (east - F.col("lon")) * KM_PER_DEG * cos_edge)
-        done = best.where(F.col("_b.d") < guard - MARGIN_KM).select(
+        resolved = F.lit(True) if covers_all else (F.col("_b.d") < guard - MARGIN_KM)
+        done = best.where(resolved).select(
             "id", F.col("_b._oid").alias("nearest_id"), F.col("_b.d").alias("distance_km")).checkpoint()
         found.append(done)
         pending = pending.join(done.select("id"), "id", "left_anti").checkpoint()
-    if not pending.isEmpty():
-        # Whatever remains (cells spanning the globe) is compared against all stores.
-        cand = (pending.crossJoin(pts.select(F.col("id").alias("_oid"), F.col("lat").alias("_olat"),
-                                             F.col("lon").alias("_olon")))
-                .where(F.col("_oid") != F.col("id"))
-                .withColumn("d", haversine_km(F.col("lat"), F.col("lon"), F.col("_olat"), F.col("_olon"))))
-        found.append(cand.groupBy("id").agg(F.min(F.struct("d", "_oid")).alias("_b"))
-                     .select("id", F.col("_b._oid").alias("nearest_id"), F.col("_b.d").alias("distance_km")))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
