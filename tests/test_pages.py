@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from quire.operators import html as H
@@ -122,3 +124,36 @@ def test_rendered_catalogue_round_trip(spark, small):
         assert g.prix == want
         assert g.image_urls == (list(r.image_urls[:1]) if r.image_urls else [])
     json.dumps([g.asDict() for g in got], default=str)
+
+
+def _walk(links):
+    nxt = {u: n for u, n in links.items()}
+    chain, cycles = set(), set()
+    for seed in links:
+        if not (seed.endswith("/index.html") or seed.endswith("/page/1/")):
+            continue
+        pos, cur = {seed: 1}, seed
+        chain.add((seed, 1, seed))
+        while True:
+            n = nxt.get(cur)
+            if n is None or n not in links:
+                break
+            if n in pos:
+                cycles.add((seed, cur, n, pos[n]))
+                break
+            pos[n] = len(pos) + 1
+            chain.add((seed, pos[n], n))
+            cur = n
+    return chain, cycles
+
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chains_equal_a_direct_walk(spark, data_root, scale):
+    df = spark.read.parquet(os.path.join(data_root, scale, "crawled_pages.parquet"))
+    links = pages.next_page_links(df)
+    direct = {r.url: r.next_url for r in links.collect()}
+    want_chain, want_cycles = _walk(direct)
+    chain, cycles = pages.walk_chains(links)
+    assert {(r.seed_url, r.page_no, r.url) for r in chain.collect()} == want_chain
+    assert {(r.seed_url, r.last_url, r.back_to_url, r.back_to_page_no) for r in cycles.collect()} == want_cycles
