@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot, partner, privacy and image analytics.
+"""Independent SQL (DuckDB dialect) for the snapshot, partner, privacy and image analytics.
 
 Complete queries over the stored input tables registered as views under their own names; the
 tests compare the Spark jobs with them.

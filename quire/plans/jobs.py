@@ -19,7 +19,7 @@ from quire.operators.geocode import geocode_addresses
 from quire.plans import reports
 from quire.sources.tables import read_table
 
-# Reference time of the retention jobs, so reruns agree.
+# Fixed time of the retention jobs, so reruns agree.
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
 
 

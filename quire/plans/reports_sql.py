@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned tables and the nine reports.
+"""Independent SQL (DuckDB dialect) for the cleaned tables and the nine reports.
 
 Each constant is a complete query over the stored input tables registered as views under their
 own names. They restate the semantics independently of the Spark plans and are used by the

@@ -1,6 +1,6 @@
 """Schemas of the raw inputs and of the cleaned tables ``livres``, ``citations`` and ``librairies``.
 
-Table and column names are the catalogue's own (French) data contract.
+Table and column names keep the catalogue's own (French) naming.
 """
 
 from pyspark.sql import types as T

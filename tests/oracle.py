@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data folder and compare with a Spark result."""
+"""Run independent SQL in DuckDB over a data folder and compare with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Snapshot, partner, privacy and image analytics against their reference SQL."""
+"""Snapshot, partner, privacy and image analytics against their independent SQL."""
 
 import os
 
@@ -38,7 +38,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, data_root, scale, name, sql):
+def test_against_independent_sql(spark, data_root, scale, name, sql):
     root = os.path.join(data_root, scale)
     got = rows_of_spark(getattr(jobs, name)(spark, root))
     want = rows_of_duck(duck(root), sql)

@@ -1,4 +1,4 @@
-"""Analytics without reference SQL, against direct pandas computations on the same tables."""
+"""Analytics without independent SQL, against direct pandas computations on the same tables."""
 
 import os
 import unicodedata

@@ -1,4 +1,4 @@
-"""The cleaned tables and the nine reports against their reference SQL at two scales."""
+"""The cleaned tables and the nine reports against their independent SQL at two scales."""
 
 import os
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, data_root, scale, name, sql, ordered):
+def test_against_independent_sql(spark, data_root, scale, name, sql, ordered):
     root = os.path.join(data_root, scale)
     got = rows_of_spark(getattr(jobs, name)(spark, root))
     want = rows_of_duck(duck(root), sql)
