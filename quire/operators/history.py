@@ -25,9 +25,14 @@ ORDER = ("snapshot_file", "pos")
 RUN_NAME = r"^[A-Za-z]+_([0-9]{8}_[0-9]{6})\.json$"
 
 
-def records(raw: DataFrame) -> DataFrame:
-    """Raw snapshot rows with exact copies counted once."""
-    return drop_copies(raw, ORDER)
+def records(raw: DataFrame, *columns: str) -> DataFrame:
+    """Raw snapshot rows with exact copies counted once, projected to (file, position, columns).
+
+    Copies are equal in every column, so removing them after the projection is the same as
+    before it, and the scan reads only the columns asked for.
+    """
+    cols = [c for c in raw.columns if c not in ORDER] if not columns else list(columns)
+    return drop_copies(raw.select(*ORDER, *cols), ORDER)
 
 
 def run_time(file_col) -> "F.Column":
@@ -40,7 +45,7 @@ def run_time(file_col) -> "F.Column":
 def book_price_history(raw: DataFrame) -> DataFrame:
     """Per title: its first priced record and each later record whose price differs from the
     previous priced record."""
-    priced = (records(raw).where(F.col("titre").isNotNull())
+    priced = (records(raw, "titre", "prix").where(F.col("titre").isNotNull())
               .select("titre", *ORDER, parse_price("prix").alias("prix_gbp"))
               .where(F.col("prix_gbp").isNotNull()))
     return (previous_value(priced, ["titre"], list(ORDER), "prix_gbp", "previous_prix_gbp")
@@ -50,7 +55,7 @@ def book_price_history(raw: DataFrame) -> DataFrame:
 
 def latest_book_state(raw: DataFrame) -> DataFrame:
     """Per title (NULL one group): the last record, cleaned, with first/last file and run count."""
-    typed = type_book_records(records(raw))
+    typed = type_book_records(records(raw, "titre", "prix", "note", "disponibilite", "categorie", "date_collecte"))
     values = F.struct("prix_gbp", "prix_eur", "note", "disponibilite", "categorie", "date_collecte")
     agg = typed.groupBy("titre").agg(
         F.max_by(values, F.struct(*ORDER)).alias("_v"),
@@ -64,7 +69,7 @@ def latest_book_state(raw: DataFrame) -> DataFrame:
 
 def new_titles_per_run(raw: DataFrame) -> DataFrame:
     """Per run: records, distinct titles, and titles seen in no earlier run."""
-    rec = records(raw)
+    rec = records(raw, "titre")
     per_run = rec.groupBy("snapshot_file").agg(F.count(F.lit(1)).alias("records"),
                                                F.countDistinct("titre").alias("titles"))
     first = (rec.where(F.col("titre").isNotNull()).groupBy("titre")
@@ -83,7 +88,7 @@ def stock_status(c) -> "F.Column":
 
 def availability_changes(raw: DataFrame) -> DataFrame:
     """Records where a title's stock status differs from its previous status record."""
-    st = (records(raw).where(F.col("titre").isNotNull())
+    st = (records(raw, "titre", "disponibilite").where(F.col("titre").isNotNull())
           .select("titre", *ORDER, stock_status("disponibilite").alias("to_status"))
           .where(F.col("to_status").isNotNull()))
     return (previous_value(st, ["titre"], list(ORDER), "to_status", "from_status")
@@ -93,7 +98,7 @@ def availability_changes(raw: DataFrame) -> DataFrame:
 
 def category_price_stats_by_run(raw: DataFrame) -> DataFrame:
     """Per (run, category): records, priced records and mean, lowest, highest GBP price."""
-    rec = records(raw).select("snapshot_file", "categorie", parse_price("prix").alias("p"))
+    rec = records(raw, "categorie", "prix").select("snapshot_file", "categorie", parse_price("prix").alias("p"))
     return rec.groupBy("snapshot_file", "categorie").agg(
         F.count(F.lit(1)).alias("records"), F.count("p").alias("priced"),
         mean_half_up("p", 2).alias("mean_gbp"), F.min("p").alias("min_gbp"), F.max("p").alias("max_gbp"))
@@ -102,7 +107,7 @@ def category_price_stats_by_run(raw: DataFrame) -> DataFrame:
 def stock_by_category_by_run(raw: DataFrame) -> DataFrame:
     """Per (run, category): records in stock (exactly 'In stock'), out of stock, and in total."""
     a = strip_text("disponibilite")
-    return (records(raw).groupBy("snapshot_file", "categorie")
+    return (records(raw, "categorie", "disponibilite").groupBy("snapshot_file", "categorie")
             .agg(F.count_if(a == F.lit("In stock")).alias("en_stock"),
                  F.count_if(a.isNotNull() & (a != F.lit("In stock"))).alias("rupture"),
                  F.count(F.lit(1)).alias("total")))
@@ -112,7 +117,7 @@ def snapshot_run_health(books: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per snapshot file of either source: rows, exact repeats, unreadable and late collection times."""
     def one(raw: DataFrame, source: str) -> DataFrame:
         counts = raw.groupBy("snapshot_file").agg(F.count(F.lit(1)).alias("rows"))
-        rec = records(raw).select("snapshot_file", "date_collecte")
+        rec = records(raw, "date_collecte").select("snapshot_file", "date_collecte")
         ts = parse_iso_timestamp("date_collecte")
         run_at = run_time("snapshot_file")
         health = (rec.withColumn("_ts", ts).withColumn("run_at", run_at)
@@ -128,7 +133,7 @@ def snapshot_run_health(books: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def retried_book_records(raw: DataFrame) -> DataFrame:
     """(run, title) pairs collected at two or more positions in the run, with those positions."""
-    return (records(raw).where(F.col("titre").isNotNull())
+    return (records(raw, "titre").where(F.col("titre").isNotNull())
             .groupBy("snapshot_file", "titre")
             .agg(F.array_sort(F.collect_list("pos")).alias("positions"))
             .where(F.size("positions") >= 2))
@@ -156,7 +161,7 @@ def near_duplicate_titles(raw: DataFrame) -> DataFrame:
     over the distinct titles only.
     """
     ship_package(raw.sparkSession)
-    rec = records(raw).where(F.col("titre").isNotNull())
+    rec = records(raw, "titre").where(F.col("titre").isNotNull())
     forms = rec.select("titre").distinct().withColumn("normal_form", _normal_form_udf("titre"))
     groups = (forms.groupBy("normal_form")
               .agg(F.array_sort(F.collect_list("titre")).alias("variants"))
@@ -169,7 +174,7 @@ def near_duplicate_titles(raw: DataFrame) -> DataFrame:
 def price_change_summary(raw: DataFrame) -> DataFrame:
     """Per category (of each title's last record): priced titles, changed titles, changes and mean
     relative change in percent."""
-    rec = records(raw).where(F.col("titre").isNotNull())
+    rec = records(raw, "titre", "categorie").where(F.col("titre").isNotNull())
     category = rec.groupBy("titre").agg(F.max_by("categorie", F.struct(*ORDER)).alias("categorie"))
     hist = book_price_history(raw)
     per_title = hist.groupBy("titre").agg(
@@ -214,7 +219,8 @@ def validate_book_records(raw: DataFrame) -> DataFrame:
         ("date_unparseable", F.col("date_collecte").isNotNull() & ~F.coalesce(is_iso_timestamp("date_collecte"),
                                                                               F.lit(False))),
     ]
-    return _failed_checks(records(raw), ["snapshot_file", "pos"], checks)
+    rec = records(raw, "titre", "prix", "disponibilite", "categorie", "date_collecte")
+    return _failed_checks(rec, ["snapshot_file", "pos"], checks)
 
 
 def _failed_checks(df: DataFrame, ids, checks) -> DataFrame:
