@@ -96,3 +96,42 @@ def partner_record_changes(partners: DataFrame) -> DataFrame:
                     F.col("_k_cp").alias("code_postal"), "source_file", "row_no", "previous_source_file",
                     changed.alias("changed"))
             .where(F.size("changed") > 0))
+
+
+def merge_bookstores(stored: DataFrame | None, workbook_rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Merge new workbook rows into a stored ``librairies`` table.
+
+    Rows are merged in (import time, file, row) order; each replaces the stored row of its key
+    (stripped name, address, postal code; NULL parts equal) or inserts it. A known key keeps its
+    id; new keys get ids after the largest stored id, in order of first appearance. Merging a
+    workbook that is already merged gives the same table.
+    """
+    keys = ["_k_nom", "_k_adresse", "_k_cp"]
+    keyed = workbook_rows.dropDuplicates(["source_file", "row_no"]).select("*", *store_key_columns())
+    latest = keep_last(keyed, keys, MERGE_ORDER)
+    shaped = shape_bookstores(latest, responses).select(*keys, *[c for c in LIBRAIRIES_COLUMNS if c != "id"])
+    first_seen = keyed.groupBy(*keys).agg(F.min(F.struct(*MERGE_ORDER)).alias("_first"))
+    if stored is None:
+        start, known = 1, None
+    else:
+        start = (stored.agg(F.max("id")).first()[0] or 0) + 1
+        known = stored.select(F.col("id").alias("_old_id"), F.col("nom_librairie").alias("_o_nom"),
+                              F.col("adresse").alias("_o_adresse"), F.col("code_postal").alias("_o_cp"))
+    if known is not None:
+        cond = [first_seen[k].eqNullSafe(known[o]) for k, o in zip(keys, ["_o_nom", "_o_adresse", "_o_cp"])]
+        first_seen = first_seen.join(known, cond, "left").drop("_o_nom", "_o_adresse", "_o_cp")
+        fresh = first_seen.where(F.col("_old_id").isNull())
+    else:
+        first_seen = first_seen.withColumn("_old_id", F.lit(None).cast("bigint"))
+        fresh = first_seen
+    numbered = sequence_numbers(fresh.select(*keys, *[F.col("_first")[c].alias(c) for c in MERGE_ORDER]),
+                                list(MERGE_ORDER), out="_new_id", start=start).select(*keys, "_new_id")
+    ids = first_seen.select(*keys, "_old_id").join(
+        numbered, [first_seen[k].eqNullSafe(numbered[k]) for k in keys], "left").select(
+        *[first_seen[k] for k in keys], F.coalesce("_old_id", "_new_id").alias("id"))
+    updated = shaped.join(ids, [shaped[k].eqNullSafe(ids[k]) for k in keys]).select(
+        "id", *[shaped[c] for c in LIBRAIRIES_COLUMNS if c != "id"])
+    if stored is None:
+        return updated
+    untouched = stored.join(updated.select("id"), "id", "left_anti")
+    return untouched.select(*LIBRAIRIES_COLUMNS).unionByName(updated.select(*LIBRAIRIES_COLUMNS))

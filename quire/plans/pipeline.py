@@ -181,3 +181,44 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str, collected_at: d
     manifest = run_reports(spark, livres, citations, librairies, os.path.join(warehouse, "reports"))
     archive_files(spark, raw_root, os.path.join(warehouse, "archive"))
     return manifest
+
+
+def store_images(raw_books: DataFrame, fetches: DataFrame, images_table: str) -> DataFrame:
+    """Write each key's cover image to the object table, replacing content under the same key."""
+    from quire.operators.images import book_images
+
+    stored = book_images(raw_books, fetches).checkpoint()
+    upsert_objects(stored, images_table)
+    return stored
+
+
+def quarantine_book_records(raw_books: DataFrame, rejects_table: str) -> DataFrame:
+    """Append failing raw book records with their reasons to a rejects table; return the others."""
+    from quire.operators.history import validate_book_records
+
+    reasons = validate_book_records(raw_books).checkpoint()
+    failing = reasons.groupBy("snapshot_file", "pos").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+    rejected = raw_books.join(failing, ["snapshot_file", "pos"], "inner")
+    append_table(rejected, rejects_table)
+    return raw_books.join(failing.select("snapshot_file", "pos"), ["snapshot_file", "pos"], "left_anti")
+
+
+def quarantine_partner_rows(partners: DataFrame, rejects_table: str) -> DataFrame:
+    """Append failing partner rows (clear contacts removed) with their reasons; return the others."""
+    from quire.operators.history import validate_partner_rows
+
+    reasons = validate_partner_rows(partners).checkpoint()
+    failing = reasons.groupBy("source_file", "row_no").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+    rejected = privacy.pseudonymize(partners.join(failing, ["source_file", "row_no"], "inner")).drop("ca_annuel")
+    append_table(rejected, rejects_table)
+    return partners.join(failing.select("source_file", "row_no"), ["source_file", "row_no"], "left_anti")
+
+
+def merge_workbook(spark: SparkSession, workbook_rows: DataFrame, responses: DataFrame,
+                   librairies_table: str) -> DataFrame:
+    """Merge one workbook's rows into the stored ``librairies`` table (created if absent)."""
+    from quire.operators.partners import merge_bookstores
+
+    stored = spark.read.parquet(librairies_table) if exists(spark, librairies_table) else None
+    replace_table(merge_bookstores(stored, workbook_rows, responses), librairies_table)
+    return spark.read.parquet(librairies_table)
