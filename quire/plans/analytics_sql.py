@@ -4,7 +4,7 @@ Complete queries over the stored input tables registered as views under their ow
 tests compare the Spark jobs with them.
 """
 
-from quire.plans.reports_sql import LIBRAIRIES_SQL, _WS, _ISO, _price_mean
+from quire.plans.reports_sql import GEOCODE_PARTNER_ADDRESSES_SQL, LIBRAIRIES_SQL, _WS, _ISO, _price_mean
 
 _REC = "(SELECT DISTINCT ON (snapshot_file, pos) * FROM book_snapshots)"
 _QREC = "(SELECT DISTINCT ON (snapshot_file, pos) * FROM quote_snapshots)"
@@ -237,3 +237,59 @@ FROM last JOIN l ON l.sf = last.source_file AND l.rn_ = last.row_no
 JOIN first f ON f.k_nom IS NOT DISTINCT FROM l.nom_librairie AND f.adresse IS NOT DISTINCT FROM l.adresse
             AND f.code_postal IS NOT DISTINCT FROM l.code_postal
 """
+
+PSEUDONYMIZE_CONTACTS_SQL = """
+SELECT source_file, row_no, substr(sha256(contact_nom), 1, 16) AS contact_nom_hash,
+       substr(sha256(contact_email), 1, 16) AS contact_email_hash,
+       substr(sha256(contact_telephone), 1, 16) AS contact_telephone_hash
+FROM partner_rows
+"""
+
+GEOCODE_OUTCOME_SUMMARY_SQL = f"""
+SELECT p.ville, g.outcome, count(*) AS rows,
+       CAST(((2 * sum(CAST(g.geocodage_score * 100 AS BIGINT)) + count(*)) // (2 * count(*))) * 0.01
+            AS DECIMAL(5,2)) AS mean_score
+FROM ({GEOCODE_PARTNER_ADDRESSES_SQL}) g
+JOIN partner_rows p ON p.source_file = g.source_file AND p.row_no = g.row_no
+GROUP BY p.ville, g.outcome
+"""
+
+PRICE_CHANGE_SUMMARY_SQL = f"""
+WITH h AS ({BOOK_PRICE_HISTORY_SQL}),
+     cat AS (SELECT titre, (arg_max({{'c': categorie}}, (snapshot_file, pos))).c AS categorie
+             FROM {_REC} WHERE titre IS NOT NULL GROUP BY titre),
+     per_title AS (SELECT titre, count(previous_prix_gbp) AS changes,
+                          count(*) FILTER (WHERE previous_prix_gbp = 0) AS zero_prev,
+                          sum(CASE WHEN previous_prix_gbp <> 0 THEN (CAST(prix_gbp AS DOUBLE)
+                              - CAST(previous_prix_gbp AS DOUBLE)) * 100.0 / CAST(previous_prix_gbp AS DOUBLE) END)
+                            AS pct
+                   FROM h GROUP BY titre)
+SELECT c.categorie, count(*) AS titles, count(*) FILTER (WHERE t.changes > 0) AS changed_titles,
+       CAST(sum(t.changes) AS BIGINT) AS changes,
+       CASE WHEN sum(t.changes) > 0 AND sum(t.zero_prev) = 0 THEN sum(t.pct) / sum(t.changes) END AS mean_change_pct
+FROM per_title t JOIN cat c ON c.titre = t.titre GROUP BY c.categorie
+"""
+
+PARTNER_RECORD_CHANGES_SQL = f"""
+WITH k AS (
+  SELECT *, trim(nom_librairie, {_WS}) AS k_nom,
+         lag(source_file) OVER w AS previous_source_file,
+         lag(ville) OVER w AS p_ville, lag(specialite) OVER w AS p_specialite,
+         lag(date_partenariat) OVER w AS p_date, lag(contact_nom) OVER w AS p_nom,
+         lag(contact_email) OVER w AS p_email, lag(contact_telephone) OVER w AS p_tel,
+         lag(ca_annuel) OVER w AS p_ca
+  FROM partner_rows
+  WINDOW w AS (PARTITION BY trim(nom_librairie, {_WS}), adresse, code_postal
+               ORDER BY imported_at, source_file, row_no))
+SELECT k_nom AS nom_librairie, adresse, code_postal, source_file, row_no, previous_source_file, changed FROM (
+  SELECT *, list_filter([
+      CASE WHEN ville IS DISTINCT FROM p_ville THEN 'ville' END,
+      CASE WHEN specialite IS DISTINCT FROM p_specialite THEN 'specialite' END,
+      CASE WHEN date_partenariat IS DISTINCT FROM p_date THEN 'date_partenariat' END,
+      CASE WHEN contact_nom IS DISTINCT FROM p_nom THEN 'contact_nom' END,
+      CASE WHEN contact_email IS DISTINCT FROM p_email THEN 'contact_email' END,
+      CASE WHEN contact_telephone IS DISTINCT FROM p_tel THEN 'contact_telephone' END,
+      CASE WHEN ca_annuel IS DISTINCT FROM p_ca THEN 'ca_annuel' END], lambda x: x IS NOT NULL) AS changed
+  FROM k WHERE previous_source_file IS NOT NULL)
+WHERE len(changed) > 0
+"""

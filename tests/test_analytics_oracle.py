@@ -33,6 +33,10 @@ CASES = [
     ("purge_expired_bookstores", A.PURGE_EXPIRED_BOOKSTORES_SQL),
     ("partnership_cohorts", A.PARTNERSHIP_COHORTS_SQL),
     ("upsert_partner_bookstores", A.UPSERT_PARTNER_BOOKSTORES_SQL),
+    ("pseudonymize_contacts", A.PSEUDONYMIZE_CONTACTS_SQL),
+    ("geocode_outcome_summary", A.GEOCODE_OUTCOME_SUMMARY_SQL),
+    ("price_change_summary", A.PRICE_CHANGE_SUMMARY_SQL),
+    ("partner_record_changes", A.PARTNER_RECORD_CHANGES_SQL),
 ]
 
 
