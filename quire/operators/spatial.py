@@ -77,9 +77,13 @@ def stores_within_radius(stores: DataFrame, radius_km: float = 10.0, cells_per_r
                     F.coalesce("distinct_names", F.lit(0)).cast("bigint").alias("distinct_names")))
 
 
-def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5) -> DataFrame:
+def nearest_partner_store(stores: DataFrame, first_cell_km: float | None = None) -> DataFrame:
     """Per geocoded store with another one: the nearest other store (ties by smaller id) and the
-    great-circle distance to it."""
+    great-circle distance to it.
+
+    The first grid's cell size is half the typical spacing of the stores (bounding-box area per
+    store), so most stores are resolved within a few levels at any density.
+    """
     pts = geocoded_points(stores).select("id", "lat", "lon").checkpoint()
     # Stores at the same point: nearest is the smallest other id there, at distance 0.
     groups = pts.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("_n"),
@@ -95,6 +99,11 @@ def nearest_partner_store(stores: DataFrame, first_cell_km: float = 0.5) -> Data
     total = pts.count()
     if total < 2:
         return shared
+    if first_cell_km is None:
+        box = pts.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), F.count(F.lit(1))).first()
+        mid = math.radians((box[0] + box[1]) / 2)
+        area = max((box[1] - box[0]) * KM_PER_DEG, 1.0) * max((box[3] - box[2]) * KM_PER_DEG * math.cos(mid), 1.0)
+        first_cell_km = max(0.05, math.sqrt(area / max(box[4], 1)) / 2)
     level = 0
     while not pending.isEmpty():
         size_km = first_cell_km * (2 ** level)
