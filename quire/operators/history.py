@@ -240,3 +240,27 @@ def validate_partner_rows(partners: DataFrame) -> DataFrame:
         ("code_postal_not_five_digits", F.col("code_postal").isNotNull() & ~F.col("code_postal").rlike("^[0-9]{5}$")),
     ]
     return _failed_checks(partners.dropDuplicates(["source_file", "row_no"]), ["source_file", "row_no"], checks)
+
+
+def title_category_conflicts(raw: DataFrame) -> DataFrame:
+    """Titles whose records carry two or more different non-NULL categories.
+
+    Per title: the categories (most frequent first, ties by name), their record counts, the
+    share of records holding the most frequent one, and the number of records with no category.
+    These are the titles for which a category cannot be filled from the title's other records
+    without a vote.
+    """
+    rec = records(raw, "titre", "categorie").where(F.col("titre").isNotNull())
+    per_cat = rec.groupBy("titre", "categorie").agg(F.count(F.lit(1)).alias("n"))
+    summary = per_cat.groupBy("titre").agg(
+        F.sort_array(F.collect_list(F.when(F.col("categorie").isNotNull(),
+                                           F.struct((-F.col("n")).alias("_neg"), "categorie", "n"))))
+        .alias("_cats"),
+        F.sum(F.when(F.col("categorie").isNull(), F.col("n")).otherwise(0)).alias("uncategorised"),
+        F.sum(F.when(F.col("categorie").isNotNull(), F.col("n")).otherwise(0)).alias("_categorised"))
+    return (summary.where(F.size("_cats") >= 2)
+            .select("titre",
+                    F.transform("_cats", lambda c: c["categorie"]).alias("categories"),
+                    F.transform("_cats", lambda c: c["n"]).alias("records"),
+                    F.round(F.col("_cats")[0]["n"] / F.col("_categorised"), 4).alias("top_share"),
+                    F.col("uncategorised").cast("bigint").alias("uncategorised")))

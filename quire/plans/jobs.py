@@ -358,3 +358,8 @@ def suggest_quote_tags(spark: SparkSession, root: str) -> DataFrame:
     """Quotes without tags, with three tags suggested from their words and author."""
     from quire.operators import learning
     return learning.suggest_quote_tags(_citations(spark, root))
+
+
+def title_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose raw records disagree on the category, with each category's record count."""
+    return history.title_category_conflicts(_books_raw(spark, root))

@@ -106,3 +106,26 @@ def test_geocode_outcome_summary(spark, data_root, scale):
         want[(None if pd.isna(ville) else ville, outcome)] = (len(g), mean)
     got = {(r.ville, r.outcome): (r.rows, r.mean_score) for r in jobs.geocode_outcome_summary(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_title_category_conflicts(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    raw = _table(root, "book_snapshots").drop_duplicates(["snapshot_file", "pos"])
+    raw = raw[raw["titre"].notna()]
+    want = {}
+    for titre, g in raw.groupby("titre"):
+        counts = g["categorie"].dropna().value_counts()
+        if len(counts) < 2:
+            continue
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        want[titre] = ([c for c, _ in ordered], [int(n) for _, n in ordered],
+                       float((Decimal(int(ordered[0][1])) / Decimal(int(counts.sum())))
+                             .quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)),
+                       int(g["categorie"].isna().sum()))
+    got = {r.titre: (r.categories, r.records, r.top_share, r.uncategorised)
+           for r in jobs.title_category_conflicts(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for t in want:
+        assert got[t][:2] == want[t][:2] and got[t][3] == want[t][3]
+        assert abs(got[t][2] - want[t][2]) < 1e-9
