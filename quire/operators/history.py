@@ -264,3 +264,25 @@ def title_category_conflicts(raw: DataFrame) -> DataFrame:
                     F.transform("_cats", lambda c: c["n"]).alias("records"),
                     F.round(F.col("_cats")[0]["n"] / F.col("_categorised"), 4).alias("top_share"),
                     F.col("uncategorised").cast("bigint").alias("uncategorised")))
+
+
+def price_outliers(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Raw book records whose GBP price lies outside [Q1 - 1.5 IQR, Q3 + 1.5 IQR] of their
+    (run, category) group.
+
+    Quartiles come from ``percentile_approx`` (a mergeable summary; exact when a group has fewer
+    prices than ``accuracy``), so no group's prices are gathered in one place. Records join back
+    to the small per-group table.
+    """
+    rec = (records(raw, "titre", "categorie", "prix")
+           .select("snapshot_file", "pos", "titre", "categorie", parse_price("prix").alias("prix_gbp"))
+           .where(F.col("prix_gbp").isNotNull()))
+    q = F.percentile_approx(F.col("prix_gbp").cast("double"), [0.25, 0.75], accuracy)
+    bounds = (rec.groupBy("snapshot_file", "categorie").agg(q.alias("_q"))
+              .select(F.col("snapshot_file").alias("_f"), F.col("categorie").alias("_c"),
+                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    joined = rec.join(bounds, (rec["snapshot_file"] == bounds["_f"]) & rec["categorie"].eqNullSafe(bounds["_c"]))
+    iqr = F.col("q3") - F.col("q1")
+    p = F.col("prix_gbp").cast("double")
+    return (joined.where((p < F.col("q1") - 1.5 * iqr) | (p > F.col("q3") + 1.5 * iqr))
+            .select("snapshot_file", "pos", "titre", "categorie", "prix_gbp", "q1", "q3"))

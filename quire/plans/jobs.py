@@ -363,3 +363,8 @@ def suggest_quote_tags(spark: SparkSession, root: str) -> DataFrame:
 def title_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Titles whose raw records disagree on the category, with each category's record count."""
     return history.title_category_conflicts(_books_raw(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw book records priced far outside their run and category's interquartile range."""
+    return history.price_outliers(_books_raw(spark, root))

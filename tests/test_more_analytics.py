@@ -129,3 +129,22 @@ def test_title_category_conflicts(spark, data_root, scale):
     for t in want:
         assert got[t][:2] == want[t][:2] and got[t][3] == want[t][3]
         assert abs(got[t][2] - want[t][2]) < 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_outliers(spark, data_root, scale):
+    import math
+
+    root = os.path.join(data_root, scale)
+    raw = _table(root, "book_snapshots").drop_duplicates(["snapshot_file", "pos"])
+    raw = raw.assign(p=[_price(x) for x in raw["prix"]])
+    raw = raw[raw["p"].notna()]
+    want = set()
+    for (_, _), g in raw.groupby(["snapshot_file", "categorie"], dropna=False):
+        vals = sorted(float(v) for v in g["p"])
+        q1, q3 = vals[math.ceil(0.25 * len(vals)) - 1], vals[math.ceil(0.75 * len(vals)) - 1]
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        want |= {(f, int(pos)) for f, pos, v in zip(g["snapshot_file"], g["pos"], g["p"])
+                 if float(v) < lo or float(v) > hi}
+    got = {(r.snapshot_file, r.pos) for r in jobs.price_outliers(spark, root).collect()}
+    assert got == want
