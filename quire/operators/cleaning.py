@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quire.functions import convert_currency, parse_iso_timestamp, parse_price, strip_text
 from quire.operators.ordering import keep_first, sequence_numbers
