@@ -114,3 +114,12 @@ def test_reset_tables(spark, tmp_path):
     spark.sql("INSERT INTO quire_test_db.citations (id, texte, auteur, tags) VALUES (1, 'q', 'a', array('t'))")
     row = spark.table("quire_test_db.citations").collect()[0]
     assert row.id == 1 and row.date_collecte is not None
+
+
+def test_strip_text_equals_python_strip(spark):
+    from quire.functions.text import PYTHON_WHITESPACE
+
+    # Made-up strings mixing every white-space character with inner spaces and other characters.
+    samples = [ws + "a" + ws + "b" + ws for ws in PYTHON_WHITESPACE] + [PYTHON_WHITESPACE, "“x ”​", "", None]
+    got = one(spark, strip_text("v"), [(s,) for s in samples])
+    assert got == [None if s is None else s.strip() for s in samples]
