@@ -81,3 +81,22 @@ def approx_top_tags(citations: DataFrame, k: int = 20, capacity: int = 2000,
                .agg(F.sum(F.col("count") - F.col("bound")).alias("_excess")))
     estimates = per_tag.select("tag", (F.col("_excess") + F.lit(total_bound)).cast("double").alias("quotes_estimate"))
     return estimates.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
+
+
+def author_new_tags_per_run(quote_snapshots: DataFrame) -> DataFrame:
+    """Per (author, run): the tags the author used for the first time in that run.
+
+    Authors and tags come from the raw quote records (authors stripped, exact copies irrelevant);
+    a tag's first run for an author is the smallest snapshot file holding it. One aggregate per
+    (author, tag), then one per (author, run): no author's history is gathered whole.
+    """
+    from quire.functions import strip_text
+
+    pairs = (quote_snapshots.select("snapshot_file", strip_text("auteur").alias("auteur"),
+                                    F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull())))
+                                    .alias("tag"))
+             .where(F.col("auteur").isNotNull()))
+    first = pairs.groupBy("auteur", "tag").agg(F.min("snapshot_file").alias("snapshot_file"))
+    return (first.groupBy("auteur", "snapshot_file")
+            .agg(F.array_sort(F.collect_list("tag")).alias("new_tags"))
+            .select("auteur", "snapshot_file", "new_tags", F.size("new_tags").cast("bigint").alias("new_tag_count")))

@@ -368,3 +368,8 @@ def title_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Raw book records priced far outside their run and category's interquartile range."""
     return history.price_outliers(_books_raw(spark, root))
+
+
+def author_new_tags_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and crawl run, the tags the author used for the first time."""
+    return tags.author_new_tags_per_run(_quotes_raw(spark, root))

@@ -148,3 +148,23 @@ def test_price_outliers(spark, data_root, scale):
                  if float(v) < lo or float(v) > hi}
     got = {(r.snapshot_file, r.pos) for r in jobs.price_outliers(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_author_new_tags_per_run(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    raw = _table(root, "quote_snapshots")
+    first = {}
+    for f, a, tags in zip(raw["snapshot_file"], raw["auteur"], raw["tags"]):
+        if a is None or tags is None:
+            continue
+        a = a.strip(PYTHON_WHITESPACE)
+        for t in set(x for x in tags if x is not None):
+            if (a, t) not in first or f < first[(a, t)]:
+                first[(a, t)] = f
+    want = {}
+    for (a, t), f in first.items():
+        want.setdefault((a, f), []).append(t)
+    want = {k: sorted(v) for k, v in want.items()}
+    got = {(r.auteur, r.snapshot_file): r.new_tags for r in jobs.author_new_tags_per_run(spark, root).collect()}
+    assert got == want
