@@ -286,3 +286,22 @@ def price_outliers(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     p = F.col("prix_gbp").cast("double")
     return (joined.where((p < F.col("q1") - 1.5 * iqr) | (p > F.col("q3") + 1.5 * iqr))
             .select("snapshot_file", "pos", "titre", "categorie", "prix_gbp", "q1", "q3"))
+
+
+def quote_text_variants(raw_quotes: DataFrame) -> DataFrame:
+    """Quote texts that differ only by quotation marks, punctuation, spacing or case.
+
+    The key drops every Unicode punctuation character (quotation marks included), turns runs of
+    white space into one space, trims and lower-cases; built-in expressions only. One row per key
+    shared by two or more distinct stripped texts: the variants sorted by code point and the
+    number of distinct records (file, position) holding one of them.
+    """
+    rec = records(raw_quotes, "texte").select("snapshot_file", "pos", strip_text("texte").alias("texte"))
+    rec = rec.where(F.col("texte").isNotNull())
+    key = F.lower(F.trim(F.regexp_replace(F.regexp_replace("texte", r"\p{P}+", ""), r"[\s\p{Z}]+", " ")))
+    texts = rec.select("texte").distinct().withColumn("variant_key", key)
+    groups = (texts.groupBy("variant_key").agg(F.array_sort(F.collect_list("texte")).alias("variants"))
+              .where(F.size("variants") >= 2))
+    counts = (rec.join(texts.join(groups.select("variant_key"), "variant_key", "left_semi"), "texte")
+              .groupBy("variant_key").agg(F.count(F.lit(1)).alias("records")))
+    return groups.join(counts, "variant_key").select("variant_key", "variants", "records")

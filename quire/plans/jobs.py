@@ -373,3 +373,8 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
 def author_new_tags_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per author and crawl run, the tags the author used for the first time."""
     return tags.author_new_tags_per_run(_quotes_raw(spark, root))
+
+
+def quote_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Quote texts equal up to quotation marks, punctuation, spacing and case."""
+    return history.quote_text_variants(_quotes_raw(spark, root))

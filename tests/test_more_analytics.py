@@ -168,3 +168,24 @@ def test_author_new_tags_per_run(spark, data_root, scale):
     want = {k: sorted(v) for k, v in want.items()}
     got = {(r.auteur, r.snapshot_file): r.new_tags for r in jobs.author_new_tags_per_run(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quote_text_variants(spark, data_root, scale):
+    import regex
+
+    root = os.path.join(data_root, scale)
+    raw = _table(root, "quote_snapshots").drop_duplicates(["snapshot_file", "pos"])
+    texts = [t.strip(PYTHON_WHITESPACE) if t is not None else None for t in raw["texte"]]
+    raw = raw.assign(t=texts)
+    raw = raw[raw["t"].notna()]
+
+    def key(t):
+        return regex.sub(r"[\s\p{Z}]+", " ", regex.sub(r"\p{P}+", "", t)).strip(" \t\n\x0b\x0c\r").lower()
+
+    groups = {}
+    for t in raw["t"].unique():
+        groups.setdefault(key(t), set()).add(t)
+    want = {k: (sorted(v), int(raw["t"].isin(v).sum())) for k, v in groups.items() if len(v) >= 2}
+    got = {r.variant_key: (r.variants, r.records) for r in jobs.quote_text_variants(spark, root).collect()}
+    assert got == want
