@@ -189,3 +189,20 @@ def test_quote_text_variants(spark, data_root, scale):
     want = {k: (sorted(v), int(raw["t"].isin(v).sum())) for k, v in groups.items() if len(v) >= 2}
     got = {r.variant_key: (r.variants, r.records) for r in jobs.quote_text_variants(spark, root).collect()}
     assert got == want
+
+
+def test_quote_text_variants_on_made_up_rows(spark):
+    from quire.operators.history import quote_text_variants
+    from quire.schemas import QUOTE_SNAPSHOT
+
+    # Made-up quotes: three spellings of one saying, one unrelated text, an exact copy of a record.
+    rows = [("quotes_20260101_000000.json", 0, "“Time heals, they say.”", "A", ["t"], None),
+            ("quotes_20260101_000000.json", 1, '"Time heals they say"', "B", [], None),
+            ("quotes_20260101_000000.json", 1, '"Time heals they say"', "B", [], None),
+            ("quotes_20260102_000000.json", 0, "time  heals — they say ", "C", None, None),
+            ("quotes_20260102_000000.json", 1, "Another saying.", "D", [], None)]
+    got = quote_text_variants(spark.createDataFrame(rows, QUOTE_SNAPSHOT)).collect()
+    assert len(got) == 1
+    assert got[0].variant_key == "time heals they say"
+    assert got[0].variants == sorted(['"Time heals they say"', "time  heals — they say", "“Time heals, they say.”"])
+    assert got[0].records == 3
