@@ -29,19 +29,26 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, reports: Sequence[tuple[int, str, Callable[[], DataFrame]]],
-                   folder: str) -> DataFrame:
+                   folder: str, parallel: int = 3) -> DataFrame:
     """Write each report to ``folder/requete_<n>`` (CSV with header, rows in the report's order).
 
-    A failing report is recorded with its message and does not stop the others. Row counts are
-    read back from the written files; only the manifest reaches the driver.
+    Reports are independent, so up to ``parallel`` of them are submitted at once (Spark runs jobs
+    from several threads side by side). A failing report is recorded with its message and does
+    not stop the others. Row counts are read back from the written files; only the manifest
+    reaches the driver.
     """
-    rows = []
-    for number, title, build in reports:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(job):
+        number, title, build = job
         path = os.path.join(folder, f"requete_{number}")
         try:
             csv_ready(build()).write.mode("overwrite").option("header", "true").csv(path)
             count = spark.read.option("header", "true").option("multiLine", "true").csv(path).count()
-            rows.append((number, title, count, None))
+            return (number, title, count, None)
         except Exception as exc:  # a failed report is reported, the rest still run
-            rows.append((number, title, None, f"{type(exc).__name__}: {exc}"[:2000]))
-    return spark.createDataFrame(rows, MANIFEST)
+            return (number, title, None, f"{type(exc).__name__}: {exc}"[:2000])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, reports))
+    return spark.createDataFrame(sorted(rows, key=lambda r: r[0]), MANIFEST)

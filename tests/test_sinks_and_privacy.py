@@ -92,3 +92,30 @@ def test_empty_partner_input_leaves_table(spark):
     responses = spark.createDataFrame([], "query string, status int, body string, fetched_at timestamp_ntz")
     assert pipeline.load_partners(empty, responses, table) is False
     assert spark.read.parquet(table).count() == 3
+
+
+def test_report_export_manifest(spark, small):
+    from quire.plans import jobs
+    from quire.sinks.reports import export_reports
+
+    folder = tempfile.mkdtemp(prefix="quire-test-reports-")
+    livres = jobs.build_livres(spark, small)
+    citations = jobs.build_citations(spark, small)
+    stores = jobs.load_partner_bookstores(spark, small)
+    manifest = {r.report_no: r for r in pipeline.run_reports(spark, livres, citations, stores, folder).collect()}
+    assert sorted(manifest) == list(range(1, 10))
+    from quire.plans import reports
+    for n in range(1, 10):
+        assert manifest[n].error is None
+        assert manifest[n].row_count == reports.build_report(n, livres, citations, stores).count()
+        assert os.path.isdir(os.path.join(folder, f"requete_{n}"))
+    header = open([os.path.join(folder, "requete_6", f) for f in sorted(os.listdir(os.path.join(folder, "requete_6")))
+                   if f.endswith(".csv")][0]).readline().strip()
+    assert header == "auteur,nombre_citations,tous_les_tags"
+
+    def broken():
+        raise ValueError("made-up failure")
+
+    out = export_reports(spark, [(1, "ok", lambda: livres.limit(2)), (2, "bad", broken)], folder + "-b").collect()
+    assert (out[0].row_count, out[0].error) == (2, None)
+    assert out[1].row_count is None and "made-up failure" in out[1].error
