@@ -87,9 +87,7 @@ def test_normalize_header():
 
 def test_resolve_url(spark):
     from quire.functions.urls import resolve_url
-    from quire.session import ship_package
 
-    ship_package(spark)
     df = spark.createDataFrame([("https://example.com/a/b/p.html", "../m/x.jpg"), ("https://example.com/a/", None)],
                                "b string, h string")
     assert [r[0] for r in df.select(resolve_url("b", "h")).collect()] == ["https://example.com/a/m/x.jpg", None]
