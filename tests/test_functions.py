@@ -121,3 +121,12 @@ def test_strip_text_equals_python_strip(spark):
     samples = [ws + "a" + ws + "b" + ws for ws in PYTHON_WHITESPACE] + [PYTHON_WHITESPACE, "“x ”​", "", None]
     got = one(spark, strip_text("v"), [(s,) for s in samples])
     assert got == [None if s is None else s.strip() for s in samples]
+
+
+def test_host_allowed(spark):
+    from quire.functions.urls import host_allowed
+
+    rows = [("https://catalogue.example.com/a b.html",), ("https://SHOP.Catalogue.example.com/x",),
+            ("https://evil.example.org/x",), ("https://notcatalogue.example.com/x",), (None,)]
+    got = one(spark, host_allowed("v", ["catalogue.example.com"]), rows)
+    assert got == [True, True, False, False, False]
