@@ -2,17 +2,20 @@
 
 Both models score a label ``k`` for an item with token set ``S`` (``|S| = n``) as
 
-    log P(k) + sum over t in S of log((c(t, k) + 1) / (D_k + V))
+    log P(k) + sum over t in S of log((c(t, k) + a) / (D_k + a V))
 
-where ``c(t, k)`` counts training items of label ``k`` holding token ``t``. This splits into a
-part that depends only on (k, n), ``log P(k) - n log(D_k + V)``, and a bonus
-``sum log(c(t, k) + 1)`` that is non-zero only for labels sharing a token with the item. So
+where ``c(t, k)`` counts training items of label ``k`` holding token ``t`` and ``a`` is the
+smoothing. This splits into a part that depends only on (k, n), ``log P(k) + n (log a -
+log(D_k + a V))``, and a bonus ``sum (log(c(t, k) + a) - log a)`` that is non-zero only for labels
+sharing a token with the item. So
 only those labels are joined to each item, plus the best labels for its token count from a small
 (label, n) table: no item is ever paired with every label.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ def tokens(text_col) -> F.Column:
     return F.array_distinct(F.filter(F.split(F.lower(c), TOKEN_SPLIT), lambda t: t != ""))
 
 
-def train(items: DataFrame, label: str) -> tuple[DataFrame, DataFrame, int]:
+def train(items: DataFrame, label: str, alpha: float = 1.0) -> tuple[DataFrame, DataFrame, int]:
     """From (item id, tokens array, label) rows: token-label counts, label table (D_k, log prior)
     and the vocabulary size."""
     exploded = items.select("_item", label, F.explode("_tokens").alias("token"))
@@ -35,17 +38,19 @@ def train(items: DataFrame, label: str) -> tuple[DataFrame, DataFrame, int]:
     labels = (items.groupBy(label).agg(F.count(F.lit(1)).alias("_items"))
               .join(exploded.groupBy(label).agg(F.count(F.lit(1)).alias("_tokens_in")), label, "left")
               .select(label, F.log(F.col("_items") / F.lit(total)).alias("log_prior"),
-                      (F.coalesce(F.col("_tokens_in"), F.lit(0)) + F.lit(vocab)).alias("denom")))
+                      (F.coalesce(F.col("_tokens_in"), F.lit(0)) + F.lit(alpha * vocab)).alias("denom")))
     return pair_counts, labels, vocab
 
 
-def score(targets: DataFrame, pair_counts: DataFrame, labels: DataFrame, label: str, top: int) -> DataFrame:
+def score(targets: DataFrame, pair_counts: DataFrame, labels: DataFrame, label: str, top: int,
+          alpha: float = 1.0) -> DataFrame:
     """Top ``top`` labels per target (``_item``, ``_tokens``) by score, ties by label."""
     targets = targets.withColumn("_n", F.size("_tokens"))
     bonus = (targets.select("_item", "_n", F.explode("_tokens").alias("token"))
              .join(pair_counts, "token")
-             .groupBy("_item", "_n", label).agg(F.sum(F.log(F.col("c") + 1)).alias("_bonus")))
-    base = F.col("log_prior") - F.col("_n") * F.log(F.col("denom"))
+             .groupBy("_item", "_n", label).agg(
+                 F.sum(F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("_bonus")))
+    base = F.col("log_prior") + F.col("_n") * (F.lit(math.log(alpha)) - F.log(F.col("denom")))
     with_bonus = bonus.join(labels, label).select("_item", label, (base + F.col("_bonus")).alias("score"))
     max_n = targets.agg(F.max("_n")).first()[0] or 0
     per_n = (labels.withColumn("_n", F.explode(F.sequence(F.lit(0), F.lit(max_n))))
@@ -58,19 +63,21 @@ def score(targets: DataFrame, pair_counts: DataFrame, labels: DataFrame, label:
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
 
 
-def predict_missing_category(livres: DataFrame, raw_books: DataFrame | None = None) -> DataFrame:
+def predict_missing_category(livres: DataFrame, raw_books: DataFrame | None = None,
+                             alpha: float = 10.0) -> DataFrame:
     """Books of ``livres`` with a NULL category, with a predicted category and how it was found.
 
     When other raw records of the same exact title carry a category, the most frequent one is
     used ('same_title'); otherwise a Naive Bayes model over title words, trained on the books
-    whose category is known, decides ('title_words').
+    whose category is known, decides ('title_words'). Strong smoothing (``alpha`` = 10) did best
+    on held-out books: title words carry little category signal, so the prior should weigh most.
     """
     targets = livres.where(F.col("categorie").isNull()).select("id", "titre")
     known = livres.where(F.col("categorie").isNotNull())
     items = known.select(F.col("id").alias("_item"), tokens("titre").alias("_tokens"), "categorie")
-    pair_counts, labels, _ = train(items, "categorie")
+    pair_counts, labels, _ = train(items, "categorie", alpha)
     to_score = targets.select(F.col("id").alias("_item"), tokens(F.coalesce("titre", F.lit(""))).alias("_tokens"))
-    model = (score(to_score, pair_counts, labels, "categorie", 1)
+    model = (score(to_score, pair_counts, labels, "categorie", 1, alpha)
              .select(F.col("_item").alias("id"), F.col("categorie").alias("_model")))
     out = targets.join(model, "id", "left")
     if raw_books is not None:
@@ -95,16 +102,16 @@ def quote_features(citations: DataFrame) -> F.Column:
                                      F.coalesce(author, F.array().cast("array<string>"))))
 
 
-def suggest_quote_tags(citations: DataFrame, k: int = 3) -> DataFrame:
+def suggest_quote_tags(citations: DataFrame, k: int = 3, alpha: float = 1.0) -> DataFrame:
     """For quotes without tags, the ``k`` tags a Naive Bayes model over their words and author
     ranks highest, trained on the tagged quotes (one training item per quote and tag)."""
     tagged = citations.where(F.size(F.coalesce("tags", F.array())) > 0)
     items = tagged.select(F.col("id").alias("_item"), quote_features(citations).alias("_tokens"),
                           F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag"))
-    pair_counts, labels, _ = train(items, "tag")
+    pair_counts, labels, _ = train(items, "tag", alpha)
     untagged = citations.where(F.size(F.coalesce("tags", F.array())) == 0)
     ranked = score(untagged.select(F.col("id").alias("_item"), quote_features(citations).alias("_tokens")),
-                   pair_counts, labels, "tag", k)
+                   pair_counts, labels, "tag", k, alpha)
     lists = ranked.groupBy("_item").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "tag"))), lambda s: s["tag"]).alias("suggested_tags"))
     return (untagged.select("id", "auteur", "texte")

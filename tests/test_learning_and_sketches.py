@@ -19,7 +19,7 @@ def test_category_model_matches_brute_force(spark):
         [(i, t, None, None, None, None, c, None) for i, t, c in train + test],
         "id long, titre string, prix_gbp decimal(10,2), prix_eur decimal(10,2), note int, disponibilite string, "
         "categorie string, date_collecte timestamp_ntz")
-    got = {r.id: r.categorie_predite for r in learning.predict_missing_category(livres).collect()}
+    got = {r.id: r.categorie_predite for r in learning.predict_missing_category(livres, alpha=1.0).collect()}
     docs = [(set(t.split()), c) for _, t, c in train]
     vocab = {w for d, _ in docs for w in d}
     cats = sorted({c for _, c in docs})
