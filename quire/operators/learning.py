@@ -102,7 +102,7 @@ def quote_features(citations: DataFrame) -> F.Column:
                                      F.coalesce(author, F.array().cast("array<string>"))))
 
 
-def suggest_quote_tags(citations: DataFrame, k: int = 3, alpha: float = 1.0) -> DataFrame:
+def suggest_quote_tags(citations: DataFrame, k: int = 3, alpha: float = 10.0) -> DataFrame:
     """For quotes without tags, the ``k`` tags a Naive Bayes model over their words and author
     ranks highest, trained on the tagged quotes (one training item per quote and tag)."""
     tagged = citations.where(F.size(F.coalesce("tags", F.array())) > 0)
