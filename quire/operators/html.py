@@ -116,11 +116,27 @@ class _TreeBuilder(HTMLParser):
             node.children.append(data)
 
 
+def drop_unfinished_tag(html: str) -> str:
+    """Remove a tag, comment or declaration cut off by the end of the page.
+
+    HTML5 drops a tag that end-of-file interrupts; the standard tokenizer would keep it as text.
+    """
+    while True:
+        i = html.rfind("<")
+        if i < 0 or ">" in html[i:]:
+            return html
+        following = html[i + 1:i + 2]
+        if following and (following.isalpha() or following in "/!?"):
+            html = html[:i]
+        else:
+            return html
+
+
 def parse_html(html: str) -> Node:
     """Parse a page into a tree; malformed or truncated input never raises."""
     builder = _TreeBuilder()
     try:
-        builder.feed(html or "")
+        builder.feed(drop_unfinished_tag(html or ""))
         builder.close()
     except Exception:
         pass

@@ -157,3 +157,12 @@ def test_chains_equal_a_direct_walk(spark, data_root, scale):
     chain, cycles = pages.walk_chains(links)
     assert {(r.seed_url, r.page_no, r.url) for r in chain.collect()} == want_chain
     assert {(r.seed_url, r.last_url, r.back_to_url, r.back_to_page_no) for r in cycles.collect()} == want_cycles
+
+
+def test_tag_cut_off_by_end_of_page_is_dropped():
+    for tail in ['<i', '<img src="../a', '</spa', '<p class="x', '<a title="x<y']:
+        doc = H.parse_html('<p class="instock availability">\n In stock\n ' + tail)
+        texts = H.select_first(doc, "p", "instock").texts()
+        assert [t.strip() for t in texts] == ["In stock"], tail
+    doc = H.parse_html('<p class="instock availability">3 < 4')
+    assert H.select_first(doc, "p", "instock").texts() == ["3 < 4"]
