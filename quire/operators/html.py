@@ -136,7 +136,9 @@ def parse_html(html: str) -> Node:
     """Parse a page into a tree; malformed or truncated input never raises."""
     builder = _TreeBuilder()
     try:
-        builder.feed(drop_unfinished_tag(html or ""))
+        # HTML5 input preprocessing turns CR LF and lone CR into LF.
+        text = (html or "").replace("\r\n", "\n").replace("\r", "\n")
+        builder.feed(drop_unfinished_tag(text))
         builder.close()
     except Exception:
         pass

@@ -166,3 +166,8 @@ def test_tag_cut_off_by_end_of_page_is_dropped():
         assert [t.strip() for t in texts] == ["In stock"], tail
     doc = H.parse_html('<p class="instock availability">3 < 4')
     assert H.select_first(doc, "p", "instock").texts() == ["3 < 4"]
+
+
+def test_carriage_returns_become_line_feeds():
+    blocks = H.quote_blocks('<div class="quote"><span class="text">a\r\nb\rc</span></div>')
+    assert blocks[0]["texte"] == "a\nb\nc"
