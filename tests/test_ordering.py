@@ -52,3 +52,15 @@ def test_previous_value_matches_lag(spark):
     w = Window.partitionBy("k").orderBy("f", "p")
     want = {(r.f, r.p): r.prev for r in df.withColumn("prev", F.lag("v").over(w)).collect()}
     assert got == want
+
+
+def test_empty_inputs(spark):
+    from quire.operators.cleaning import clean_books, clean_quotes
+    from quire.operators.ordering import previous_value
+    from quire.schemas import BOOK_SNAPSHOT, QUOTE_SNAPSHOT
+
+    assert clean_books(spark.createDataFrame([], BOOK_SNAPSHOT)).count() == 0
+    assert clean_quotes(spark.createDataFrame([], QUOTE_SNAPSHOT)).count() == 0
+    empty = spark.createDataFrame([], "k string, f string, p int, v int")
+    assert previous_value(empty, ["k"], ["f", "p"], "v", "prev").count() == 0
+    assert sequence_numbers(empty, ["f", "p"], out="id").count() == 0
