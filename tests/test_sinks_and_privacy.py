@@ -119,3 +119,27 @@ def test_report_export_manifest(spark, small):
     out = export_reports(spark, [(1, "ok", lambda: livres.limit(2)), (2, "bad", broken)], folder + "-b").collect()
     assert (out[0].row_count, out[0].error) == (2, None)
     assert out[1].row_count is None and "made-up failure" in out[1].error
+
+
+def test_ingest_writes_every_output(spark, medium):
+    pages = spark.read.parquet(os.path.join(medium, "crawled_pages.parquet"))
+    fetches = spark.read.parquet(os.path.join(medium, "image_fetches.parquet"))
+    out = tempfile.mkdtemp(prefix="quire-test-ingest-")
+    raw_root, books, rejects, images = (os.path.join(out, n) for n in ("raw", "books", "rejects", "images"))
+    at = dt.datetime(2027, 1, 1, 12, 30, 5)
+    records = pipeline.ingest_catalogue(pages, fetches, at, raw_root, books, rejects, images)
+    n = records.count()
+    assert os.path.isdir(os.path.join(raw_root, "books_20270101_123005"))
+    assert spark.read.json(os.path.join(raw_root, "books_20270101_123005")).count() == n
+    loaded, refused = spark.read.parquet(books).count(), (spark.read.parquet(rejects).count()
+                                                           if os.path.isdir(rejects) else 0)
+    assert loaded + refused == n
+    assert sorted(spark.read.parquet(books).columns) == sorted(["titre", "prix", "note", "disponibilite",
+                                                                "categorie"])
+    keys = spark.read.parquet(images)
+    stored = keys.count()
+    assert stored == keys.select("key").distinct().count() > 0
+    # A rerun (new run time) appends the rows again and adds a second snapshot.
+    pipeline.ingest_catalogue(pages, fetches, at + dt.timedelta(hours=1), raw_root, books, rejects, images)
+    assert spark.read.parquet(books).count() == 2 * loaded
+    assert spark.read.parquet(images).count() == stored
