@@ -143,3 +143,18 @@ def test_ingest_writes_every_output(spark, medium):
     pipeline.ingest_catalogue(pages, fetches, at + dt.timedelta(hours=1), raw_root, books, rejects, images)
     assert spark.read.parquet(books).count() == 2 * loaded
     assert spark.read.parquet(images).count() == stored
+
+
+def test_ingest_quotes_joins_tags(spark, medium):
+    pages = spark.read.parquet(os.path.join(medium, "crawled_pages.parquet"))
+    out = tempfile.mkdtemp(prefix="quire-test-quotes-")
+    raw_root, quotes, rejects = (os.path.join(out, n) for n in ("raw", "quotes", "rejects"))
+    records = pipeline.ingest_quotes(pages, dt.datetime(2027, 1, 1), raw_root, quotes, rejects)
+    by_text = {}
+    for r in records.collect():
+        by_text.setdefault((r.texte, r.auteur), []).append(", ".join(r.tags or []))
+    stored = spark.read.parquet(quotes).collect()
+    assert len(stored) == records.count()
+    for r in stored:
+        assert r.tags in by_text[(r.texte, r.auteur)]
+    assert os.path.isdir(os.path.join(raw_root, "quotes_20270101_000000"))
