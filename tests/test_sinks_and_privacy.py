@@ -158,3 +158,20 @@ def test_ingest_quotes_joins_tags(spark, medium):
     for r in stored:
         assert r.tags in by_text[(r.texte, r.auteur)]
     assert os.path.isdir(os.path.join(raw_root, "quotes_20270101_000000"))
+
+
+def test_subject_export_folders(spark, medium):
+    from quire.plans import jobs
+
+    stores = jobs.load_partner_bookstores(spark, medium)
+    requests = spark.read.parquet(os.path.join(medium, "privacy_requests.parquet"))
+    folder = tempfile.mkdtemp(prefix="quire-test-subjects-")
+    rows = pipeline.export_subjects(stores, requests, folder).collect()
+    for kind, sub in (("access", "access"), ("portability", "portability")):
+        ids = {r.request_id for r in rows if r.kind == kind}
+        written = {int(d.split("=")[1]) for d in os.listdir(os.path.join(folder, sub)) if d.startswith("request_id=")}
+        assert written == ids
+    portability = [r for r in rows if r.kind == "portability"]
+    if portability:
+        back = spark.read.json(os.path.join(folder, "portability"))
+        assert back.count() == len(portability)
