@@ -175,3 +175,22 @@ def test_subject_export_folders(spark, medium):
     if portability:
         back = spark.read.json(os.path.join(folder, "portability"))
         assert back.count() == len(portability)
+
+
+def test_erasure_and_purge_replace_the_stored_table(spark, medium):
+    from quire.plans import jobs
+
+    partners = spark.read.parquet(os.path.join(medium, "partner_rows.parquet"))
+    responses = spark.read.parquet(os.path.join(medium, "geocoder_responses.parquet"))
+    requests = spark.read.parquet(os.path.join(medium, "privacy_requests.parquet"))
+    table = os.path.join(tempfile.mkdtemp(prefix="quire-test-erase-"), "librairies")
+    assert pipeline.load_partners(partners, responses, table)
+    kept = pipeline.erase_and_replace(spark, table, requests)
+    expected = jobs.erase_subjects(spark, medium)
+    assert kept.count() == expected.count() and kept.exceptAll(expected).count() == 0
+    # Nothing of the erased rows is left in the table's files.
+    erased_ids = {r.id for r in jobs.load_partner_bookstores(spark, medium).select("id").collect()} - {
+        r.id for r in kept.select("id").collect()}
+    assert erased_ids and not ({r.id for r in spark.read.parquet(table).collect()} & erased_ids)
+    purged = pipeline.purge_and_replace(spark, table, "2027-06-01 00:00:00", 365)
+    assert purged.where("date_import < timestamp'2026-06-01 00:00:00'").count() == 0
