@@ -194,3 +194,19 @@ def test_erasure_and_purge_replace_the_stored_table(spark, medium):
     assert erased_ids and not ({r.id for r in spark.read.parquet(table).collect()} & erased_ids)
     purged = pipeline.purge_and_replace(spark, table, "2027-06-01 00:00:00", 365)
     assert purged.where("date_import < timestamp'2026-06-01 00:00:00'").count() == 0
+
+
+def test_archive_overwrites_matching_keys_and_deletes_none(spark):
+    root = tempfile.mkdtemp(prefix="quire-test-arch-src-")
+    os.makedirs(os.path.join(root, "raw"))
+    for name, body in (("raw/a.json", b"one"), ("raw/b.json", b"two"), ("partenaires.xlsx", b"x")):
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(body)
+    target = os.path.join(tempfile.mkdtemp(prefix="quire-test-arch-"), "objects")
+    pipeline.archive_files(spark, root, target, exclude_prefixes=("partenaires",))
+    with open(os.path.join(root, "raw/a.json"), "wb") as f:
+        f.write(b"changed")
+    os.remove(os.path.join(root, "raw/b.json"))
+    pipeline.archive_files(spark, root, target, exclude_prefixes=("partenaires",))
+    got = {r.key: bytes(r.content) for r in spark.read.parquet(target).collect()}
+    assert got == {"raw/a.json": b"changed", "raw/b.json": b"two"}
