@@ -24,6 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from quire.llm.tables import map_batches, read_table
 
@@ -210,7 +211,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
         gc.freeze()  # the kept states stay for later batches; collections need not visit them
         yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])
 
-    return map_batches(docs, step, docs.schema.add(out, "binary"))
+    return map_batches(docs, step, StructType([*docs.schema, StructField(out, BinaryType())]))
 
 
 def decode_stream(chunks: Iterable[bytes], tokens: list[bytes]) -> Iterator[str]:
@@ -240,7 +241,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out
                  for x in (x or b"" for x in batch.column(ids).to_pylist())]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out])
 
-    return map_batches(docs, step, docs.schema.add(out, "string"))
+    return map_batches(docs, step, StructType([*docs.schema, StructField(out, StringType())]))
 
 
 def default_vocabulary() -> str:
