@@ -74,7 +74,7 @@ class _State(dict):
 class Transducer:
     """Turns the bytes of a piece into token ids, one transition per byte."""
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 250_000):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.beginnings = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
@@ -141,7 +141,7 @@ class Transducer:
 class _PackedPieces(dict):
     """Packed ids of the pieces met so far; emptied when it grows large."""
 
-    def __init__(self, transducer: Transducer, most: int = 500_000):
+    def __init__(self, transducer: Transducer, most: int = 250_000):
         super().__init__()
         self.transducer, self.most = transducer, most
 
@@ -162,7 +162,7 @@ class Encoder(dict):
     space-led word, so such a word's ids can be kept whole. Other texts are split piece by piece.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 250_000):
         super().__init__()
         self.pieces, self.most = _PackedPieces(Transducer(ranks)), most
 

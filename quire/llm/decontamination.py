@@ -90,7 +90,7 @@ def document_counts(docs: DataFrame, known: np.ndarray, text: str) -> dict[int,
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"gram": pa.array(seen, pa.int64()), "n": pa.array(totals[seen], pa.int64())})
 
-    rows = map_batches(docs.select(text), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = map_batches(docs.select(text), count, "gram long, n long", rows=100_000).groupBy("gram").agg(F.sum("n").alias("n"))
     return {r.gram: r.n for r in rows.collect()}
 
 

@@ -61,16 +61,12 @@ def _describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _first_shingles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in range(0, len(batch), 256):
-        firsts, owners = [], []
-        for found in shingle_sets(text_bytes(batch.slice(part, 256), "_text"), WORDS):
-            if len(found):
-                firsts.append(found[: missing(len(found)) + _screened(len(found))])
-                owners.append(_owner(_class_of(found)))
-        if firsts:
-            yield pa.RecordBatch.from_pydict({
-                "shingle": pa.array(np.concatenate(firsts).view(np.int64)),
-                "owner": pa.array(np.repeat(np.array(owners, np.int64), [len(f) for f in firsts]))})
+    sets = [s for s in shingle_sets(text_bytes(batch, "_text"), WORDS) if len(s)]
+    firsts = [s[: missing(len(s)) + _screened(len(s))] for s in sets]
+    owners = np.repeat(np.array([_owner(_class_of(s)) for s in sets], np.int64), [len(f) for f in firsts])
+    if firsts:
+        yield pa.RecordBatch.from_pydict({
+            "shingle": pa.array(np.concatenate(firsts).view(np.int64)), "owner": pa.array(owners)})
 
 
 def _whole_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

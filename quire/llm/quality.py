@@ -54,7 +54,7 @@ def _neighbour_sums(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Unit vectors of all word buckets, from every text of ``docs``."""
     names = [f"v{i}" for i in range(WIDTH)]
-    sums = map_batches(docs.select("text"), _neighbour_sums, "bucket long, " + ", ".join(f"{n} long" for n in names))
+    sums = map_batches(docs.select("text"), _neighbour_sums, "bucket long, " + ", ".join(f"{n} long" for n in names), rows=100_000)
     table = sums.groupBy("bucket").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
     vectors = np.zeros((BUCKETS, WIDTH), np.float32)
     vectors[table.bucket.to_numpy(int)] = table[names].to_numpy(float)

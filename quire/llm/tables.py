@@ -32,13 +32,19 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply ``step`` to every Arrow batch of ``df``; it may return any number of batches."""
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema,
+                rows: int = 512) -> DataFrame:
+    """Apply ``step`` to ``df`` in Arrow batches of at most ``rows`` rows; it may return any number of batches.
+
+    Small batches keep a worker's Python objects few. A step whose result has a fixed size per call
+    is better off with large ones.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from step(batch)
+            for start in range(0, batch.num_rows, rows):
+                yield from step(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
 

@@ -15,17 +15,17 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.llm.tables import labelled_sample, map_batches, read_table
-from quire.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (6, 5, 4)  # lengths of word beginnings that stand in for a word without a score of its own
 REJECT_AT = 0.3
+RESULT = "score double, evidence double, passages array<struct<start:int,end:int,evidence:double>>"
 
 
 def features(text: str) -> set[str]:
@@ -63,7 +63,7 @@ class _WordScores(dict):
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         score = self[word] = self.model.word_score(word)
         return score
@@ -155,7 +155,7 @@ def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_featur
     rate = (toxic + 0.5) / (toxic + clean + 1)
     model.offset = math.log(rate / (1 - rate))
     if weights:
-        evidence = sample.select(score_column(model)(F.col("text"))["evidence"].alias("x"), "label").toPandas()
+        evidence = score_toxicity(sample, model).select(F.col("toxicity.evidence").alias("x"), "label").toPandas()
         model.slope, model.offset = _logistic(evidence.x.to_numpy(), evidence.label.to_numpy(float))
     return model
 
@@ -175,26 +175,29 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float,
     return max(float(w[0]), 0.0), float(w[1])
 
 
-def score_column(model: ToxicityModel):
-    """Column function text -> struct(score, evidence, passages); NULL and empty texts have no passages."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
+    """Add column ``out``: struct(score 0-1, evidence, passages). Every row of ``docs`` stays.
 
-    @F.pandas_udf("score double, evidence double, passages array<struct<start:int,end:int,evidence:double>>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        known = _WordScores(model)
+    NULL and empty texts have no passages and the score of no evidence.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop(out) if out != text else docs
+    passages = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())]))
+    kind = pa.struct([("score", pa.float64()), ("evidence", pa.float64()), ("passages", passages)])
+
+    def step(batch: pa.RecordBatch):
+        model = shared.value
+        if not hasattr(model, "known"):  # one table of word scores per worker and model
+            model.known = _WordScores(model)
         rows = []
-        for text in texts:
-            evidence, spans = significant_passages(text or "", known, model.scale)
-            rows.append((model.probability(min(evidence, 50.0)), evidence,
-                         [{"start": a, "end": b, "evidence": s} for a, b, s in spans]))
-        return pd.DataFrame(rows, columns=["score", "evidence", "passages"])
-
-    return score
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
-    """Add column ``out``: struct(score 0-1, evidence, passages). Every row of ``docs`` stays."""
-    ship_package(docs.sparkSession)
-    return docs.withColumn(out, score_column(model)(F.col(text)))
+        for body in batch.column(text).to_pylist():
+            evidence, spans = significant_passages(body or "", model.known, model.scale)
+            rows.append({"score": model.probability(min(evidence, 50.0)), "evidence": evidence,
+                         "passages": [{"start": a, "end": b, "evidence": s} for a, b, s in spans]})
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, out])
+
+    schema = T.StructType([*docs.schema, T.StructField(out, T.StructType.fromDDL(RESULT))])
+    return map_batches(docs, step, schema)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 20_000) -> ToxicityModel:
