@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quire.session import shared_dir, ship_package
 
+ARROW_BYTES = 8 << 20  # texts sent to a Python worker at a time
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder."""
@@ -40,6 +42,8 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.Reco
     is better off with large ones.
     """
     ship_package(df.sparkSession)
+    # Arrow buffers lie outside the heap; by default one batch may hold 64 MB in each of several copies.
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
