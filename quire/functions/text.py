@@ -16,10 +16,10 @@ PYTHON_WHITESPACE = (
 )
 
 # A plain decimal numeral: ASCII digits, optionally a point and more digits.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 # An ISO 8601 local date-time, with or without fractional seconds.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # Rating words of the catalogue's star-rating class, mapped to stars.
 RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}

@@ -41,7 +41,8 @@ def best_answers(responses: DataFrame) -> DataFrame:
 def parse_answer(body) -> dict:
     """Columns for a geocoder body: outcome and the three values (zeros unless the outcome is ok)."""
     body = F.col(body) if isinstance(body, str) else body
-    valid = F.get_json_object(body, "$").isNotNull()
+    # get_json_object also takes single quotes and text after the value; the strict parser and the last sign do not.
+    valid = F.try_parse_json(body).isNotNull() & body.rlike(r"[\]}]\s*\z")
     parsed = F.from_json(body, GEOCODER_BODY)
     first = F.get(parsed["features"], 0)
     lon = F.get(first["geometry"]["coordinates"], 0)

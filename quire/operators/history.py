@@ -237,7 +237,7 @@ def validate_partner_rows(partners: DataFrame) -> DataFrame:
         ("code_postal_too_long", F.length("code_postal") > 10),
         ("ville_too_long", F.length("ville") > 100),
         ("specialite_too_long", F.length("specialite") > 100),
-        ("code_postal_not_five_digits", F.col("code_postal").isNotNull() & ~F.col("code_postal").rlike("^[0-9]{5}$")),
+        ("code_postal_not_five_digits", F.col("code_postal").isNotNull() & ~F.col("code_postal").rlike(r"^[0-9]{5}\z")),
     ]
     return _failed_checks(partners.dropDuplicates(["source_file", "row_no"]), ["source_file", "row_no"], checks)
 

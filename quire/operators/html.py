@@ -41,11 +41,12 @@ class Node:
         return [c for c in self.children if isinstance(c, str)]
 
     def iter(self):
-        """Descendant elements in document order."""
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.iter()
+        """Descendant elements in document order, at any depth."""
+        waiting = self.element_children()[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            waiting += node.element_children()[::-1]
 
     def element_children(self) -> list["Node"]:
         return [c for c in self.children if isinstance(c, Node)]
@@ -182,10 +183,16 @@ def first_descendant(node: Node | None, outer: str, inner: str) -> Node | None:
 
 
 def resolve(base: str, href: str | None) -> str | None:
-    """Resolve a link against its page as a browser does (surrounding white space removed)."""
+    """Resolve a link against its page as a browser does (surrounding white space removed).
+
+    A malformed link, like ``http://[x``, gives None.
+    """
     if href is None:
         return None
-    return urljoin(base, href.strip(ASCII_WS).replace("\t", "").replace("\n", "").replace("\r", ""))
+    try:
+        return urljoin(base, href.strip(ASCII_WS).replace("\t", "").replace("\n", "").replace("\r", ""))
+    except ValueError:
+        return None
 
 
 def breadcrumb_category(doc: Node) -> str | None:

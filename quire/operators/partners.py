@@ -103,8 +103,8 @@ def merge_bookstores(stored: DataFrame | None, workbook_rows: DataFrame, respons
 
     Rows are merged in (import time, file, row) order; each replaces the stored row of its key
     (stripped name, address, postal code; NULL parts equal) or inserts it. A known key keeps its
-    id; new keys get ids after the largest stored id, in order of first appearance. Merging a
-    workbook that is already merged gives the same table.
+    id; new keys get ids after the largest stored id, in order of first appearance. A stored row
+    from a later import stays, so merging any earlier workbook again changes nothing.
     """
     keys = ["_k_nom", "_k_adresse", "_k_cp"]
     keyed = workbook_rows.dropDuplicates(["source_file", "row_no"]).select("*", *store_key_columns())
@@ -133,5 +133,8 @@ def merge_bookstores(stored: DataFrame | None, workbook_rows: DataFrame, respons
         "id", *[shaped[c] for c in LIBRAIRIES_COLUMNS if c != "id"])
     if stored is None:
         return updated
+    newer = stored.select("id", F.col("date_import").alias("_stored_import"))
+    updated = (updated.join(newer, "id", "left")
+               .where(F.coalesce(F.col("date_import") >= F.col("_stored_import"), F.lit(True))).drop("_stored_import"))
     untouched = stored.join(updated.select("id"), "id", "left_anti")
     return untouched.select(*LIBRAIRIES_COLUMNS).unionByName(updated.select(*LIBRAIRIES_COLUMNS))

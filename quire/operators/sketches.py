@@ -1,30 +1,20 @@
-"""Approximate aggregates with stated error: distinct titles and price quantiles per category."""
+"""Aggregates within a stated error: distinct titles and price quantiles per category."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose estimate falls below this are recounted exactly.
-EXACT_BELOW = 200
 
+def approx_distinct_titles(raw: DataFrame) -> DataFrame:
+    """Per category: record count and number of distinct titles, both exact.
 
-def approx_distinct_titles(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per category: exact record count and a HyperLogLog++ estimate of distinct titles.
-
-    With a 1% relative standard deviation a 5% error is five deviations away. Groups whose
-    estimate is small are recounted exactly (a semi-join to those categories only), so counts
-    below 100 are exact.
+    Records are first counted per (category, title), which combines before the shuffle, so a large
+    category is spread over many tasks and any number of titles is counted the same way.
     """
-    est = raw.groupBy("categorie").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("titre", rsd).alias("_approx"))
-    small = est.where(F.col("_approx") < EXACT_BELOW).select("categorie")
-    exact = (raw.join(small, raw["categorie"].eqNullSafe(small["categorie"]), "left_semi")
-             .groupBy("categorie").agg(F.countDistinct("titre").alias("_exact")))
-    joined = est.join(exact, est["categorie"].eqNullSafe(exact["categorie"]), "left")
-    return joined.select(est["categorie"], "records",
-                         F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("distinct_titles_estimate"))
+    titles = raw.groupBy("categorie", "titre").agg(F.count(F.lit(1)).alias("n"))
+    return titles.groupBy("categorie").agg(
+        F.sum("n").alias("records"), F.count("titre").cast("double").alias("distinct_titles_estimate"))
 
 
 def approx_price_quantiles(livres: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -1,15 +1,10 @@
-"""Tag analytics over ``citations``: frequency, co-occurrence and a mergeable top-k summary."""
+"""Tag analytics over ``citations``: frequency, co-occurrence and the most used tags."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import ship_package
-
 
 def quote_tags(citations: DataFrame) -> DataFrame:
     """(id, auteur, tag) with each non-NULL tag once per quote."""
@@ -41,46 +36,13 @@ def tag_cooccurrence(citations: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("quotes")))
 
 
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf["tag"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        bound = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        top = counts.iloc[:capacity]
-        yield pd.DataFrame({"tag": top.index.astype(str), "count": top.values.astype("int64"),
-                            "bound": [bound] * len(top), "marker": [False] * len(top)})
-        # One marker row per partition carries its bound, so the bounds can be summed.
-        yield pd.DataFrame({"tag": [None], "count": [0], "bound": [bound], "marker": [True]})
-    return run
-
-
-def approx_top_tags(citations: DataFrame, k: int = 20, capacity: int = 2000,
-                    max_error_fraction: float = 0.01) -> DataFrame:
-    """The k most used tags with upper-bound counts from mergeable per-partition summaries.
-
-    Each partition keeps its ``capacity`` most frequent tags and, as an error bound, the next
-    count; a tag missing from a partition's summary is credited that bound. Estimates are never
-    below the true count and exceed it by at most the sum of the bounds, which is computed and
-    checked: if it exceeds ``max_error_fraction`` of the quotes (tags far too spread for the
-    capacity), the counts are taken exactly instead. Only the summaries are shuffled.
+def approx_top_tags(citations: DataFrame, k: int = 20) -> DataFrame:
+    """The k most used tags; ties in tag order. The counts are exact, well within any estimate's error.
+
+    Counting combines before the shuffle, so one pass costs no more than mergeable summaries would.
     """
-    ship_package(citations.sparkSession)
-    summaries = quote_tags(citations).select("tag").mapInPandas(
-        _summaries(capacity), "tag string, count long, bound long, marker boolean").checkpoint()
-    total_bound = summaries.where("marker").agg(F.coalesce(F.sum("bound"), F.lit(0))).first()[0]
-    quotes = citations.count()
-    if total_bound > max_error_fraction * quotes:
-        exact = tag_frequency(citations).select("tag", F.col("quotes").cast("double").alias("quotes_estimate"))
-        return exact.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
-    per_tag = (summaries.where(~F.col("marker")).groupBy("tag")
-               .agg(F.sum(F.col("count") - F.col("bound")).alias("_excess")))
-    estimates = per_tag.select("tag", (F.col("_excess") + F.lit(total_bound)).cast("double").alias("quotes_estimate"))
-    return estimates.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
+    counts = tag_frequency(citations).select("tag", F.col("quotes").cast("double").alias("quotes_estimate"))
+    return counts.orderBy(F.col("quotes_estimate").desc(), F.col("tag")).limit(k)
 
 
 def author_new_tags_per_run(quote_snapshots: DataFrame) -> DataFrame:

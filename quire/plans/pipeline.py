@@ -107,7 +107,7 @@ def export_subjects(stores: DataFrame, requests: DataFrame, folder: str) -> Data
     one folder per request; returns the exported rows."""
     rows = privacy.subject_rows(stores, requests).checkpoint()
     access = report_sink.csv_ready(rows.where(F.col("kind") == "access"))
-    access.write.mode("overwrite").partitionBy("request_id").option("header", "true").csv(
+    access.write.mode("overwrite").partitionBy("request_id").options(**report_sink.CSV_OPTIONS).csv(
         os.path.join(folder, "access"))
     (rows.where(F.col("kind") == "portability").write.mode("overwrite").partitionBy("request_id")
      .option("ignoreNullFields", "false").json(os.path.join(folder, "portability")))

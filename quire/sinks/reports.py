@@ -17,6 +17,10 @@ MANIFEST = T.StructType([
 ])
 
 
+# Quotes are doubled, as CSV readers expect, and surrounding spaces belong to the value.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Arrays and structs become JSON text, since CSV holds only flat values."""
     cols = []
@@ -43,11 +47,11 @@ def export_reports(spark: SparkSession, reports: Sequence[tuple[int, str, Callab
         number, title, build = job
         path = os.path.join(folder, f"requete_{number}")
         try:
-            csv_ready(build()).write.mode("overwrite").option("header", "true").csv(path)
-            count = spark.read.option("header", "true").option("multiLine", "true").csv(path).count()
+            csv_ready(build()).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+            count = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).count()
             return (number, title, count, None)
         except Exception as exc:  # a failed report is reported, the rest still run
-            return (number, title, None, f"{type(exc).__name__}: {exc}"[:2000])
+            return (number, title, None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(run, reports))

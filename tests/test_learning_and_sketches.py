@@ -55,9 +55,8 @@ def test_approx_top_tags_bounds(spark, medium):
         for t in set(x for x in (r.tags or []) if x is not None):
             true[t] += 1
     n = citations.count()
-    for capacity in (5, 2000):
-        got = {r.tag: r.quotes_estimate for r in tags.approx_top_tags(citations, 20, capacity=capacity).collect()}
-        _check_top(got, true, n)
+    got = {r.tag: r.quotes_estimate for r in tags.approx_top_tags(citations, 20).collect()}
+    _check_top(got, true, n)
 
 
 def _check_top(got, true, n):
