@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from quire.llm.tables import map_batches, read_table
+from quire.llm.tables import map_batches, read_table, worker_cache
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -187,15 +187,12 @@ class Encoder(dict):
         return self._split(first) + b"".join(map(self.__getitem__, words))
 
 
-_encoders: dict[int, Encoder] = {}  # one per vocabulary and Python worker, kept between tasks
-
-
 def encoder(ranks: dict[bytes, int]) -> Encoder:
     """This process's encoder for a vocabulary."""
-    key = hash(frozenset(ranks.items()))
-    if key not in _encoders:
-        _encoders[key] = Encoder(ranks)
-    return _encoders[key]
+    kept, key = worker_cache(__name__), hash(frozenset(ranks.items()))
+    if key not in kept:
+        kept[key] = Encoder(ranks)
+    return kept[key]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:

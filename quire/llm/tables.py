@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -11,6 +12,27 @@ from pyspark.sql import functions as F
 
 from quire.session import shared_dir, ship_package
 
+_kept: dict[str, dict] = {}  # per operator module, what its tasks keep in this Python worker
+
+
+def worker_cache(module: str) -> dict:
+    """Objects that an operator's tasks reuse in one Python worker.
+
+    A worker serves many steps. When one of another operator begins, these objects are let go, so
+    workers never hold the memory of several operators.
+    """
+    return _kept.setdefault(module, {})
+
+
+def _release_others(module: str) -> None:
+    others = [name for name in _kept if name != module]
+    for name in others:
+        del _kept[name]
+    if others:
+        gc.unfreeze()
+        gc.collect()
+
+
 ARROW_BYTES = 8 << 20  # texts sent to a Python worker at a time
 
 
@@ -46,6 +68,7 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.Reco
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_others(step.__module__)
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 yield from step(batch.slice(start, rows))

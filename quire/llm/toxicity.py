@@ -145,12 +145,17 @@ def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_featur
     weights: dict[str, float] = {}
     if clean and toxic:
         t = table[table.feature != ""]
-        share = prior * (t.clean + t.toxic) / (clean + toxic)
-        odds = [np.log((n + share) / (size + prior - n - share).clip(lower=0.5))
-                for n, size in ((t.toxic, toxic), (t.clean, clean))]
-        z = (odds[0] - odds[1]) / np.sqrt(1 / (t.toxic + share) + 1 / (t.clean + share))
-        keep = z >= least_z
-        weights = dict(zip(t.feature[keep], (odds[0] - odds[1])[keep].astype(float)))
+
+        def log_odds(prior: float):
+            share = prior * (t.clean + t.toxic) / (clean + toxic)
+            ratio = [np.log((n + share) / (size + prior - n - share).clip(lower=0.5))
+                     for n, size in ((t.toxic, toxic), (t.clean, clean))]
+            return ratio[0] - ratio[1], np.sqrt(1 / (t.toxic + share) + 1 / (t.clean + share))
+
+        # A prior worth a tenth of the rows decides which words count; a weak one leaves them their full score.
+        firm, error = log_odds(0.1 * (clean + toxic))
+        keep = firm / error >= least_z
+        weights = dict(zip(t.feature[keep], log_odds(prior)[0][keep].astype(float)))
     model = ToxicityModel(weights, gap, 1.0)
     rate = (toxic + 0.5) / (toxic + clean + 1)
     model.offset = math.log(rate / (1 - rate))
