@@ -43,6 +43,7 @@ class ToxicityModel:
     scale: float
     slope: float = 1.0
     offset: float = 0.0
+    log_rate: float = -math.inf  # of chance segments per word of clean text, before their scores count
 
     def word_score(self, word: str) -> float:
         found = self.weights.get(word)
@@ -91,11 +92,11 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(s[0], s[1], s[3] - s[2]) for s in stack]
 
 
-def significant_passages(text: str, scores: _WordScores, scale: float) -> tuple[float, list[tuple[int, int, float]]]:
+def significant_passages(text: str, scores: _WordScores, model: ToxicityModel) -> tuple[float, list[tuple[int, int, float]]]:
     """(summed evidence, passages (start, end, evidence) in code points) of a text.
 
-    A segment of score S in n words is expected n * exp(-scale * S) times by chance; it counts if
-    that is below 1, with the negative logarithm as its evidence.
+    A segment of score S in n words is expected rate * n * exp(-scale * S) times by chance; it counts
+    if that is below 1, with the negative logarithm as its evidence.
     """
     lowered = text.lower()
     words = WORD.findall(lowered)
@@ -104,8 +105,8 @@ def significant_passages(text: str, scores: _WordScores, scale: float) -> tuple[
     values = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
     if not (values > 0).any():
         return 0.0, []
-    chance = math.log(len(words))
-    found = [(a, b, scale * s - chance) for a, b, s in maximal_segments(values) if scale * s > chance]
+    chance = max(0.0, math.log(len(words)) + model.log_rate)
+    found = [(a, b, model.scale * s - chance) for a, b, s in maximal_segments(values) if model.scale * s > chance]
     if not found:
         return 0.0, []
     # Lower-casing can lengthen a few characters; positions then come from the text itself.
@@ -160,6 +161,10 @@ def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_featur
     rate = (toxic + 0.5) / (toxic + clean + 1)
     model.offset = math.log(rate / (1 - rate))
     if weights:
+        # With a rate of zero all positive segments pass; those of clean rows give the true rate.
+        by_chance = score_toxicity(sample.where("label = 0"), model).agg(
+            F.sum(F.size("toxicity.passages")), F.sum(F.size(F.split("text", r"\s+")))).first()
+        model.log_rate = math.log((by_chance[0] + 1) / (by_chance[1] + 1)) + max(min(weights.values()) - gap, 0.0)
         evidence = score_toxicity(sample, model).select(F.col("toxicity.evidence").alias("x"), "label").toPandas()
         model.slope, model.offset = _logistic(evidence.x.to_numpy(), evidence.label.to_numpy(float))
     return model
@@ -196,7 +201,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
             model.known = _WordScores(model)
         rows = []
         for body in batch.column(text).to_pylist():
-            evidence, spans = significant_passages(body or "", model.known, model.scale)
+            evidence, spans = significant_passages(body or "", model.known, model)
             rows.append({"score": model.probability(min(evidence, 50.0)), "evidence": evidence,
                          "passages": [{"start": a, "end": b, "evidence": s} for a, b, s in spans]})
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, out])
