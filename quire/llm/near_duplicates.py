@@ -79,6 +79,24 @@ def _whole_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ["class", "n", "shingles"])
 
 
+def _places(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rarest shared shingles of each class, as many as a linked set may lack and one more."""
+    found, owner, spread = [], [], []
+    for i, n in enumerate(batch.column("n").to_pylist()):
+        often, shingle = (column.to_numpy() for column in batch.column("shared")[i].values.flatten())
+        shingle, first = np.unique(shingle, return_index=True)
+        often = often[first]
+        room = max(missing(n) + 1 - (n - len(shingle)), 0)
+        found.append(shingle[np.argsort(often, kind="stable")[:room]])
+        owner.append(np.full(len(found[-1]), i))
+        spread.append(np.full(len(found[-1]), often.sum() / n))
+    if found:
+        owner = pa.array(np.concatenate(owner))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(found)), batch.column("class").take(owner), batch.column("n").take(owner),
+             pa.array(np.concatenate(spread))], ["shingle", "class", "n", "spread"])
+
+
 def _common(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     left, right = batch.column("left"), batch.column("right")
     shared = [len(np.intersect1d(left[i].values, right[i].values, assume_unique=True)) for i in range(len(batch))]
@@ -105,14 +123,9 @@ def build_regions(sets: DataFrame) -> DataFrame:
     """
     rows = sets.select("class", "n", F.explode("shingles").alias("shingle"))
     often = cut(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-shingles")
-    quarter = F.floor(F.col("n") / 4)
-    ranked = rows.join(often, "shingle").groupBy("class", "n").agg(
-        F.sort_array(F.collect_set(F.struct("often", "shingle"))).alias("shared"))
-    room = quarter + 1 - (F.col("n") - F.size("shared"))
-    return cut(ranked.where(room > 0).select(
-        "class", "n", (F.aggregate("shared", F.lit(0.0), lambda s, x: s + x["often"]) / F.col("n")).alias("spread"),
-        F.explode(F.slice("shared", F.lit(1), room.cast("int"))).alias("place")).select(
-        F.col("place.shingle").alias("shingle"), "class", "n", "spread"), "regions")
+    shared = rows.join(often, "shingle").groupBy("class", "n").agg(
+        F.collect_list(F.struct("often", "shingle")).alias("shared"))
+    return cut(map_batches(shared, _places, "shingle long, class binary, n long, spread double"), "regions")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
