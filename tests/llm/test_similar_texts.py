@@ -6,6 +6,8 @@ All texts are random words made up for the tests.
 import hashlib
 import random
 
+import numpy as np
+
 from quire.llm import decontamination, exact_copies, near_duplicates, repeated_passages
 
 ODD = [None, "", " \n", "a b", "A  b", "a b c d e", "a b c d e f", "é" * 3000, None, ""]
@@ -65,6 +67,18 @@ def test_repeated_passages_are_found_when_edited(docs):
     assert all(r.end_word - r.start_word >= 40 and r.start_word >= 145 for r in found)
 
 
+def test_similarity_equals_the_alignment_table():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = rng.integers(0, 6, rng.integers(0, 30)), rng.integers(0, 6, rng.integers(0, 30))
+        table = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
+        expected = 2 * table[-1, -1] / max(len(a) + len(b), 1)
+        assert repeated_passages.similarity(a, b) == repeated_passages.similarity(a, b, width=7) == expected
+
+
 def test_benchmark_passages(spark, docs):
     rng, pool = random.Random(2), [f"w{i}" for i in range(2000)]
     items = [rng.choices(pool, k=40) for _ in range(5)]
