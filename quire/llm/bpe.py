@@ -18,6 +18,7 @@ import gc
 import os
 import struct
 from collections.abc import Iterable, Iterator
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +42,24 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Tokens of a piece by repeatedly merging the neighbours of lowest rank, leftmost first."""
-    parts = [piece[i : i + 1] for i in range(len(piece))]
+def _merges(parts: list[bytes], ranks: dict[bytes, int]) -> Iterator[int]:
+    """Merge the neighbours of lowest rank in place, leftmost first, and give each merge's rank."""
+    none = len(ranks) + 1
     while len(parts) > 1:
-        options = [ranks.get(a + b, len(ranks) + 1) for a, b in zip(parts, parts[1:])]
+        options = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
         best = min(options)
-        if best > len(ranks):
+        if best == none:
             break
         i = options.index(best)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        yield best
+
+
+def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Tokens of a piece by repeatedly merging the neighbours of lowest rank, leftmost first."""
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    for _ in _merges(parts, ranks):
+        pass
     return [ranks[p] for p in parts]
 
 
@@ -81,6 +90,7 @@ class Transducer:
         self.most_states = most_states
         self.states: dict[tuple, _State] = {}
         self.stable: dict[tuple[int, int], bool] = {}
+        self.ends: dict[int, tuple | None] = {}
         self.start = self._state(b"", ((0, _START, ()),))
 
     def _state(self, tail: bytes, opened: tuple) -> _State:
@@ -96,14 +106,55 @@ class Transducer:
         self.stable.clear()
         self.start = self._state(b"", ((0, _START, ()),))
 
+    def _ends_of(self, token: int) -> tuple[list, list] | None:
+        """The first and the last part of a token while it is merged, each with the rank that ends it.
+
+        None if the token does not come from merges of rising rank.
+        """
+        if token not in self.ends:
+            whole = self.tokens[token]
+            parts = [whole[i : i + 1] for i in range(len(whole))]
+            left, right, before = [parts[0]], [parts[-1]], -1
+            left_until, right_until, rising = [], [], True
+            for rank in _merges(parts, self.ranks):
+                rising, before = rising and rank >= before, rank
+                if len(parts[0]) > len(left[-1]):
+                    left.append(parts[0])
+                    left_until.append(rank)
+                if len(parts[-1]) > len(right[-1]):
+                    right.append(parts[-1])
+                    right_until.append(rank)
+            self.ends[token] = ((list(zip(left, [*left_until, inf])), list(zip(right, [*right_until, inf])))
+                                if rising and len(parts) == 1 else None)
+        return self.ends[token]
+
     def _stays_apart(self, before: int, token: int) -> bool:
         """Whether the two tokens, side by side, are what merging their joint bytes gives."""
         key = (before, token)
         if key not in self.stable:
-            pair = [token] if before == _START else [before, token]
-            self.stable[key] = merge_by_rank(b"".join(self.tokens[t] for t in pair), self.ranks) == pair
+            self.stable[key] = self._never_joined(before, token)
         return self.stable[key]
 
+    def _never_joined(self, before: int, token: int) -> bool:
+        here, there = before != _START and self._ends_of(before), self._ends_of(token)
+        if not here or not there:
+            pair = [token] if before == _START else [before, token]
+            return merge_by_rank(b"".join(self.tokens[t] for t in pair), self.ranks) == pair
+        # Follow the parts on both sides of the border. They join if that has a lower rank than the
+        # merges that would end them; of equal ranks the leftmost comes first.
+        rights, lefts = iter(here[1]), iter(there[0])
+        (a, a_until), (b, b_until) = next(rights), next(lefts)
+        while True:
+            rank = self.ranks.get(a + b)
+            if rank is not None and rank < a_until and rank <= b_until:
+                return False
+            if a_until == b_until == inf:
+                return True
+            if a_until <= b_until:
+                a, a_until = next(rights)
+            else:
+                b, b_until = next(lefts)
+
     def build(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """The move from ``state`` on ``byte``: exactly one vocabulary entry can end here."""
         tail = state.tail + bytes((byte,))
@@ -115,12 +166,12 @@ class Transducer:
                 if reached is None and (token := self.ranks.get(span)) is not None and self._stays_apart(before, token):
                     reached = (0, token, (*waiting, token))
         following.append(reached)
-        shared, final = 0, reached[2]
-        shortest = min(len(w) for *_, w in following)
-        while shared < shortest and all(w[shared] == final[shared] for *_, w in following):
+        waiting = [w for _, _, w in following]
+        low, high, shared = min(waiting), max(waiting), 0  # what these two share, all share
+        while shared < len(low) and low[shared] == high[shared]:
             shared += 1
-        opened = tuple((b, t, w[shared:]) for b, t, w in following)
-        return self._state(tail[len(tail) - opened[0][0] :], opened), final[:shared]
+        opened = tuple([(b, t, w[shared:]) for b, t, w in following] if shared else following)
+        return self._state(tail[len(tail) - opened[0][0] :], opened), low[:shared]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself in the vocabulary is one token."""
@@ -204,7 +255,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: st
     docs = docs.drop(out)
 
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids = pa.array(list(map(encoder(shared.value).encode, batch.column(text).to_pylist())), pa.binary())
+        gc.disable()  # new states stay, so there is nothing to collect while they are built
+        try:
+            ids = pa.array(list(map(encoder(shared.value).encode, batch.column(text).to_pylist())), pa.binary())
+        finally:
+            gc.enable()
         gc.freeze()  # the kept states stay for later batches; collections need not visit them
         yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])
 

@@ -47,6 +47,26 @@ def test_tokens_equal_merging_by_rank_and_round_trip(docs, vocabulary):
         assert ids == library.encode_ordinary(text) and r.decoded == text
 
 
+def test_token_pairs_stay_apart_as_merging_says():
+    """Made-up vocabularies over three letters, some with merges of falling rank."""
+    rng = random.Random(5)
+    for _ in range(40):
+        tokens = [b"a", b"b", b"c"]
+        for _ in range(30):
+            joined = rng.choice(tokens) + rng.choice(tokens)
+            if joined not in tokens and len(joined) < 9:
+                tokens.append(joined)
+        late = tokens[3:]
+        if rng.random() < 0.5:
+            rng.shuffle(late)
+        ranks = {t: i for i, t in enumerate(tokens[:3] + late)}
+        machine = bpe.Transducer(ranks)
+        for a in ranks.values():
+            for b in ranks.values():
+                joint = machine.tokens[a] + machine.tokens[b]
+                assert machine._stays_apart(a, b) == (bpe.merge_by_rank(joint, ranks) == [a, b])
+
+
 def test_rules_and_learned_contexts(docs):
     # Addresses are invented; the odd one has no dots, so only its context gives it away.
     texts = [f"So my IP: 10.0.0.{i} ok" for i in range(30)] + ["So my IP: 10-0-0-77 ok", None, "", "a@b.c_d@e.f"]
