@@ -13,6 +13,8 @@ from quire.operators.ordering import keep_first, sequence_numbers
 from quire.schemas import CITATIONS_COLUMNS, LIVRES_COLUMNS
 
 SNAPSHOT_ORDER = ("snapshot_file", "pos")
+BOOK_VALUES = ("prix_gbp", "prix_eur", "note", "disponibilite", "categorie", "date_collecte")
+QUOTE_VALUES = ("auteur", "tags", "date_collecte")
 
 # Partner columns that must never reach a cleaned table: clear contacts (under both the names
 # the workbooks use and the older names) and confidential annual revenue.
@@ -30,35 +32,40 @@ def type_book_records(raw: DataFrame) -> DataFrame:
     })
 
 
-def clean_books(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start_id: int = 1) -> DataFrame:
-    """Raw book snapshot records to ``livres``.
+def distinct_books(raw: DataFrame, columns: Sequence[str] = BOOK_VALUES,
+                   order_by: Sequence[str] = SNAPSHOT_ORDER) -> DataFrame:
+    """The first record of each exact title (white space and case count, NULL titles one group).
 
-    Exact copies (same ``order_by`` identity) count once; the first record of each exact title
-    (white space and case count, NULL titles one group) is kept; ids follow arrival order.
+    Only ``columns`` are carried along with the title and the order, so a report that needs two
+    values reads no others. Exact copies share their (file, position), so they count once.
     """
-    # Exact copies share their (file, position), so keep-first by title already keeps one of them.
-    typed = type_book_records(raw).select(
-        *order_by, "titre", "prix_gbp", "prix_eur", "note", "disponibilite", "categorie", "date_collecte")
-    kept = keep_first(typed, ["titre"], order_by)
-    numbered = sequence_numbers(kept, list(order_by), out="id", start=start_id)
+    typed = type_book_records(raw).select(*dict.fromkeys((*order_by, "titre", *columns)))
+    return keep_first(typed, ["titre"], order_by)
+
+
+def clean_books(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start_id: int = 1) -> DataFrame:
+    """Raw book snapshot records to ``livres``: the distinct books, with ids in arrival order."""
+    numbered = sequence_numbers(distinct_books(raw, order_by=order_by), list(order_by), out="id", start=start_id)
     return numbered.select(*LIVRES_COLUMNS)
 
 
-def clean_quotes(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start_id: int = 1) -> DataFrame:
-    """Raw quote snapshot records to ``citations``.
+def distinct_quotes(raw: DataFrame, columns: Sequence[str] = QUOTE_VALUES,
+                    order_by: Sequence[str] = SNAPSHOT_ORDER) -> DataFrame:
+    """The first record of each stripped text, whoever its author, with ``columns`` only.
 
-    Text and author lose surrounding white space; the first record of each stripped text is
-    kept whoever its author; tags keep their order; ids follow arrival order.
+    Text and author lose surrounding white space; tags keep their order.
     """
-    typed = raw.select(
-        *order_by,
-        strip_text("texte").alias("texte"),
-        strip_text("auteur").alias("auteur"),
-        "tags",
-        parse_iso_timestamp("date_collecte").alias("date_collecte"),
-    )
-    kept = keep_first(typed, ["texte"], order_by)
-    numbered = sequence_numbers(kept, list(order_by), out="id", start=start_id)
+    typed = raw.withColumns({
+        "texte": strip_text("texte"),
+        "auteur": strip_text("auteur"),
+        "date_collecte": parse_iso_timestamp("date_collecte"),
+    }).select(*dict.fromkeys((*order_by, "texte", *columns)))
+    return keep_first(typed, ["texte"], order_by)
+
+
+def clean_quotes(raw: DataFrame, order_by: Sequence[str] = SNAPSHOT_ORDER, start_id: int = 1) -> DataFrame:
+    """Raw quote snapshot records to ``citations``: the distinct quotes, with ids in arrival order."""
+    numbered = sequence_numbers(distinct_quotes(raw, order_by=order_by), list(order_by), out="id", start=start_id)
     return numbered.select(*CITATIONS_COLUMNS)
 
 

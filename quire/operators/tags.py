@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def quote_tags(citations: DataFrame) -> DataFrame:
-    """(id, auteur, tag) with each non-NULL tag once per quote."""
+    """(auteur, tag) with each non-NULL tag once per quote."""
     distinct = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
-    return citations.select("id", "auteur", F.explode(distinct).alias("tag"))
+    return citations.select("auteur", F.explode(distinct).alias("tag"))
 
 
 def tag_frequency(citations: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ the entry points a scheduler calls; the functions they compose take DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,11 @@ from quire.operators import history, images, retention, sketches, tags
 from quire.operators import pages as pages_ops
 from quire.operators import partners as partner_ops
 from quire.operators import privacy
-from quire.operators.cleaning import clean_books, clean_quotes
+from quire.operators.cleaning import clean_books, clean_quotes, distinct_books, distinct_quotes
 from quire.operators.geocode import geocode_addresses
-from quire.plans import reports
+from quire.plans import pipeline, reports
+from quire.session import scratch_path
+from quire.sinks.tables import replace_table
 from quire.sources.tables import read_table
 
 # Fixed time of the retention jobs, so reruns agree.
@@ -36,31 +41,60 @@ def _librairies(spark: SparkSession, root: str) -> DataFrame:
                                        read_table(spark, root, "geocoder_responses"))
 
 
+# Reports that show no ids read only the values they need and number nothing.
+
+def _books(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return distinct_books(read_table(spark, root, "book_snapshots"), columns)
+
+
+def _quotes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return distinct_quotes(read_table(spark, root, "quote_snapshots"), columns)
+
+
+def _stores(spark: SparkSession, root: str) -> DataFrame:
+    return partner_ops.shape_bookstores(read_table(spark, root, "partner_rows"),
+                                        read_table(spark, root, "geocoder_responses"))
+
+
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as table ``name`` of a new run folder and read it back."""
+    table = os.path.join(scratch_path(spark, "run"), name)
+    replace_table(rows, table)
+    return spark.read.parquet(table)
+
+
+def _stored_librairies(spark: SparkSession, root: str) -> str:
+    """Path of a ``librairies`` table loaded into a new run folder."""
+    table = os.path.join(scratch_path(spark, "run"), "librairies")
+    replace_table(_librairies(spark, root), table)
+    return table
+
+
 # Cleaned tables -------------------------------------------------------------------------------
 
 def build_livres(spark: SparkSession, root: str) -> DataFrame:
-    """All raw book snapshots, cleaned and deduplicated into ``livres``."""
-    return _livres(spark, root)
+    """All raw book snapshots, cleaned and deduplicated into a stored ``livres``."""
+    return _stored(spark, "livres", _livres(spark, root))
 
 
 def build_citations(spark: SparkSession, root: str) -> DataFrame:
     """All raw quote snapshots, cleaned and deduplicated into ``citations``."""
-    return _citations(spark, root)
+    return _stored(spark, "citations", _citations(spark, root))
 
 
 def load_partner_bookstores(spark: SparkSession, root: str) -> DataFrame:
     """Partner rows geocoded, pseudonymised and numbered into ``librairies``."""
-    return _librairies(spark, root)
+    return _stored(spark, "librairies", _librairies(spark, root))
 
 
 # Reports ---------------------------------------------------------------------------------------
 
 def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_price_stats(_livres(spark, root))
+    return reports.category_price_stats(_books(spark, root, "categorie", "prix_eur"))
 
 
 def city_specialty_categories(spark: SparkSession, root: str) -> DataFrame:
-    return reports.city_specialty_categories(_librairies(spark, root), _livres(spark, root))
+    return reports.city_specialty_categories(_stores(spark, root), _books(spark, root, "categorie"))
 
 
 def price_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
@@ -72,23 +106,24 @@ def top_priced_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bookstore_cross_source(spark: SparkSession, root: str) -> DataFrame:
-    return reports.bookstore_cross_source(_librairies(spark, root), _citations(spark, root), _livres(spark, root))
+    return reports.bookstore_cross_source(_stores(spark, root), _quotes(spark, root, "auteur"),
+                                          _books(spark, root, "categorie", "prix_eur"))
 
 
 def author_quote_tags(spark: SparkSession, root: str) -> DataFrame:
-    return reports.author_quote_tags(_citations(spark, root))
+    return reports.author_quote_tags(_quotes(spark, root, "auteur", "tags"))
 
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rating_distribution(_livres(spark, root))
+    return reports.rating_distribution(_books(spark, root, "note"))
 
 
 def city_geo_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.city_geo_summary(_librairies(spark, root))
+    return reports.city_geo_summary(_stores(spark, root))
 
 
 def stock_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stock_by_category(_livres(spark, root))
+    return reports.stock_by_category(_books(spark, root, "categorie", "disponibilite"))
 
 
 # Partners, geocoding and privacy -------------------------------------------------------------------
@@ -117,7 +152,7 @@ def pseudonymize_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
     """``librairies`` without the rows named by erasure requests."""
-    return privacy.erase_subjects(_librairies(spark, root), read_table(spark, root, "privacy_requests"))
+    return pipeline.erase_and_replace(spark, _stored_librairies(spark, root), read_table(spark, root, "privacy_requests"))
 
 
 def privacy_request_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -127,19 +162,21 @@ def privacy_request_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def export_subject_data(spark: SparkSession, root: str) -> DataFrame:
     """The stored rows named by each access or portability request."""
-    return privacy.subject_rows(_librairies(spark, root), read_table(spark, root, "privacy_requests"))
+    return pipeline.export_subjects(_librairies(spark, root), read_table(spark, root, "privacy_requests"),
+                                    scratch_path(spark, "subject-exports"))
 
 
 def purge_expired_bookstores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                              days: int = 730) -> DataFrame:
     """``librairies`` without rows imported more than ``days`` days before ``as_of``."""
-    return privacy.purge_expired(_librairies(spark, root), "date_import", as_of, days)
+    return pipeline.purge_and_replace(spark, _stored_librairies(spark, root), as_of, days)
 
 
 def upsert_partner_bookstores(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks merged in import order into one row per store key."""
-    return partner_ops.upsert_bookstores(read_table(spark, root, "partner_rows"),
-                                         read_table(spark, root, "geocoder_responses"))
+    merged = partner_ops.upsert_bookstores(read_table(spark, root, "partner_rows"),
+                                           read_table(spark, root, "geocoder_responses"))
+    return _stored(spark, "librairies", merged)
 
 
 def partner_record_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -215,29 +252,36 @@ def quotes_with_several_authors(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_book_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw book records failing a length limit or value format, with the reason."""
-    return history.validate_book_records(_books_raw(spark, root))
+    raw = _books_raw(spark, root)
+    reasons = history.validate_book_records(raw).checkpoint()
+    pipeline.quarantine_book_records(raw, os.path.join(scratch_path(spark, "run"), "book_rejects"), reasons)
+    return reasons
 
 
 def validate_partner_rows(spark: SparkSession, root: str) -> DataFrame:
     """Partner rows failing a length limit or the postal-code format, with the reason."""
-    return history.validate_partner_rows(read_table(spark, root, "partner_rows"))
+    partners = read_table(spark, root, "partner_rows")
+    reasons = history.validate_partner_rows(partners).checkpoint()
+    pipeline.quarantine_partner_rows(partners, os.path.join(scratch_path(spark, "run"), "partner_rejects"), reasons)
+    return reasons
 
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return tags.tag_frequency(_citations(spark, root))
+    return tags.tag_frequency(_quotes(spark, root, "auteur", "tags"))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
-    return tags.tag_cooccurrence(_citations(spark, root))
+    return tags.tag_cooccurrence(_quotes(spark, root, "auteur", "tags"))
 
 
 def approx_top_tags(spark: SparkSession, root: str) -> DataFrame:
-    return tags.approx_top_tags(_citations(spark, root))
+    return tags.approx_top_tags(_quotes(spark, root, "auteur", "tags"))
 
 
 def store_book_images(spark: SparkSession, root: str) -> DataFrame:
     """Per image key, the bytes of the last record's successfully downloaded cover."""
-    return images.book_images(_books_raw(spark, root), read_table(spark, root, "image_fetches"))
+    return pipeline.store_images(_books_raw(spark, root), read_table(spark, root, "image_fetches"),
+                                 os.path.join(scratch_path(spark, "run"), "images"))
 
 
 def books_missing_images(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +297,7 @@ def approx_distinct_titles_per_category(spark: SparkSession, root: str) -> DataF
 
 
 def approx_price_quantiles_per_category(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_price_quantiles(_livres(spark, root))
+    return sketches.approx_price_quantiles(_books(spark, root, "categorie", "prix_eur"))
 
 
 def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +314,10 @@ def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_raw_snapshots(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Per raw snapshot file: its run time, record count and whether retention keeps it."""
-    return retention.raw_snapshot_retention(_books_raw(spark, root), _quotes_raw(spark, root), as_of, days)
+    books, quotes = _books_raw(spark, root), _quotes_raw(spark, root)
+    for name, raw in (("book_snapshots", books), ("quote_snapshots", quotes)):
+        _stored(spark, name, retention.kept_records(raw, as_of, days))
+    return retention.raw_snapshot_retention(books, quotes, as_of, days)
 
 
 # Stored pages ------------------------------------------------------------------------------------
@@ -297,21 +344,26 @@ def pagination_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
     """Raw book records extracted from the catalogue pages reached by pagination."""
-    return pages_ops.catalogue_records(read_table(spark, root, "crawled_pages"), DEFAULT_COLLECTED_AT)
+    run = scratch_path(spark, "run")
+    return pipeline.ingest_catalogue(
+        read_table(spark, root, "crawled_pages"), read_table(spark, root, "image_fetches"),
+        dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT), os.path.join(run, "raw"), os.path.join(run, "books"),
+        os.path.join(run, "books_rejects"), os.path.join(run, "images")).drop("snapshot_file", "pos")
 
 
 def ingest_quote_pages(spark: SparkSession, root: str) -> DataFrame:
     """Raw quote records extracted from the quotation pages reached by pagination."""
-    return pages_ops.quote_records(read_table(spark, root, "crawled_pages"), DEFAULT_COLLECTED_AT)
+    run = scratch_path(spark, "run")
+    return pipeline.ingest_quotes(
+        read_table(spark, root, "crawled_pages"), dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT),
+        os.path.join(run, "raw"), os.path.join(run, "quotes"),
+        os.path.join(run, "quotes_rejects")).drop("snapshot_file", "pos")
 
 
 # Runs that write ------------------------------------------------------------------------------------
 
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """Export the nine reports as CSV folders under a new run folder; returns the manifest."""
-    from quire.plans import pipeline
-    from quire.session import scratch_path
-
     folder = scratch_path(spark, "reports")
     # Each cleaned table feeds several reports; materialise each once.
     livres = _livres(spark, root).checkpoint()
@@ -322,11 +374,6 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole flow into a new warehouse folder; returns the report manifest."""
-    import datetime as dt
-
-    from quire.plans import pipeline
-    from quire.session import scratch_path
-
     return pipeline.full_refresh(spark, root, scratch_path(spark, "warehouse"),
                                  dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT))
 

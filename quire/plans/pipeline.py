@@ -192,22 +192,32 @@ def store_images(raw_books: DataFrame, fetches: DataFrame, images_table: str) ->
     return stored
 
 
-def quarantine_book_records(raw_books: DataFrame, rejects_table: str) -> DataFrame:
-    """Append failing raw book records with their reasons to a rejects table; return the others."""
+def quarantine_book_records(raw_books: DataFrame, rejects_table: str,
+                            reasons: DataFrame | None = None) -> DataFrame:
+    """Append failing raw book records with their reasons to a rejects table; return the others.
+
+    ``reasons`` is what validation found, if that is known already.
+    """
     from quire.operators.history import validate_book_records
 
-    reasons = validate_book_records(raw_books).checkpoint()
+    if reasons is None:
+        reasons = validate_book_records(raw_books).checkpoint()
     failing = reasons.groupBy("snapshot_file", "pos").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     rejected = raw_books.join(failing, ["snapshot_file", "pos"], "inner")
     append_table(rejected, rejects_table)
     return raw_books.join(failing.select("snapshot_file", "pos"), ["snapshot_file", "pos"], "left_anti")
 
 
-def quarantine_partner_rows(partners: DataFrame, rejects_table: str) -> DataFrame:
-    """Append failing partner rows (clear contacts removed) with their reasons; return the others."""
+def quarantine_partner_rows(partners: DataFrame, rejects_table: str,
+                            reasons: DataFrame | None = None) -> DataFrame:
+    """Append failing partner rows (clear contacts removed) with their reasons; return the others.
+
+    ``reasons`` is what validation found, if that is known already.
+    """
     from quire.operators.history import validate_partner_rows
 
-    reasons = validate_partner_rows(partners).checkpoint()
+    if reasons is None:
+        reasons = validate_partner_rows(partners).checkpoint()
     failing = reasons.groupBy("source_file", "row_no").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     rejected = privacy.pseudonymize(partners.join(failing, ["source_file", "row_no"], "inner")).drop("ca_annuel")
     append_table(rejected, rejects_table)
