@@ -29,6 +29,12 @@ def geocoded_points(stores: DataFrame) -> DataFrame:
                     F.col("nom_librairie").alias("name")))
 
 
+def _on_both_sides(points: DataFrame, reach) -> DataFrame:
+    """The points, and a copy on the other side of the 180th meridian of those within ``reach`` degrees of it."""
+    shifted = F.col("lon") - F.signum("lon") * 360
+    return points.unionByName(points.where(180 - F.abs("lon") <= reach).withColumn("lon", shifted))
+
+
 def _cell(col: str, step: float):
     return F.floor(F.col(col) / F.lit(step)).cast("long")
 
@@ -37,7 +43,8 @@ def stores_within_radius(stores: DataFrame, radius_km: float = 10.0, cells_per_r
     """Per geocoded store: other geocoded store rows within ``radius_km`` and their distinct names."""
     pts = geocoded_points(stores).checkpoint()
     step = radius_km / cells_per_radius / KM_PER_DEG
-    cells = pts.withColumn("cx", _cell("lat", step)).withColumn("cy", _cell("lon", step))
+    reach = F.lit(4 * radius_km / KM_PER_DEG) / F.greatest(F.cos(F.radians("lat")), F.lit(1e-6))
+    cells = _on_both_sides(pts, reach).withColumn("cx", _cell("lat", step)).withColumn("cy", _cell("lon", step))
     cell_counts = cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("cnt"))
     cell_names = cells.where(F.col("name").isNotNull()).groupBy("cx", "cy", "name").agg(F.count(F.lit(1)).alias("n"))
     lat_span = int(math.ceil(cells_per_radius)) + 1
@@ -111,7 +118,7 @@ def nearest_partner_store(stores: DataFrame, first_cell_km: float | None = None)
         # Once a cell spans 360 degrees, a 3x3 block holds every store and the answer is exact.
         covers_all = step >= 360.0
         level += 1
-        others = pts.select(F.col("id").alias("_oid"), F.col("lat").alias("_olat"), F.col("lon").alias("_olon"),
+        others = _on_both_sides(pts, 2 * step).select(F.col("id").alias("_oid"), F.col("lat").alias("_olat"), F.col("lon").alias("_olon"),
                             _cell("lat", step).alias("cx"), _cell("lon", step).alias("cy"))
         block = (pending.select("id", "lat", "lon", _cell("lat", step).alias("scx"), _cell("lon", step).alias("scy"))
                  .withColumn("dx", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))

@@ -25,3 +25,13 @@ def test_spatial_queries_equal_brute_force(spark, medium):
         assert nearest[i][0] == j and abs(nearest[i][1] - d) < 1e-9
         near = [n for j2, la2, lo2, n in pts if j2 != i and _hav(la, lo, la2, lo2) <= 10.0]
         assert radius[i] == (len(near), len({n for n in near if n is not None}))
+
+
+def test_neighbours_across_the_180th_meridian(spark):
+    """Made-up stores: two about 2 km apart on both sides of the meridian, one 52 km away."""
+    stores = spark.createDataFrame([(1, -17.0, 179.99, "a"), (2, -17.0, -179.99, "b"), (3, -17.0, 179.5, "c")],
+                                   "id long, latitude double, longitude double, nom_librairie string")
+    near = {r.id: r for r in spatial.nearest_partner_store(stores).collect()}
+    assert (near[1].nearest_id, near[2].nearest_id, near[3].nearest_id) == (2, 1, 1) and near[1].distance_km < 3
+    around = {r.id: (r.neighbours, r.distinct_names) for r in spatial.stores_within_radius(stores).collect()}
+    assert around == {1: (1, 1), 2: (1, 1), 3: (0, 0)}
