@@ -67,6 +67,18 @@ def test_repeated_passages_are_found_when_edited(docs):
     assert all(r.end_word - r.start_word >= 40 and r.start_word >= 145 for r in found)
 
 
+def test_passage_is_found_when_earlier_documents_hold_only_parts_of_it(docs):
+    rng, pool = random.Random(6), [f"w{i}" for i in range(5000)]
+    texts, expected = [], set()
+    for size in (40, 45, 51, 60):
+        passage, n = rng.choices(pool, k=size), len(texts)
+        for part in (passage[: size // 2 + 5], passage[size // 2 - 5 :], passage, passage):
+            texts.append(" ".join(rng.choices(pool, k=70) + part + rng.choices(pool, k=70)))
+        expected.add((n + 3, n + 2, 70, 70 + size))
+    found = repeated_passages.repeated_passages(docs(texts)).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == expected
+
+
 def test_similarity_equals_the_alignment_table():
     rng = np.random.default_rng(4)
     for _ in range(200):
