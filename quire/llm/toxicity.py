@@ -129,9 +129,12 @@ def _count_features(batch: pa.RecordBatch):
 
 
 def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_features: int = 100_000,
-        gap: float = 0.5) -> ToxicityModel:
+        gap: float = 0.5, share: float | None = None) -> ToxicityModel:
     """Learn from rows (text, label), a sample of bounded size.
 
+    ``share`` is the toxic share among all labelled rows, where the sample's own differs from it.
+    Scores are probabilities at that share, so they do not depend on how many rows were sampled.
+
     Counts are documents that use a feature. Features whose log-odds exceed ``least_z`` standard
     errors towards toxic get a score; ``max_features`` bounds the model. Without rows of both
     classes no word has a score, and every document gets the share of toxic rows (0.5 / 1 smoothed).
@@ -158,7 +161,8 @@ def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_featur
         keep = firm / error >= least_z
         weights = dict(zip(t.feature[keep], log_odds(prior)[0][keep].astype(float)))
     model = ToxicityModel(weights, gap, 1.0)
-    rate = (toxic + 0.5) / (toxic + clean + 1)
+    share = toxic / max(toxic + clean, 1) if share is None else share
+    rate = (share * (toxic + clean) + 0.5) / (toxic + clean + 1)
     model.offset = math.log(rate / (1 - rate))
     if weights:
         # With a rate of zero all positive segments pass; those of clean rows give the true rate.
@@ -166,18 +170,22 @@ def fit(sample: DataFrame, prior: float = 10.0, least_z: float = 3.0, max_featur
             F.sum(F.size("toxicity.passages")), F.sum(F.size(F.split("text", r"\s+")))).first()
         model.log_rate = math.log((by_chance[0] + 1) / (by_chance[1] + 1)) + max(min(weights.values()) - gap, 0.0)
         evidence = score_toxicity(sample, model).select(F.col("toxicity.evidence").alias("x"), "label").toPandas()
-        model.slope, model.offset = _logistic(evidence.x.to_numpy(), evidence.label.to_numpy(float))
+        model.slope, model.offset = _logistic(evidence.x.to_numpy(), evidence.label.to_numpy(float), share)
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
-    """Slope and offset of a one-variable logistic regression by Newton's method, lightly regularised."""
+def _logistic(x: np.ndarray, y: np.ndarray, share: float, ridge: float = 0.1) -> tuple[float, float]:
+    """Slope and offset of a one-variable logistic regression by Newton's method, lightly regularised.
+
+    Rows are weighted so that class 1 has the given ``share``.
+    """
     x = np.minimum(x, 50.0)
+    weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     design, w = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        grad = design.T @ (p - y) + ridge * w
-        hess = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        grad = design.T @ (weight * (p - y)) + ridge * w
+        hess = (design * (weight * p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
         step = np.linalg.solve(hess, grad)
         w -= np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
@@ -212,7 +220,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 20_000) -> ToxicityModel:
     """Model from the training fold (crc32 of the id, modulo 4, is not 2) of a labelled corpus."""
-    return fit(labelled_sample(docs, labels, "toxic", ~_held_out(), per_class))
+    share = (labels.where(F.col("toxic").isin(0, 1) & ~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .agg(F.avg("toxic")).first()[0])
+    return fit(labelled_sample(docs, labels, "toxic", ~_held_out(), per_class), share=share)
 
 
 def _held_out():

@@ -33,6 +33,16 @@ def test_toxicity_without_labels_or_text(docs):
     assert [r.toxicity.evidence for r in rows] == [0, 0, 0] and rows[0].score == "kept"
 
 
+def test_toxicity_scores_keep_the_share_of_all_labels(spark):
+    """Made-up texts, one in ten toxic; two in three toxic ones have no telling word."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=20)) + " nasty" * (i % 30 == 0), int(i % 10 == 0)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    few, all_rows = (toxicity.fit_on_labels(table, table, per_class=n) for n in (100, 20_000))
+    assert few.probability(0) < toxicity.REJECT_AT
+    assert abs(few.probability(0) - all_rows.probability(0)) < 0.03
+
+
 def test_tokens_equal_merging_by_rank_and_round_trip(docs, vocabulary):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.load_ranks(vocabulary)
