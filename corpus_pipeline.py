@@ -21,15 +21,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the largest id."""
-    marks = exact_copies.mark_copies(docs.select("doc_id", "text"))
-    return docs.join(marks.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts, the one with the largest id.
+
+    Rows are told apart by a number stored with them, so an id may occur on several rows.
+    """
+    rows = cut(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    marks = exact_copies.mark_copies(rows.select(F.struct("doc_id", "_number").alias("_id"), "text"), "_id")
+    return rows.join(marks.where("not kept").select("_id._number"), "_number", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates.link_near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    An id may occur with several texts; each is a document of its own.
+    """
+    rows = docs.withColumn("_id", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    groups = near_duplicates.link_near_duplicates(rows.select("_id", "text"), "_id")
+    return rows.join(groups.where("_id <> component_id").select("_id"), "_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from quire.llm import decontamination, exact_copies, near_duplicates, repeated_passages
 
 ODD = [None, "", " \n", "a b", "A  b", "a b c d e", "a b c d e f", "é" * 3000, None, ""]
@@ -35,6 +36,17 @@ def test_one_of_repeated_rows_stays(docs):
     assert sorted(r.kept for r in exact_copies.mark_copies(twice).collect()) == [False, True]
 
 
+def test_stages_keep_each_text_once_when_ids_repeat(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words), " ".join(words[::-1])
+    rows = [(1, "same"), (1, "same"), (2, "twice"), (2, "mine"), (3, "twice"), (4, near), (5, near + " more"), (5, other)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.drop_exact_copies(spark, table, "")
+    assert sorted(map(tuple, single.collect())) == sorted({*rows} - {(2, "twice")})
+    left = corpus_pipeline.drop_near_duplicates(spark, single, "")
+    assert sorted(map(tuple, left.collect())) == sorted({*rows} - {(2, "twice"), (5, near + " more")})
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs):
     rng, pool = random.Random(5), [f"w{i}" for i in range(400)]
     texts = list(ODD)
