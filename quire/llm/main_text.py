@@ -64,7 +64,7 @@ class PageLines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, number, whether it is no part of an article
+        self.open: list[tuple[str, int, bool, bool]] = []  # name, number, whether it and its block are no part of an article
         self.count = 0
         self.links = 0
         self.line = Line()
@@ -95,7 +95,8 @@ class PageLines(HTMLParser):
         skipped = skipped or "hidden" in known or known.get("aria-hidden") == "true"
         self.count += 1
         self.links += tag == "a"
-        self.open.append((tag, self.count, skipped))
+        block = bool(self.open and self.open[-1][3]) if inline else skipped
+        self.open.append((tag, self.count, skipped, block))
 
     def _close(self, tag: str, limits: frozenset[str] = frozenset()) -> None:
         """Close the innermost open ``tag`` and all in it, unless one of ``limits`` stands between."""
@@ -121,13 +122,13 @@ class PageLines(HTMLParser):
             self._close(tag, NOT_PHRASES)
 
     def handle_data(self, data: str) -> None:
-        skipped = bool(self.open) and self.open[-1][2]
-        if not self.line.parts:
-            self.line.boilerplate = skipped
-            if not skipped:
+        skipped, boilerplate = self.open[-1][2:] if self.open else (False, False)
+        if skipped and not boilerplate:
+            return  # a hidden inline part within a line of text
+        if not self.line.path:
+            self.line.boilerplate = boilerplate
+            if not boilerplate:
                 self.line.path = tuple(x[:2] for x in self.open if x[0] in CONTAINERS)
-        elif skipped and not self.line.boilerplate:
-            return  # a hidden or named inline part within a line of text
         self.line.parts.append(data)
         if self.links:
             self.line.linked += len(data)

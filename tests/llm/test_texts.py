@@ -101,3 +101,9 @@ def test_main_text():
     assert main_text.main_text(page) == "Title\n\nShort.\n\nA long paragraph & more, which goes on for a while."
     assert main_text.main_text(None) == main_text.main_text("<script>x") == ""
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
+
+
+def test_hidden_inline_parts_leave_their_block():
+    page = """<article><h2><a aria-hidden="true">#</a>Title</h2><p><span hidden>no</span>Some <i hidden>not</i>text</p>
+      <p hidden>none <b>of this</b></p><span hidden>nor this</span></article>"""
+    assert main_text.main_text(page) == "Title\n\nSome text"
