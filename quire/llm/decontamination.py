@@ -26,6 +26,7 @@ GRAM = 3  # words of a seed
 STRETCH = 6  # successive n-grams of which one is a seed
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 LEAST_SCORE = 0.4  # share of the score that an unchanged copy of the item would get
+LEAST_WORDS = 50  # or so many words' worth of score, however long the item is
 BLOCK_WORDS = 2_000_000  # benchmark words sent to the executors at a time
 
 
@@ -140,7 +141,7 @@ def matches_in(text: np.ndarray, hits: np.ndarray, first: np.ndarray, items: Ite
         item = items.words[number]
         best = max(((score / (MATCH * len(item)), a + s, a + e) for a, b in spans
                     for score, s, e in [align(item, text[a:b])]), key=lambda x: (x[0], -x[1]))
-        if best[0] >= LEAST_SCORE:
+        if best[0] >= min(LEAST_SCORE, LEAST_WORDS / len(item)):
             found.append((items.ids[number], *best))
     return sorted(found, key=lambda x: (-x[1], str(x[0])))
 

@@ -114,3 +114,17 @@ def test_benchmark_passages(spark, docs):
     leaks = {r.doc_id: [x.item_id for x in r.leaks] for r in got.collect()}
     assert [leaks[i] for i in range(10)] == [[i // 2] for i in range(10)]
     assert leaks[10] == leaks[11] == leaks[12] == [] and "score" in got.columns
+
+
+def test_long_quotations_of_longer_items_count():
+    rng = np.random.default_rng(8)
+    item, text = (rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (300, 400))
+    known = np.unique(decontamination.grams(item, decontamination.GRAM))
+    items = decontamination.choose_seeds([7], [item], {}, known)
+
+    def found(words):
+        quoting = np.concatenate((text[:200], item[100 : 100 + words], text[200:]))
+        hit, first = decontamination.lookup(decontamination.grams(quoting, decontamination.GRAM), items.seeds)
+        return [(i, start, end) for i, _, start, end in decontamination.matches_in(quoting, hit, first, items)]
+
+    assert found(100) == [(7, 200, 300)] and found(20) == []
