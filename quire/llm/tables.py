@@ -63,15 +63,25 @@ def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.Reco
     Small batches keep a worker's Python objects few. A step whose result has a fixed size per call
     is better off with large ones.
     """
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                yield from step(batch.slice(start, rows))
+
+    return map_stream(df, steps, schema, step.__module__)
+
+
+def map_stream(df: DataFrame, steps: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema,
+               module: str | None = None) -> DataFrame:
+    """Apply ``steps`` to each partition's stream of Arrow batches, for work that sums up over a partition."""
     ship_package(df.sparkSession)
     # Arrow buffers lie outside the heap; by default one batch may hold 64 MB in each of several copies.
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+    module = module or steps.__module__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_others(step.__module__)
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                yield from step(batch.slice(start, rows))
+        _release_others(module)
+        yield from steps(batches)
 
     return df.mapInArrow(run, schema)
 
