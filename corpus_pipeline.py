@@ -49,9 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document and whether they decode to its text: (doc_id, n_tokens, token_ids, intact)."""
     ranks = bpe.load_ranks(bpe.default_vocabulary())
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    return coded.select("doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
+    return bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
+        "doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "intact")
 
 
 STAGES = [

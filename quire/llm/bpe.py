@@ -15,9 +15,10 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import hashlib
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import inf
 
 import numpy as np
@@ -25,7 +26,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 from quire.llm.tables import map_batches, read_table, worker_cache
 
@@ -238,62 +240,85 @@ class Encoder(dict):
         return self._split(first) + b"".join(map(self.__getitem__, words))
 
 
-def encoder(ranks: dict[bytes, int]) -> Encoder:
-    """This process's encoder for a vocabulary."""
-    kept, key = worker_cache(__name__), hash(frozenset(ranks.items()))
-    if key not in kept:
-        kept[key] = Encoder(ranks)
-    return kept[key]
+def decode_stream(chunks: Iterable[bytes], tokens: list[bytes]) -> Iterator[str]:
+    """Text of packed token ids that arrive in chunks of any whole number of ids.
 
+    A character may be spread over tokens and chunks: the incremental UTF-8 decoder keeps its state
+    between chunks and gives a character once its last byte is there. Invalid bytes become U+FFFD.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in chunks:
+        yield decoder.decode(b"".join(map(tokens.__getitem__, np.frombuffer(chunk, "<u4").tolist())))
+    yield decoder.decode(b"", final=True)
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add ``out``, the packed token ids of column ``text``. A NULL or empty text has no tokens.
 
-    Every row and every other column stays; an existing column named ``out`` is replaced.
-    """
+class Codec:
+    """Turns texts into packed token ids and back; a NULL text or NULL ids count as empty."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encode = Encoder(ranks).encode
+        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, i in ranks.items():
+            self.tokens[i] = token
+
+    def decode(self, packed: bytes | None, chunk_ids: int = 16_384) -> str:
+        packed, width = packed or b"", 4 * chunk_ids
+        return "".join(decode_stream((packed[i : i + width] for i in range(0, len(packed), width)), self.tokens))
+
+
+def _map_column(docs: DataFrame, ranks: dict[bytes, int], source: str, added: list[StructField], dropped: list[str],
+                convert: Callable[[Codec, list], list[list]]) -> DataFrame:
+    """Add columns that ``convert`` makes of column ``source``; a worker keeps one codec for a vocabulary."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    docs = docs.drop(out)
+    vocabulary = hashlib.sha256(repr(sorted(ranks.items())).encode()).digest()
+    kept = [f for f in docs.schema if f.name not in {*dropped, *(f.name for f in added)}]
 
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codecs_here = worker_cache(__name__)
+        if vocabulary not in codecs_here:
+            codecs_here[vocabulary] = Codec(shared.value)
         gc.disable()  # new states stay, so there is nothing to collect while they are built
         try:
-            ids = pa.array(list(map(encoder(shared.value).encode, batch.column(text).to_pylist())), pa.binary())
+            made = convert(codecs_here[vocabulary], batch.column(source).to_pylist())
         finally:
             gc.enable()
         gc.freeze()  # the kept states stay for later batches; collections need not visit them
-        yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])
+        columns = [pa.array(x, to_arrow_type(f.dataType)) for x, f in zip(made, added)]
+        yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *columns], [f.name for f in [*kept, *added]])
 
-    return map_batches(docs, step, StructType([*docs.schema, StructField(out, BinaryType())]))
+    return map_batches(docs, step, StructType([*kept, *added]))
 
 
-def decode_stream(chunks: Iterable[bytes], tokens: list[bytes]) -> Iterator[str]:
-    """Text of packed token ids that arrive in chunks of any whole number of ids.
+def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:
+    """Add ``out``, the packed token ids of column ``text``. A NULL or empty text has no tokens.
 
-    A character may be spread over tokens and chunks: the incremental UTF-8 decoder keeps its state
-    between chunks and gives a character once its last byte is there. Invalid bytes become U+FFFD.
+    Every row and every other column stays; an existing column named ``out`` is replaced.
     """
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    for chunk in chunks:
-        yield decoder.decode(b"".join(map(tokens.__getitem__, np.frombuffer(chunk, "<u4").tolist())))
-    yield decoder.decode(b"", final=True)
+    return _map_column(docs, ranks, text, [StructField(out, BinaryType())], [],
+                       lambda codec, texts: [list(map(codec.encode, texts))])
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded",
            chunk_ids: int = 16_384) -> DataFrame:
     """Add ``out``, the text of packed token ids; NULL ids give an empty text. Every row stays."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    docs = docs.drop(out)
-    width = 4 * chunk_ids
+    return _map_column(docs, ranks, ids, [StructField(out, StringType())], [],
+                       lambda codec, packed: [[codec.decode(x, chunk_ids) for x in packed]])
 
-    def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = [b""] * (max(shared.value.values(), default=-1) + 1)
-        for token, i in shared.value.items():
-            tokens[i] = token
-        texts = ["".join(decode_stream((x[i : i + width] for i in range(0, len(x), width)), tokens))
-                 for x in (x or b"" for x in batch.column(ids).to_pylist())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out])
 
-    return map_batches(docs, step, StructType([*docs.schema, StructField(out, StringType())]))
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids",
+               decoded: str = "decoded", intact: str = "intact") -> DataFrame:
+    """Encode and decode in one step: ``ids``, ``decoded`` and ``intact`` take the place of column ``text``.
+
+    ``intact`` says whether the ids decode to the text. NULL counts as an empty text; every row stays.
+    """
+
+    def convert(codec: Codec, texts: list) -> list[list]:
+        packed = list(map(codec.encode, texts))
+        back = list(map(codec.decode, packed))
+        return [packed, back, [a == (b or "") for a, b in zip(back, texts)]]
+
+    added = [StructField(ids, BinaryType()), StructField(decoded, StringType()), StructField(intact, BooleanType())]
+    return _map_column(docs, ranks, text, added, [text], convert)
 
 
 def default_vocabulary() -> str:
@@ -304,8 +329,7 @@ def default_vocabulary() -> str:
 def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
     ranks = load_ranks(vocabulary or default_vocabulary())
-    coded = encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return decode(coded, ranks).select(
+    return round_trip(read_table(spark, root, "documents").select("doc_id", "text"), ranks).select(
         "doc_id", F.floor(F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -55,6 +55,9 @@ def test_tokens_equal_merging_by_rank_and_round_trip(docs, vocabulary):
         text = "" if r.doc_id == len(texts) else texts[r.doc_id]
         ids = [int.from_bytes(r.token_ids[i : i + 4], "little") for i in range(0, len(r.token_ids), 4)]
         assert ids == library.encode_ordinary(text) and r.decoded == text
+    once = bpe.round_trip(docs([*texts, None]), ranks)
+    assert once.columns == ["doc_id", "score", "token_ids", "decoded", "intact"] and once.where("not intact").count() == 0
+    assert once.select("doc_id", "token_ids").exceptAll(coded.select("doc_id", "token_ids")).count() == 0
 
 
 def test_token_pairs_stay_apart_as_merging_says():
