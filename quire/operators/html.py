@@ -3,22 +3,34 @@
 No HTML library ships with the runtime, so pages are parsed with the standard library's
 tokenizer (which decodes entities as HTML5 specifies) and a small tree builder that applies the
 HTML5 rules these listing pages exercise: void elements, implied ends of ``p`` and ``li``,
-end tags that close intervening elements, stray end tags ignored, and truncated bodies kept as
-far as they go. Only the selectors the catalogue and quotation pages need are provided.
+end tags that close intervening elements but reach no further than the block they stand in, stray
+end tags ignored, text-only elements, unknown declarations skipped, and truncated bodies kept as far
+as they go. Only the selectors the catalogue and quotation pages need are provided.
 """
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import quote, urljoin, urlsplit, urlunsplit
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that close an open paragraph.
 CLOSES_P = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul dd dt
 """.split())
-# Elements that stop the search for an open list item.
-LIST_SCOPE_STOP = frozenset("ul ol table td th html body".split())
+# The HTML standard's special elements: an end tag of an ordinary element does not reach past them.
+SPECIAL = frozenset("""address applet area article aside base basefont bgsound blockquote body br button caption
+center col colgroup dd details dir div dl dt embed fieldset figcaption figure footer form frame frameset h1 h2 h3
+h4 h5 h6 head header hgroup hr html iframe img input keygen li link listing main marquee menu meta nav noembed
+noframes noscript object ol p param plaintext pre script search section select source style summary table tbody td
+template textarea tfoot th thead title tr track ul wbr xmp""".split())
+# Formatting elements: their end tag ends the formatting, while blocks opened inside stay open.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+# Elements that end the scope in which an open element is looked for.
+SCOPE_STOP = frozenset("applet caption html table td th marquee object template".split())
+# Elements that hold text only; character references are decoded in the first two.
+TEXT_ONLY = frozenset("textarea title iframe noembed noframes xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASCII_WS = " \t\n\r\x0c"
 
@@ -58,59 +70,62 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
-    def _in_stack(self, tag: str) -> int:
+    def _open(self, tags, stop=frozenset()) -> int:
+        """Index of the innermost open element of ``tags``, 0 if there is none before one of ``stop``."""
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
+            if self.stack[i].tag in tags:
                 return i
-        return -1
+            if self.stack[i].tag in stop:
+                break
+        return 0
+
+    def _close(self, index: int) -> None:
+        if index:
+            del self.stack[index:]
+
+    def _end_formatting(self, tag: str) -> None:
+        index = self._open((tag,), SCOPE_STOP)
+        if index and any(n.tag in SPECIAL for n in self.stack[index:]):
+            del self.stack[index]
+        else:
+            self._close(index)
 
-    def _pop_to(self, index: int) -> None:
-        del self.stack[index:]
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a document type or unknown declaration, like ``<![if IE]>``, up to its ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
-            i = self._in_stack("p")
-            if i > 0:
-                self._pop_to(i)
+            self._close(self._open(("p",), SCOPE_STOP | {"button"}))
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
-        if tag == "li":
-            for i in range(len(self.stack) - 1, 0, -1):
-                t = self.stack[i].tag
-                if t == "li":
-                    self._pop_to(i)
-                    break
-                if t in LIST_SCOPE_STOP:
-                    break
-        if tag in ("dd", "dt"):
-            for i in range(len(self.stack) - 1, 0, -1):
-                t = self.stack[i].tag
-                if t in ("dd", "dt"):
-                    self._pop_to(i)
-                    break
-                if t in LIST_SCOPE_STOP or t == "dl":
-                    break
+        for items in (("li",), ("dd", "dt")):
+            if tag in items:
+                self._close(self._open(items, SPECIAL - {"address", "div", "p"}))
         if tag == "a":
-            i = self._in_stack("a")
-            if i > 0:
-                self._pop_to(i)
+            self._end_formatting("a")
         parent = self.stack[-1]
         node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, parent)
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
+        if tag in TEXT_ONLY:
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         # HTML5 ignores the self-closing flag on non-void elements.
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        i = self._in_stack(tag)
-        if i > 0:
-            self._pop_to(i)
+        if tag in FORMATTING:
+            self._end_formatting(tag)
+        else:
+            self._close(self._open((tag,), SCOPE_STOP if tag in SPECIAL else SPECIAL))
 
     def handle_data(self, data):
         node = self.stack[-1]
+        if node.tag in ("textarea", "title"):
+            data = unescape(data)
         if node.children and isinstance(node.children[-1], str):
             node.children[-1] += data
         else:
@@ -136,13 +151,10 @@ def drop_unfinished_tag(html: str) -> str:
 def parse_html(html: str) -> Node:
     """Parse a page into a tree; malformed or truncated input never raises."""
     builder = _TreeBuilder()
-    try:
-        # HTML5 input preprocessing turns CR LF and lone CR into LF.
-        text = (html or "").replace("\r\n", "\n").replace("\r", "\n")
-        builder.feed(drop_unfinished_tag(text))
-        builder.close()
-    except Exception:
-        pass
+    # HTML5 input preprocessing turns CR LF and lone CR into LF.
+    text = (html or "").replace("\r\n", "\n").replace("\r", "\n")
+    builder.feed(drop_unfinished_tag(text))
+    builder.close()
     return builder.root
 
 
@@ -183,16 +195,25 @@ def first_descendant(node: Node | None, outer: str, inner: str) -> Node | None:
 
 
 def resolve(base: str, href: str | None) -> str | None:
-    """Resolve a link against its page as a browser does (surrounding white space removed).
+    """Resolve a link against its page as a browser does.
 
-    A malformed link, like ``http://[x``, gives None.
+    Surrounding white space goes, scheme and host become lower case, and characters that a web address
+    cannot hold are escaped. A malformed link, like ``http://[x``, gives None.
     """
     if href is None:
         return None
     try:
-        return urljoin(base, href.strip(ASCII_WS).replace("\t", "").replace("\n", "").replace("\r", ""))
+        joined = urljoin(base, href.strip(ASCII_WS).replace("\t", "").replace("\n", "").replace("\r", ""))
+        scheme, place, path, query, fragment = urlsplit(joined)
     except ValueError:
         return None
+    if scheme not in ("http", "https"):
+        return joined
+    if "/." in path and not path.startswith("//"):
+        path = urljoin("/", path)  # whole addresses may hold '../' too
+    user, at, host = place.rpartition("@")
+    return urlunsplit((scheme, user + at + host.lower(), quote(path, "!$%&'()*+,/:;=@[]|~^\\") or "/",
+                       quote(query, "!$%&()*+,/:;=?@[]|~^\\{}`"), quote(fragment, "!#$%&'()*+,/:;=?@[]|~^\\{}")))
 
 
 def breadcrumb_category(doc: Node) -> str | None:

@@ -67,6 +67,23 @@ def upsert_bookstores(partners: DataFrame, responses: DataFrame) -> DataFrame:
     return shaped.join(numbered.select(*keys, "id"), cond, "inner").select(*LIBRAIRIES_COLUMNS)
 
 
+def replay_bookstores(partners: DataFrame, responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stores still held after all imports and erasure requests have run in time order.
+
+    An import inserts its store or replaces the stored row; an erasure, after all imports of its moment,
+    removes every store then held under the requested name or contact-name hash. A later import brings
+    a store back under its old id, so only its last row matters: the store is held unless an erasure
+    named that row at or after its import. One latest time per name and per hash answers that.
+    """
+    stores = upsert_bookstores(partners, responses)
+    erasures = requests.where(F.col("kind") == "erasure")
+    for column in ("nom_librairie", "contact_nom_hash"):
+        last = (erasures.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_erased"))
+                .agg(F.max("requested_at").alias("_erased_at")))
+        stores = stores.join(last, (F.col(column) == F.col("_erased")) & (F.col("date_import") <= F.col("_erased_at")), "left_anti")
+    return stores
+
+
 TRACKED_COLUMNS = ("ville", "specialite", "date_partenariat", "contact_nom", "contact_email",
                    "contact_telephone", "ca_annuel")
 

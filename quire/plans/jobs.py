@@ -21,7 +21,7 @@ from quire.operators.cleaning import clean_books, clean_quotes, distinct_books,
 from quire.operators.geocode import geocode_addresses
 from quire.plans import pipeline, reports
 from quire.session import scratch_path
-from quire.sinks.tables import replace_table
+from quire.sinks.versions import read_stored, replace_table
 from quire.sources.tables import read_table
 
 # Fixed time of the retention jobs, so reruns agree.
@@ -60,7 +60,7 @@ def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as table ``name`` of a new run folder and read it back."""
     table = os.path.join(scratch_path(spark, "run"), name)
     replace_table(rows, table)
-    return spark.read.parquet(table)
+    return read_stored(spark, table)
 
 
 def _stored_librairies(spark: SparkSession, root: str) -> str:
@@ -174,9 +174,17 @@ def purge_expired_bookstores(spark: SparkSession, root: str, as_of: str = DEFAUL
 
 def upsert_partner_bookstores(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks merged in import order into one row per store key."""
-    merged = partner_ops.upsert_bookstores(read_table(spark, root, "partner_rows"),
-                                           read_table(spark, root, "geocoder_responses"))
-    return _stored(spark, "librairies", merged)
+    return pipeline.merge_workbooks(spark, read_table(spark, root, "partner_rows"),
+                                    read_table(spark, root, "geocoder_responses"),
+                                    os.path.join(scratch_path(spark, "run"), "librairies"))
+
+
+def replay_partner_register(spark: SparkSession, root: str, as_of: str = "2027-07-01 00:00:00",
+                            days: int = 730) -> DataFrame:
+    """``librairies`` rebuilt from all workbook imports and erasure requests, then purged of expired rows."""
+    return pipeline.replay_register(spark, read_table(spark, root, "partner_rows"),
+                                    read_table(spark, root, "geocoder_responses"),
+                                    read_table(spark, root, "privacy_requests"), _stored_librairies(spark, root), as_of, days)
 
 
 def partner_record_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -315,8 +323,10 @@ def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 def purge_raw_snapshots(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Per raw snapshot file: its run time, record count and whether retention keeps it."""
     books, quotes = _books_raw(spark, root), _quotes_raw(spark, root)
+    run = scratch_path(spark, "run")
     for name, raw in (("book_snapshots", books), ("quote_snapshots", quotes)):
-        _stored(spark, name, retention.kept_records(raw, as_of, days))
+        replace_table(raw, os.path.join(run, name))
+        pipeline.purge_raw_store(spark, os.path.join(run, name), as_of, days)
     return retention.raw_snapshot_retention(books, quotes, as_of, days)
 
 

@@ -18,13 +18,13 @@ from quire.operators import privacy, retention
 from quire.operators.cleaning import clean_books, clean_quotes
 from quire.operators.images import best_image
 from quire.operators.ordering import sequence_numbers
-from quire.operators.partners import load_bookstores
+from quire.operators.partners import load_bookstores, replay_bookstores
 from quire.plans import reports
 from quire.schemas import BOOK_LENGTH_LIMITS, QUOTE_LENGTH_LIMITS
 from quire.sinks import reports as report_sink
-from quire.sinks.files import exists
 from quire.sinks.raw import snapshot_name, write_raw_json
-from quire.sinks.tables import append_table, replace_table, split_rejects, upsert_objects
+from quire.sinks.tables import split_rejects, upsert_objects
+from quire.sinks.versions import append_table, current_folder, read_stored, release_tables, replace_table
 
 
 def _iso(at: dt.datetime) -> str:
@@ -116,23 +116,23 @@ def export_subjects(stores: DataFrame, requests: DataFrame, folder: str) -> Data
 
 def erase_and_replace(spark: SparkSession, librairies_table: str, requests: DataFrame) -> DataFrame:
     """Erase requested rows from the stored ``librairies`` table, replacing it with the rest."""
-    kept = privacy.erase_subjects(spark.read.parquet(librairies_table), requests)
+    kept = privacy.erase_subjects(read_stored(spark, librairies_table), requests)
     replace_table(kept, librairies_table)
-    return spark.read.parquet(librairies_table)
+    return read_stored(spark, librairies_table)
 
 
 def purge_and_replace(spark: SparkSession, librairies_table: str, as_of, days: int = 730) -> DataFrame:
     """Drop expired rows from the stored ``librairies`` table, replacing it with the rest."""
-    kept = privacy.purge_expired(spark.read.parquet(librairies_table), "date_import", as_of, days)
+    kept = privacy.purge_expired(read_stored(spark, librairies_table), "date_import", as_of, days)
     replace_table(kept, librairies_table)
-    return spark.read.parquet(librairies_table)
+    return read_stored(spark, librairies_table)
 
 
 def purge_raw_store(spark: SparkSession, store: str, as_of, days: int = 30) -> DataFrame:
     """Keep only the records of snapshot files retention keeps in a stored raw table."""
-    kept = retention.kept_records(spark.read.parquet(store), as_of, days)
+    kept = retention.kept_records(read_stored(spark, store), as_of, days)
     replace_table(kept, store)
-    return spark.read.parquet(store)
+    return read_stored(spark, store)
 
 
 def archive_files(spark: SparkSession, root: str, target: str, exclude_prefixes: tuple[str, ...] = ()) -> DataFrame:
@@ -175,9 +175,9 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str, collected_at: d
     book_raw = stored_books.unionByName(books.select(*stored_books.columns))
     quote_raw = stored_quotes.unionByName(quotes.select(*stored_quotes.columns))
     rebuild_cleaned(book_raw, quote_raw, warehouse)
-    livres = spark.read.parquet(os.path.join(warehouse, "livres"))
-    citations = spark.read.parquet(os.path.join(warehouse, "citations"))
-    librairies = spark.read.parquet(librairies_table) if exists(spark, librairies_table) else None
+    livres = read_stored(spark, os.path.join(warehouse, "livres"))
+    citations = read_stored(spark, os.path.join(warehouse, "citations"))
+    librairies = read_stored(spark, librairies_table) if current_folder(spark, librairies_table) else None
     manifest = run_reports(spark, livres, citations, librairies, os.path.join(warehouse, "reports"))
     archive_files(spark, raw_root, os.path.join(warehouse, "archive"))
     return manifest
@@ -224,11 +224,29 @@ def quarantine_partner_rows(partners: DataFrame, rejects_table: str,
     return partners.join(failing.select("source_file", "row_no"), ["source_file", "row_no"], "left_anti")
 
 
-def merge_workbook(spark: SparkSession, workbook_rows: DataFrame, responses: DataFrame,
-                   librairies_table: str) -> DataFrame:
-    """Merge one workbook's rows into the stored ``librairies`` table (created if absent)."""
+def merge_workbooks(spark: SparkSession, workbook_rows: DataFrame, responses: DataFrame,
+                    librairies_table: str) -> DataFrame:
+    """Merge the rows of one or more workbooks into the stored ``librairies`` table (created if absent)."""
     from quire.operators.partners import merge_bookstores
 
-    stored = spark.read.parquet(librairies_table) if exists(spark, librairies_table) else None
+    stored = read_stored(spark, librairies_table) if current_folder(spark, librairies_table) else None
     replace_table(merge_bookstores(stored, workbook_rows, responses), librairies_table)
-    return spark.read.parquet(librairies_table)
+    return read_stored(spark, librairies_table)
+
+
+def replay_register(spark: SparkSession, partners: DataFrame, responses: DataFrame, requests: DataFrame,
+                    librairies_table: str, as_of, days: int = 730) -> DataFrame:
+    """Replace the stored ``librairies`` table by a replay of all imports and erasures, without expired rows."""
+    held = replay_bookstores(partners, responses, requests)
+    replace_table(privacy.purge_expired(held, "date_import", as_of, days), librairies_table)
+    return read_stored(spark, librairies_table)
+
+
+def release_clean_tables(book_snapshots: DataFrame, quote_snapshots: DataFrame, partners: DataFrame,
+                         responses: DataFrame, warehouse: str) -> int:
+    """Publish ``livres``, ``citations`` and ``librairies`` together, so that readers never mix runs.
+
+    Each is read with ``read_stored(spark, warehouse, name)``. Returns the number of the release.
+    """
+    return release_tables({"livres": clean_books(book_snapshots), "citations": clean_quotes(quote_snapshots),
+                           "librairies": load_bookstores(partners, responses)}, warehouse)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one atomic step; fails if it exists, so only one writer can succeed."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging output); never used on caller-given paths."""
     fs, p = _fs(spark, path)

@@ -7,6 +7,7 @@ import pytest
 
 from quire.plans import jobs
 from quire.session import shared_dir
+from quire.sinks.versions import read_stored
 
 
 def _run_folders(spark):
@@ -23,7 +24,7 @@ def test_job_leaves_a_readable_table(spark, data_root, job, table):
     rows = job(spark, f"{data_root}/sf0.001").count()
     written = [f for f in _run_folders(spark) - before if os.path.basename(f) == table]
     assert len(written) == 1
-    stored = spark.read.parquet(written[0])
+    stored = read_stored(spark, written[0])
     if table == "book_rejects":
         assert stored.selectExpr("explode(reasons)").count() == rows
     else:
@@ -34,7 +35,7 @@ def test_raw_purge_stores_only_kept_records(spark, data_root):
     before = _run_folders(spark)
     files = jobs.purge_raw_snapshots(spark, f"{data_root}/sf0.001").where("kept and source = 'books'")
     written = [f for f in _run_folders(spark) - before if os.path.basename(f) == "book_snapshots"]
-    assert spark.read.parquet(written[0]).select("snapshot_file").distinct().count() == files.count()
+    assert read_stored(spark, written[0]).select("snapshot_file").distinct().count() == files.count()
 
 
 def test_report_scans_only_its_columns(spark, data_root):

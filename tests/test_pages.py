@@ -61,7 +61,7 @@ def test_next_link_resolution_and_hosts():
     off = PAGE.replace("page-2.html", "https://evil.example.org/p.html")
     assert H.next_link(BASE, off, allowed) is None
     sub = PAGE.replace("page-2.html", "//shop.CATALOGUE.example.com/p.html")
-    assert H.next_link(BASE, sub, allowed) == "https://shop.CATALOGUE.example.com/p.html"
+    assert H.next_link(BASE, sub, allowed) == "https://shop.catalogue.example.com/p.html"
     up = PAGE.replace("page-2.html", "../../a/../b.html")
     assert H.next_link(BASE, up, allowed) == "https://catalogue.example.com/b.html"
 
@@ -126,6 +126,47 @@ def test_rendered_catalogue_round_trip(spark, small):
     json.dumps([g.asDict() for g in got], default=str)
 
 
+def test_long_chains_finish_and_seeds_share_pages(spark):
+    """One chain of 1,000 pages, one that joins it half way, and one that ends in a cycle of 300."""
+    url = "https://quotes.example.net/{}/page/{}/".format
+    links = {url("a", i): url("a", i + 1) for i in range(1, 1001)}
+    links |= {url("b", 1): url("a", 500)}
+    links |= {url("c", i): url("c", i + 1) for i in range(1, 700)} | {url("c", 700): url("c", 401)}
+    rows = [(i, u, n) for i, (u, n) in enumerate(links.items())]
+    table = spark.createDataFrame(rows, "page_id long, url string, next_url string")
+    chain, cycles = pages.walk_chains(table)
+    want_chain, want_cycles = _walk(links)
+    assert {(r.seed_url, r.page_no, r.url) for r in chain.collect()} == want_chain and len(want_chain) == 1000 + 502 + 700
+    assert {tuple(r) for r in cycles.collect()} == want_cycles == {(url("c", 1), url("c", 700), url("c", 401), 401)}
+
+
+def test_malformed_markup_keeps_what_follows():
+    """Deliberately broken markup: nothing after it may be lost."""
+    card = '<article class="product_pod"><h3><a title="{}">x</a></h3></article>'
+    for junk in ("<![foo[", "<![ x]>", "<!x>", "<![if IE]><p>", "<?php echo ?>", "<!DOCTYPE html>", "</>", "</ x>"):
+        titles = [c["titre"] for c in H.book_cards(BASE, card.format("a") + junk + ">" + card.format("b"))]
+        assert titles == ["a", "b"], junk
+    assert H.next_link(BASE, '<![foo[><li class="next"><a href="p2.html">', ("example.com",)).endswith("/p2.html")
+    hidden = "<textarea>" + card.format("no") + "&amp;</textarea>" + card.format("yes")
+    assert [c["titre"] for c in H.book_cards(BASE, hidden)] == ["yes"]
+    assert H.select_first(H.parse_html(hidden), "textarea").texts()[0].endswith("</article>&")
+
+
+def test_stray_end_tags_stay_inside_their_block():
+    quote = '<div class="quote"><span class="text">T</span></span></b></li></td><small class="author">A</small></div>'
+    assert H.quote_blocks(quote)[0]["auteur"] == "A"
+    inside = '<b><div class="quote"><span class="text">T</span></b><small class="author">A</small></div>'
+    assert H.quote_blocks(inside)[0]["auteur"] == "A"
+    assert len(H.quote_blocks('<span><div class="quote"></span><span class="text">T</span></div>')) == 1
+
+
+def test_links_are_resolved_as_browsers_do():
+    assert H.resolve(BASE, "HTTP://EXAMPLE.COM/a b") == "http://example.com/a%20b"
+    assert H.resolve(BASE, "https://Example.com?q=é \"x\"") == "https://example.com/?q=%C3%A9%20%22x%22"
+    assert H.resolve(BASE, "http://example.com/%20a/../b#c") == "http://example.com/b#c"
+    assert H.resolve(BASE, "http://[x") is None and H.resolve(BASE, "mailto:a@B.c") == "mailto:a@B.c"
+
+
 def _walk(links):
     nxt = {u: n for u, n in links.items()}
     chain, cycles = set(), set()

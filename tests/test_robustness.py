@@ -10,25 +10,7 @@ import pytest
 from quire.functions import text
 from quire.operators.geocode import parse_answer
 from quire.operators.html import Node, resolve
-from quire.sinks import reports, tables
-
-
-def test_failed_replacement_keeps_the_old_table(spark, monkeypatch):
-    path = os.path.join(tempfile.mkdtemp(prefix="quire-test-"), "table")
-    tables.replace_table(spark.range(5), path)
-    whole, calls = tables._overwrite, []
-
-    def failing_once(session, source, target):
-        calls.append(source)
-        whole(session, source, target)
-        if len(calls) == 1:
-            raise OSError("disk full")
-
-    monkeypatch.setattr(tables, "_overwrite", failing_once)
-    with pytest.raises(OSError):
-        tables.replace_table(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 5
-    assert not any(os.path.exists(c) for c in calls)
+from quire.sinks import reports
 
 
 def test_exported_csv_reads_back_unchanged(spark):

@@ -11,7 +11,8 @@ from quire.operators import privacy
 from quire.plans import pipeline
 from quire.schemas import BOOK_LENGTH_LIMITS, LIBRAIRIES
 from quire.sinks.raw import write_raw_json
-from quire.sinks.tables import replace_table, split_rejects, upsert_objects
+from quire.sinks.tables import split_rejects, upsert_objects
+from quire.sinks.versions import read_stored, replace_table
 from quire.sources.snapshots import read_raw_snapshots
 
 
@@ -75,12 +76,12 @@ def test_rejects_and_replace(spark):
     assert ok.count() == 1 and bad.collect()[0].reason == "titre_too_long"
     table = os.path.join(tempfile.mkdtemp(prefix="quire-test-table-"), "t")
     replace_table(spark.range(5), table)
-    replace_table(spark.read.parquet(table).where("id > 2"), table)
-    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [3, 4]
+    replace_table(read_stored(spark, table).where("id > 2"), table)
+    assert sorted(r.id for r in read_stored(spark, table).collect()) == [3, 4]
     objects = os.path.join(tempfile.mkdtemp(prefix="quire-test-obj-"), "o")
     upsert_objects(spark.createDataFrame([("k1", b"a"), ("k2", b"b")], "key string, content binary"), objects)
     upsert_objects(spark.createDataFrame([("k2", b"c")], "key string, content binary"), objects)
-    assert sorted((r.key, bytes(r.content)) for r in spark.read.parquet(objects).collect()) == [
+    assert sorted((r.key, bytes(r.content)) for r in read_stored(spark, objects).collect()) == [
         ("k1", b"a"), ("k2", b"c")]
 
 
@@ -91,7 +92,7 @@ def test_empty_partner_input_leaves_table(spark):
                                       "code_postal string")
     responses = spark.createDataFrame([], "query string, status int, body string, fetched_at timestamp_ntz")
     assert pipeline.load_partners(empty, responses, table) is False
-    assert spark.read.parquet(table).count() == 3
+    assert read_stored(spark, table).count() == 3
 
 
 def test_report_export_manifest(spark, small):
@@ -131,18 +132,18 @@ def test_ingest_writes_every_output(spark, medium):
     n = records.count()
     assert os.path.isdir(os.path.join(raw_root, "books_20270101_123005"))
     assert spark.read.json(os.path.join(raw_root, "books_20270101_123005")).count() == n
-    loaded, refused = spark.read.parquet(books).count(), (spark.read.parquet(rejects).count()
+    loaded, refused = read_stored(spark, books).count(), (read_stored(spark, rejects).count()
                                                            if os.path.isdir(rejects) else 0)
     assert loaded + refused == n
-    assert sorted(spark.read.parquet(books).columns) == sorted(["titre", "prix", "note", "disponibilite",
+    assert sorted(read_stored(spark, books).columns) == sorted(["titre", "prix", "note", "disponibilite",
                                                                 "categorie"])
-    keys = spark.read.parquet(images)
+    keys = read_stored(spark, images)
     stored = keys.count()
     assert stored == keys.select("key").distinct().count() > 0
     # A rerun (new run time) appends the rows again and adds a second snapshot.
     pipeline.ingest_catalogue(pages, fetches, at + dt.timedelta(hours=1), raw_root, books, rejects, images)
-    assert spark.read.parquet(books).count() == 2 * loaded
-    assert spark.read.parquet(images).count() == stored
+    assert read_stored(spark, books).count() == 2 * loaded
+    assert read_stored(spark, images).count() == stored
 
 
 def test_ingest_quotes_joins_tags(spark, medium):
@@ -153,7 +154,7 @@ def test_ingest_quotes_joins_tags(spark, medium):
     by_text = {}
     for r in records.collect():
         by_text.setdefault((r.texte, r.auteur), []).append(", ".join(r.tags or []))
-    stored = spark.read.parquet(quotes).collect()
+    stored = read_stored(spark, quotes).collect()
     assert len(stored) == records.count()
     for r in stored:
         assert r.tags in by_text[(r.texte, r.auteur)]
@@ -191,7 +192,7 @@ def test_erasure_and_purge_replace_the_stored_table(spark, medium):
     # Nothing of the erased rows is left in the table's files.
     erased_ids = {r.id for r in jobs.load_partner_bookstores(spark, medium).select("id").collect()} - {
         r.id for r in kept.select("id").collect()}
-    assert erased_ids and not ({r.id for r in spark.read.parquet(table).collect()} & erased_ids)
+    assert erased_ids and not ({r.id for r in read_stored(spark, table).collect()} & erased_ids)
     purged = pipeline.purge_and_replace(spark, table, "2027-06-01 00:00:00", 365)
     assert purged.where("date_import < timestamp'2026-06-01 00:00:00'").count() == 0
 
@@ -208,5 +209,5 @@ def test_archive_overwrites_matching_keys_and_deletes_none(spark):
         f.write(b"changed")
     os.remove(os.path.join(root, "raw/b.json"))
     pipeline.archive_files(spark, root, target, exclude_prefixes=("partenaires",))
-    got = {r.key: bytes(r.content) for r in spark.read.parquet(target).collect()}
+    got = {r.key: bytes(r.content) for r in read_stored(spark, target).collect()}
     assert got == {"raw/a.json": b"changed", "raw/b.json": b"two"}
