@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The 29 characters Python's str.strip() treats as white space: tab, line feed, vertical tab,
@@ -36,6 +36,24 @@ def strip_text(c) -> Column:
     return F.btrim(_col(c), F.lit(PYTHON_WHITESPACE))
 
 
+def _fold(values):
+    return values.map(str.casefold, na_action="ignore")
+
+
+def compared_form(c) -> Column:
+    """Text for comparison without regard to case and spacing: stripped, white-space runs as one space.
+
+    ASCII texts are folded by Spark. Only other texts go through a vectorised Python function, since
+    Spark's own case functions do not fold characters like the sharp s or ligatures.
+    """
+    from quire.session import ship_package
+
+    ship_package(SparkSession.active())
+    spaced = F.btrim(F.regexp_replace(_col(c), f"[{PYTHON_WHITESPACE}]+", " "))
+    other = F.when(spaced.rlike(r"[^\x00-\x7F]"), spaced)
+    return F.coalesce(F.pandas_udf(_fold, "string")(other), F.lower(spaced))
+
+
 def strip_currency(c) -> Column:
     """Remove every pound sign, then strip surrounding white space."""
     return strip_text(F.replace(_col(c), F.lit("£"), F.lit("")))

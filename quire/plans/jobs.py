@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import mean_half_up
-from quire.operators import history, images, retention, sketches, tags
+from quire.operators import history, images, retention, sketches, stores, tags
 from quire.operators import pages as pages_ops
 from quire.operators import partners as partner_ops
 from quire.operators import privacy
@@ -187,6 +187,11 @@ def replay_partner_register(spark: SparkSession, root: str, as_of: str = "2027-0
                                     read_table(spark, root, "privacy_requests"), _stored_librairies(spark, root), as_of, days)
 
 
+def resolve_partner_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Each partner row with the first row of its store, recognised across workbooks."""
+    return stores.resolve_stores(read_table(spark, root, "partner_rows"))
+
+
 def partner_record_changes(spark: SparkSession, root: str) -> DataFrame:
     """Which tracked columns changed each time a store reappears in a later workbook."""
     return partner_ops.partner_record_changes(read_table(spark, root, "partner_rows"))
@@ -361,6 +366,13 @@ def ingest_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
         os.path.join(run, "books_rejects"), os.path.join(run, "images")).drop("snapshot_file", "pos")
 
 
+def livres_from_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """``livres`` built from the stored catalogue pages through a saved raw snapshot."""
+    run = scratch_path(spark, "run")
+    return pipeline.livres_from_crawl(read_table(spark, root, "crawled_pages"), dt.datetime.fromisoformat(DEFAULT_COLLECTED_AT),
+                                      os.path.join(run, "raw"), os.path.join(run, "livres"))
+
+
 def ingest_quote_pages(spark: SparkSession, root: str) -> DataFrame:
     """Raw quote records extracted from the quotation pages reached by pagination."""
     run = scratch_path(spark, "run")

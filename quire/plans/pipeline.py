@@ -20,11 +20,12 @@ from quire.operators.images import best_image
 from quire.operators.ordering import sequence_numbers
 from quire.operators.partners import load_bookstores, replay_bookstores
 from quire.plans import reports
-from quire.schemas import BOOK_LENGTH_LIMITS, QUOTE_LENGTH_LIMITS
+from quire.schemas import BOOK_LENGTH_LIMITS, QUOTE_LENGTH_LIMITS, RAW_BOOK
 from quire.sinks import reports as report_sink
 from quire.sinks.raw import snapshot_name, write_raw_json
 from quire.sinks.tables import split_rejects, upsert_objects
 from quire.sinks.versions import append_table, current_folder, read_stored, release_tables, replace_table
+from quire.sources.snapshots import read_raw_snapshots
 
 
 def _iso(at: dt.datetime) -> str:
@@ -37,6 +38,23 @@ def _with_positions(records: DataFrame, file_name: str, order: list[str]) -> Dat
         "_seq")
 
 
+def _save_books(records: DataFrame, raw_root: str, collected_at: dt.datetime) -> str:
+    """Save extracted book records as a raw snapshot, in page order; returns its folder."""
+    ordered = records.orderBy("page_no", "url", "card_pos").select(*RAW_BOOK.fieldNames())
+    return write_raw_json(ordered, raw_root, "books", collected_at)
+
+
+def livres_from_crawl(pages: DataFrame, collected_at: dt.datetime, raw_root: str, livres_table: str) -> DataFrame:
+    """Catalogue pages to ``livres`` by way of the saved raw snapshot, as a first full run does.
+
+    The table is built from the snapshot as read back, so what was saved is what counts.
+    """
+    spark = pages.sparkSession
+    saved = _save_books(pages_ops.catalogue_records(pages, _iso(collected_at)), raw_root, collected_at)
+    replace_table(clean_books(read_raw_snapshots(spark, saved)), livres_table)
+    return read_stored(spark, livres_table)
+
+
 def ingest_catalogue(pages: DataFrame, fetches: DataFrame, collected_at: dt.datetime, raw_root: str,
                      books_table: str, rejects_table: str, images_table: str) -> DataFrame:
     """Catalogue pages to raw book records: raw snapshot, books table (rejects apart), cover images.
@@ -45,10 +63,7 @@ def ingest_catalogue(pages: DataFrame, fetches: DataFrame, collected_at: dt.date
     """
     records = pages_ops.catalogue_records(pages, _iso(collected_at)).checkpoint()
     name = snapshot_name("books", collected_at)
-    raw = records.select("titre", "prix", "note", "disponibilite", "categorie", "image_urls", "date_collecte",
-                         "page_no", "url", "card_pos")
-    write_raw_json(raw.orderBy("page_no", "url", "card_pos").drop("page_no", "url", "card_pos"), raw_root, "books",
-                   collected_at)
+    _save_books(records, raw_root, collected_at)
     rows = records.select("titre", "prix", F.col("note").cast("string").alias("note"), "disponibilite", "categorie")
     accepted, rejected = split_rejects(rows, BOOK_LENGTH_LIMITS)
     append_table(accepted, books_table)
