@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.functions import geocode_query
+from quire.functions import geocode_query, strip_text
 
 # The part of a geocoder FeatureCollection that is read. Numbers are parsed as decimals from their
 # text so rounding to the table's scale is exact.
@@ -84,3 +84,14 @@ def geocode_addresses(df: DataFrame, responses: DataFrame, with_outcome: bool =
     if not with_outcome:
         out = out.drop("query", "outcome")
     return out
+
+
+def addresses_to_geocode(partners: DataFrame, responses: DataFrame) -> DataFrame:
+    """Address texts that still have no usable answer: why, how many rows wait, and the attempts so far."""
+    rows = geocode_addresses(partners.select("adresse", "code_postal"), responses, with_outcome=True)
+    waiting = rows.where((F.col("outcome") != "ok") & (strip_text("query") != "")).groupBy("query", "outcome").agg(
+        F.count(F.lit(1)).alias("waiting_rows"))
+    tries = responses.join(waiting.select("query"), "query", "left_semi").distinct().groupBy("query").agg(
+        F.count(F.lit(1)).alias("tries"), F.max("fetched_at").alias("last_attempt"))
+    return waiting.join(tries, "query", "left").select(
+        "query", "outcome", "waiting_rows", F.coalesce("tries", F.lit(0)).cast("bigint").alias("attempts"), "last_attempt")

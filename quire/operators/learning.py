@@ -19,6 +19,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions import strip_text
+from quire.operators.cleaning import distinct_books
+from quire.operators.history import records
+
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
@@ -95,6 +99,42 @@ def predict_missing_category(livres: DataFrame, raw_books: DataFrame | None = No
                       .when(F.col("_model").isNotNull(), F.lit("title_words")).alias("method"))
 
 
+def category_fill_accuracy(raw_books: DataFrame, alpha: float = 10.0) -> DataFrame:
+    """How well each way to fill a missing category does on books whose category is known but hidden.
+
+    About a quarter of the titles, picked by their hash, are held out. For them, 'title_vote' takes the
+    commonest category of the title's other records, 'majority' that of the other books, and
+    'title_model' asks a Naive Bayes model of title words trained on those. One row per method and
+    category of a held-out book: how many there are, how often the method gave the category, how
+    often rightly, and the shares of both (precision is NULL for a category never given).
+    """
+    label = strip_text("categorie").alias("label")
+    books = distinct_books(raw_books, ("categorie",)).where("titre is not null and categorie is not null").select(
+        "titre", label, F.sha2("titre", 256).rlike("^[0-3]").alias("held")).checkpoint()
+    held, seen = books.where("held").select("titre", "label"), books.where("not held").select("titre", "label")
+
+    counts = records(raw_books, "titre", "categorie").where("categorie is not null").select("titre", label).groupBy(
+        "titre", F.col("label").alias("given")).agg(F.count(F.lit(1)).alias("n"))
+    others = held.join(counts, "titre").withColumn("n", F.col("n") - (F.col("given") == F.col("label")).cast("int")).where("n > 0")
+    vote = others.groupBy("titre").agg(F.min_by("given", F.struct(-F.col("n"), "given")).alias("given"))
+    commonest = seen.groupBy("label").count().agg(F.min_by("label", F.struct(-F.col("count"), "label"))).first()[0]
+    pair_counts, labels, _ = train(seen.select(F.col("titre").alias("_item"), tokens("titre").alias("_tokens"), "label"), "label", alpha)
+    model = score(held.select(F.col("titre").alias("_item"), tokens("titre").alias("_tokens")), pair_counts, labels, "label", 1, alpha)
+
+    def answers(method: str, given: DataFrame) -> DataFrame:
+        return held.join(given, "titre", "left").select(F.lit(method).alias("method"), "label", "given")
+
+    tried = answers("title_vote", vote).union(
+        answers("title_model", model.select(F.col("_item").alias("titre"), F.col("label").alias("given")))).union(
+        held.select(F.lit("majority"), "label", F.lit(commonest))).checkpoint()
+    truth = tried.groupBy("method", "label").agg(
+        F.count(F.lit(1)).alias("held_out"), F.count_if(F.col("given") == F.col("label")).alias("correct"))
+    given = tried.groupBy("method", F.col("given").alias("label")).agg(F.count(F.lit(1)).alias("times"))
+    return truth.join(given, ["method", "label"], "left").select(
+        "method", F.col("label").alias("categorie"), "held_out", F.coalesce("times", F.lit(0)).cast("bigint").alias("predicted"),
+        "correct", (F.col("correct") / F.col("held_out")).alias("accuracy"), (F.col("correct") / F.col("times")).alias("precision"))
+
+
 def quote_features(citations: DataFrame) -> F.Column:
     """Words of the quote plus one token naming its author."""
     author = F.when(F.col("auteur").isNotNull(), F.array(F.concat(F.lit("@author:"), F.col("auteur"))))

@@ -4,7 +4,7 @@ Complete queries over the stored input tables registered as views under their ow
 tests compare the Spark jobs with them.
 """
 
-from quire.plans.reports_sql import GEOCODE_PARTNER_ADDRESSES_SQL, LIBRAIRIES_SQL, _WS, _ISO, _price_mean
+from quire.plans.reports_sql import GEOCODE_PARTNER_ADDRESSES_SQL, LIBRAIRIES_SQL, LIVRES_SQL, _WS, _ISO, _price_mean
 
 _REC = "(SELECT DISTINCT ON (snapshot_file, pos) * FROM book_snapshots)"
 _QREC = "(SELECT DISTINCT ON (snapshot_file, pos) * FROM quote_snapshots)"
@@ -293,3 +293,63 @@ SELECT k_nom AS nom_librairie, adresse, code_postal, source_file, row_no, previo
   FROM k WHERE previous_source_file IS NOT NULL)
 WHERE len(changed) > 0
 """
+
+_COVERED = (f"(SELECT split_part(image_urls[1], '?', 1) AS cover_url, snapshot_file, pos, titre, categorie, {_P} AS p, "
+            f"{_RUN} AS run_at FROM {_REC} WHERE image_urls[1] <> '')")
+
+BOOKS_BY_COVER_SQL = f"""
+WITH r AS {_COVERED},
+     t AS (SELECT cover_url, titre, min((snapshot_file, pos)) AS first FROM r WHERE titre IS NOT NULL GROUP BY ALL)
+SELECT cover_url, coalesce((SELECT list(titre ORDER BY first) FROM t WHERE t.cover_url = r.cover_url), []) AS titles,
+       trim(arg_max(categorie, (snapshot_file, pos)) FILTER (WHERE categorie IS NOT NULL), {_WS}) AS categorie,
+       count(*) AS records, count(DISTINCT snapshot_file) AS runs, min(snapshot_file) AS first_seen_file,
+       max(snapshot_file) AS last_seen_file,
+       arg_min(p, (snapshot_file, pos)) FILTER (WHERE p IS NOT NULL) AS first_prix_gbp,
+       arg_max(p, (snapshot_file, pos)) FILTER (WHERE p IS NOT NULL) AS last_prix_gbp
+FROM r GROUP BY cover_url
+"""
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH r AS {_COVERED},
+     c AS (SELECT cover_url, trim(arg_max(categorie, (snapshot_file, pos)) FILTER (WHERE categorie IS NOT NULL), {_WS})
+                  AS categorie FROM r GROUP BY cover_url),
+     p AS (SELECT c.categorie, cover_url, CAST(date_trunc('month', run_at) AS DATE) AS month,
+                  CAST(arg_max(p, (snapshot_file, pos)) AS DOUBLE) AS price
+           FROM r JOIN c USING (cover_url) WHERE p > 0 AND run_at IS NOT NULL GROUP BY ALL),
+     m AS (SELECT categorie, month, count(*) AS books, lag(month) OVER (PARTITION BY categorie ORDER BY month) AS before
+           FROM p GROUP BY categorie, month),
+     x AS (SELECT m.categorie, m.month, count(*) AS matched, exp(avg(ln(a.price / b.price))) AS factor
+           FROM m JOIN p a ON a.categorie IS NOT DISTINCT FROM m.categorie AND a.month = m.month
+                  JOIN p b ON b.cover_url = a.cover_url AND b.month = m.before GROUP BY ALL)
+SELECT m.categorie, m.month, m.books, coalesce(x.matched, 0) AS matched,
+       100 * product(coalesce(x.factor, 1)) OVER (PARTITION BY m.categorie ORDER BY m.month) AS price_index
+FROM m LEFT JOIN x ON x.categorie IS NOT DISTINCT FROM m.categorie AND x.month = m.month
+"""
+
+ADDRESSES_TO_GEOCODE_SQL = f"""
+SELECT g.query, any_value(g.outcome) AS outcome, count(*) AS waiting_rows, coalesce(any_value(a.n), 0) AS attempts,
+       any_value(a.last) AS last_attempt
+FROM ({GEOCODE_PARTNER_ADDRESSES_SQL}) g
+LEFT JOIN (SELECT query, count(*) AS n, max(fetched_at) AS last FROM (SELECT DISTINCT * FROM geocoder_responses)
+           GROUP BY query) a ON a.query = g.query
+WHERE g.outcome <> 'ok' AND trim(g.query, {_WS}) <> '' GROUP BY g.query
+"""
+
+# The two methods without a model; 'title_model' has no fixed answers.
+CATEGORY_FILL_ACCURACY_SQL = f"""
+WITH b AS (SELECT titre, trim(categorie, {_WS}) AS label, regexp_matches(sha256(titre), '^[0-3]') AS held
+           FROM ({LIVRES_SQL}) WHERE titre IS NOT NULL AND categorie IS NOT NULL),
+     v AS (SELECT h.titre, trim(r.categorie, {_WS}) AS given, count(*) AS n
+           FROM b h JOIN {_REC} r ON r.titre = h.titre
+                JOIN (SELECT titre, min((snapshot_file, pos)) AS own FROM book_snapshots GROUP BY titre) o ON o.titre = h.titre
+           WHERE h.held AND r.categorie IS NOT NULL AND (r.snapshot_file, r.pos) <> o.own GROUP BY ALL),
+     a AS (SELECT 'title_vote' AS method, b.label, (SELECT given FROM v WHERE v.titre = b.titre ORDER BY n DESC, given LIMIT 1) AS given
+           FROM b WHERE held
+           UNION ALL SELECT 'majority', label, (SELECT label FROM b WHERE NOT held GROUP BY label ORDER BY count(*) DESC, label LIMIT 1)
+           FROM b WHERE held),
+     t AS (SELECT method, label, count(*) AS held_out, count(*) FILTER (WHERE given = label) AS correct FROM a GROUP BY ALL),
+     g AS (SELECT method, given AS label, count(*) AS predicted FROM a GROUP BY ALL)
+SELECT method, label AS categorie, held_out, coalesce(predicted, 0) AS predicted, correct, correct / held_out AS accuracy,
+       correct / predicted AS precision
+FROM t LEFT JOIN g USING (method, label)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import mean_half_up
-from quire.operators import history, images, retention, sketches, stores, tags
+from quire.operators import covers, geocode, history, images, retention, sketches, stores, tags
 from quire.operators import pages as pages_ops
 from quire.operators import partners as partner_ops
 from quire.operators import privacy
@@ -135,6 +135,11 @@ def geocode_partner_addresses(spark: SparkSession, root: str) -> DataFrame:
     return geo.select("source_file", "row_no", "query", "longitude", "latitude", "geocodage_score", "outcome")
 
 
+def addresses_to_geocode(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses without a usable answer and the partner rows that wait for one."""
+    return geocode.addresses_to_geocode(read_table(spark, root, "partner_rows"), read_table(spark, root, "geocoder_responses"))
+
+
 def geocode_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Partner rows and mean match score per (city, lookup outcome)."""
     geo = geocode_addresses(read_table(spark, root, "partner_rows"),
@@ -255,6 +260,16 @@ def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
     return history.near_duplicate_titles(_books_raw(spark, root))
 
 
+def books_by_cover(spark: SparkSession, root: str) -> DataFrame:
+    """One history per book, followed by its cover image."""
+    return covers.books_by_cover(_books_raw(spark, root))
+
+
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly price index per category over the same books from month to month."""
+    return covers.category_price_index(_books_raw(spark, root))
+
+
 def price_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.price_change_summary(_books_raw(spark, root))
 
@@ -345,6 +360,11 @@ def next_page_links(spark: SparkSession, root: str) -> DataFrame:
     return pages_ops.next_page_links(read_table(spark, root, "crawled_pages"))
 
 
+def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Pages for the next crawl: linked but never fetched, or failed at their latest fetch."""
+    return pages_ops.pages_to_fetch(read_table(spark, root, "crawled_pages"))
+
+
 def pagination_chain(spark: SparkSession, root: str) -> DataFrame:
     return pages_ops.pagination_chain(read_table(spark, root, "crawled_pages"))
 
@@ -423,6 +443,12 @@ def predict_missing_category(spark: SparkSession, root: str) -> DataFrame:
     return learning.predict_missing_category(clean_books(raw), raw)
 
 
+def category_fill_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each way to fill a missing category, on books whose category was hidden from it."""
+    from quire.operators import learning
+    return learning.category_fill_accuracy(_books_raw(spark, root))
+
+
 def suggest_quote_tags(spark: SparkSession, root: str) -> DataFrame:
     """Quotes without tags, with three tags suggested from their words and author."""
     from quire.operators import learning

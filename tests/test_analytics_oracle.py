@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from quire.operators.pages import next_page_links, pages_to_fetch
 from quire.plans import analytics_sql as A
 from quire.plans import jobs
+from quire.sources.tables import read_table
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -35,6 +37,9 @@ CASES = [
     ("upsert_partner_bookstores", A.UPSERT_PARTNER_BOOKSTORES_SQL),
     ("pseudonymize_contacts", A.PSEUDONYMIZE_CONTACTS_SQL),
     ("geocode_outcome_summary", A.GEOCODE_OUTCOME_SUMMARY_SQL),
+    ("books_by_cover", A.BOOKS_BY_COVER_SQL),
+    ("category_price_index", A.CATEGORY_PRICE_INDEX_SQL),
+    ("addresses_to_geocode", A.ADDRESSES_TO_GEOCODE_SQL),
     ("price_change_summary", A.PRICE_CHANGE_SUMMARY_SQL),
     ("partner_record_changes", A.PARTNER_RECORD_CHANGES_SQL),
 ]
@@ -47,3 +52,31 @@ def test_against_independent_sql(spark, data_root, scale, name, sql):
     got = rows_of_spark(getattr(jobs, name)(spark, root))
     want = rows_of_duck(duck(root), sql)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_category_fills_against_independent_sql(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    got = rows_of_spark(jobs.category_fill_accuracy(spark, root))
+    assert_same([r for r in got if r[0] != "title_model"], rows_of_duck(duck(root), A.CATEGORY_FILL_ACCURACY_SQL))
+    model = [r for r in got if r[0] == "title_model"]
+    assert sum(r[2] for r in model) == sum(r[3] for r in model) > 0  # it answers for every held-out book
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pages_to_fetch_against_a_plain_walk(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    pages = read_table(spark, root, "crawled_pages").where("page_id % 4 <> 0")  # so that some links lead nowhere
+    fetches = duck(root).execute("SELECT url, site, http_status, html IS NOT NULL FROM crawled_pages "
+                                 "WHERE page_id % 4 <> 0 ORDER BY fetched_at, page_id").fetchall()
+    latest = {u: (s, status, ok and status == 200) for u, s, status, ok in fetches}
+    links = [(r.next_url, r.site) for r in next_page_links(pages).collect() if r.next_url]
+    want = []
+    for url in {*latest, *(u for u, _ in links)}:
+        site, status, usable = latest.get(url, (None, None, False))
+        if not usable:
+            linking = [s for u, s in links if u == url]
+            want.append((url, site or min(linking), "failed" if url in latest else "never_fetched", status,
+                         sum(f[0] == url for f in fetches), len(linking)))
+    assert_same(rows_of_spark(pages_to_fetch(pages)), want)
+    assert {"failed", "never_fetched"} == {r[2] for r in want}
