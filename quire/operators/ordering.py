@@ -81,6 +81,8 @@ def sequence_numbers(df: DataFrame, order_by: Sequence, partition_by: Sequence[s
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     stats = (stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
              .drop("_n").withColumnRenamed(_PID, "_seq_pid_s"))
+    if not partition_by:
+        stats = F.broadcast(stats)  # one row per range, so the numbered rows need no second shuffle
     cond = [F.col(_PID) == F.col("_seq_pid_s")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
     joined = ranged.join(stats, cond, "inner")
     seq = F.lit(start) + F.col("_offset") + F.col(_LOCAL) - F.col("_first_local")

@@ -1,7 +1,7 @@
 """Privacy operators: pseudonymisation, erasure, retention and subject-request matching.
 
 Erasure and retention produce a new version of a table; removing the old version is the job of
-the sink (:mod:`quire.sinks.tables`), since an erased row stays readable until it is gone.
+the sink (:mod:`quire.sinks.versions`), since an erased row stays readable until it is gone.
 """
 
 from __future__ import annotations
@@ -23,11 +23,6 @@ def pseudonymize(df: DataFrame, columns: Sequence[str] = CONTACT_COLUMNS) -> Dat
     return out.drop(*present)
 
 
-def _match_condition(stores: DataFrame, requests: DataFrame):
-    return ((stores["nom_librairie"] == requests["_req_nom"])
-            | (stores["contact_nom_hash"] == requests["_req_hash"]))
-
-
 def _requests(requests: DataFrame, kinds: Sequence[str] | None) -> DataFrame:
     if kinds is not None:
         requests = requests.where(F.col("kind").isin(list(kinds)))

@@ -22,8 +22,10 @@ from quire.operators.partners import load_bookstores, replay_bookstores
 from quire.plans import reports
 from quire.schemas import BOOK_LENGTH_LIMITS, QUOTE_LENGTH_LIMITS, RAW_BOOK
 from quire.sinks import reports as report_sink
+from quire.sinks.files import qualified
+from quire.sinks.objects import upsert_objects
 from quire.sinks.raw import snapshot_name, write_raw_json
-from quire.sinks.tables import split_rejects, upsert_objects
+from quire.sinks.tables import split_rejects
 from quire.sinks.versions import append_table, current_folder, read_stored, release_tables, replace_table
 from quire.sources.snapshots import read_raw_snapshots
 
@@ -155,9 +157,8 @@ def archive_files(spark: SparkSession, root: str, target: str, exclude_prefixes:
     matching keys and deleting none. Returns the copied keys."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "content"))
-    base = root.rstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^(file:)?/*" + _escape(base.lstrip("/")) + "/", "")
-    objects = files.select(rel.alias("key"), "content")
+    base = qualified(spark, root)
+    objects = files.select(F.substring("path", len(base) + 2, 1 << 30).alias("key"), "content")
     for p in exclude_prefixes:
         objects = objects.where(~F.col("key").startswith(p))
     objects = objects.checkpoint()
@@ -165,11 +166,6 @@ def archive_files(spark: SparkSession, root: str, target: str, exclude_prefixes:
     return objects.select("key", F.octet_length("content").alias("bytes"))
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def full_refresh(spark: SparkSession, root: str, warehouse: str, collected_at: dt.datetime) -> DataFrame:
     """The whole flow: ingest both sites, load partners, rebuild cleaned tables, export reports,
     archive the raw folder. Returns the report manifest."""

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as file listings show it, with its file system."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file in one atomic step; fails if it exists, so only one writer can succeed."""
     fs, p = _fs(spark, path)

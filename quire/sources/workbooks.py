@@ -126,6 +126,14 @@ def read_workbook(content: bytes) -> tuple[list[str], list[tuple[int, dict]]]:
 
 
 def _convert(value, dtype: T.DataType, column: str):
+    """A cell as the column's type; NULL if it cannot be read as one, like ``n/a`` for a number."""
+    try:
+        return _typed(value, dtype, column)
+    except (ValueError, OverflowError):
+        return None
+
+
+def _typed(value, dtype: T.DataType, column: str):
     if value is None:
         return None
     if isinstance(dtype, T.StringType):

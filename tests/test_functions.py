@@ -130,3 +130,14 @@ def test_host_allowed(spark):
             ("https://evil.example.org/x",), ("https://notcatalogue.example.com/x",), (None,)]
     got = one(spark, host_allowed("v", ["catalogue.example.com"]), rows)
     assert got == [True, True, False, False, False]
+
+
+def test_unreadable_workbook_cells_become_null():
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from quire.sources.workbooks import _convert
+
+    assert [_convert(v, T.LongType(), "ca_annuel") for v in ("n/a", "1e999", "12 ", " ", 7.0)] == [None, None, 12, None, 7]
+    assert [_convert(v, T.DateType(), "d") for v in ("03/05/2024", "2024-05-03")] == [None, dt.date(2024, 5, 3)]

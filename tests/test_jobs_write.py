@@ -7,6 +7,7 @@ import pytest
 
 from quire.plans import jobs
 from quire.session import shared_dir
+from quire.sinks.objects import read_objects
 from quire.sinks.versions import read_stored
 
 
@@ -24,7 +25,7 @@ def test_job_leaves_a_readable_table(spark, data_root, job, table):
     rows = job(spark, f"{data_root}/sf0.001").count()
     written = [f for f in _run_folders(spark) - before if os.path.basename(f) == table]
     assert len(written) == 1
-    stored = read_stored(spark, written[0])
+    stored = (read_objects if table == "images" else read_stored)(spark, written[0])
     if table == "book_rejects":
         assert stored.selectExpr("explode(reasons)").count() == rows
     else:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quire.operators import privacy
 from quire.plans import pipeline
 from quire.schemas import BOOK_LENGTH_LIMITS, LIBRAIRIES
+from quire.sinks.objects import objects_at, read_objects, upsert_objects
 from quire.sinks.raw import write_raw_json
-from quire.sinks.tables import split_rejects, upsert_objects
+from quire.sinks.tables import split_rejects
 from quire.sinks.versions import read_stored, replace_table
 from quire.sources.snapshots import read_raw_snapshots
 
@@ -81,10 +82,27 @@ def test_rejects_and_replace(spark):
     objects = os.path.join(tempfile.mkdtemp(prefix="quire-test-obj-"), "o")
     upsert_objects(spark.createDataFrame([("k1", b"a"), ("k2", b"b")], "key string, content binary"), objects)
     upsert_objects(spark.createDataFrame([("k2", b"c")], "key string, content binary"), objects)
-    assert sorted((r.key, bytes(r.content)) for r in read_stored(spark, objects).collect()) == [
+    assert sorted((r.key, bytes(r.content)) for r in read_objects(spark, objects).collect()) == [
         ("k1", b"a"), ("k2", b"c")]
 
 
+def test_an_upload_rewrites_only_the_buckets_of_its_keys(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="quire-test-obj-"), "o")
+    schema = "key string, content binary"
+    upsert_objects(spark.createDataFrame([(f"k{i}", b"old") for i in range(200)], schema), path, buckets=16)
+
+    def files():
+        return {f: os.listdir(os.path.join(path, f)) for f in os.listdir(path) if "=" in f}
+
+    before = files()
+    upsert_objects(spark.createDataFrame([("k7", b"new"), ("added", b"new")], schema), path)
+    changed = [f for f, names in files().items() if names != before[f]]
+    assert len(before) == 16 and 1 <= len(changed) <= 2
+    stored = {r.key: bytes(r.content) for r in read_objects(spark, path).collect()}
+    assert len(stored) == 201 and {k for k, c in stored.items() if c == b"new"} == {"k7", "added"}
+    assert [bytes(r.content) for r in objects_at(spark, path, ["k7", "k8", "none"]).orderBy("key").collect()] == [b"new", b"old"]
+
+
 def test_empty_partner_input_leaves_table(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="quire-test-lib-"), "librairies")
     replace_table(spark.range(3), table)
@@ -137,13 +155,13 @@ def test_ingest_writes_every_output(spark, medium):
     assert loaded + refused == n
     assert sorted(read_stored(spark, books).columns) == sorted(["titre", "prix", "note", "disponibilite",
                                                                 "categorie"])
-    keys = read_stored(spark, images)
+    keys = read_objects(spark, images)
     stored = keys.count()
     assert stored == keys.select("key").distinct().count() > 0
     # A rerun (new run time) appends the rows again and adds a second snapshot.
     pipeline.ingest_catalogue(pages, fetches, at + dt.timedelta(hours=1), raw_root, books, rejects, images)
     assert read_stored(spark, books).count() == 2 * loaded
-    assert read_stored(spark, images).count() == stored
+    assert read_objects(spark, images).count() == stored
 
 
 def test_ingest_quotes_joins_tags(spark, medium):
@@ -209,5 +227,5 @@ def test_archive_overwrites_matching_keys_and_deletes_none(spark):
         f.write(b"changed")
     os.remove(os.path.join(root, "raw/b.json"))
     pipeline.archive_files(spark, root, target, exclude_prefixes=("partenaires",))
-    got = {r.key: bytes(r.content) for r in read_stored(spark, target).collect()}
+    got = {r.key: bytes(r.content) for r in read_objects(spark, target).collect()}
     assert got == {"raw/a.json": b"changed", "raw/b.json": b"two"}
