@@ -64,7 +64,15 @@ class Node:
         return [c for c in self.children if isinstance(c, Node)]
 
 
-class _TreeBuilder(HTMLParser):
+class LenientParser(HTMLParser):
+    """The standard library's parser, but unknown declarations do not stop it."""
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a document type or unknown declaration, like ``<![if IE]>``, up to its ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
+
+class _TreeBuilder(LenientParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
@@ -90,10 +98,6 @@ class _TreeBuilder(HTMLParser):
         else:
             self._close(index)
 
-    def parse_html_declaration(self, i: int) -> int:
-        """Skip a document type or unknown declaration, like ``<![if IE]>``, up to its ``>``."""
-        return self.rawdata.find(">", i) + 1 or -1
-
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
             self._close(self._open(("p",), SCOPE_STOP | {"button"}))
