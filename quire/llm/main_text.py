@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.tables import read_table
+from quire.operators.html import LenientParser
 from quire.session import ship_package
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +36,8 @@ NAMED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side-?bar|footer|"
     r"masthead|cookies?|consent|notice|popup|modal|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|"
     r"comments?|comment-?\w*|disqus|respond|replies|pagination|pager|toolbar|login|signup)(?:$|[\s_-])", re.I)
+# Classes that say how a page is laid out, like has-sidebar, name no part of it.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)-\S*", re.I)
 LISTS = frozenset(("ul", "ol", "dl", "table", "select"))
 # An element of the key closes an open one of the values, as browsers do where the end tag is left out.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
@@ -51,21 +53,28 @@ class Line:
     """A block's text, where it stands and what counts for its ratio."""
 
     parts: list[str] = field(default_factory=list)
-    path: tuple[tuple[str, int], ...] = ()  # enclosing containers, outermost first
+    place: int | None = None  # innermost container around it, 0 for the page
     tags: int = 0
     linked: int = 0
     boilerplate: bool = False
     text: str = ""
 
 
-class PageLines(HTMLParser):
-    """Collects the lines of a page; never fails on malformed markup."""
+class PageLines(LenientParser):
+    """Collects the lines of a page; never fails on malformed markup.
 
-    def __init__(self) -> None:
+    Containers are numbered as they begin, so those inside one have the numbers that follow its own.
+    ``by_name`` says whether classes and ids tell which parts belong to no article.
+    """
+
+    def __init__(self, by_name: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
         self.lines: list[Line] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # name, number, whether it and its block are no part of an article
-        self.count = 0
+        self.around = [0]  # per container, the one it stands in; 0 is the page itself
+        self.names = [""]
+        self.inside = [0]  # numbers of the open containers
+        self.open: list[tuple[str, bool, bool]] = []  # name, whether it and its block are no part of an article
         self.links = 0
         self.line = Line()
 
@@ -89,14 +98,17 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         known = {k: v or "" for k, v in attrs}
-        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED or known.get("role", "").lower() in ROLES
-        if not skipped and not inline and tag not in ("html", "body", "main", "article"):
-            skipped = bool(NAMED.search(known.get("class", "")) or NAMED.search(known.get("id", "")))
+        skipped = bool(self.open and self.open[-1][1]) or tag in SKIPPED or known.get("role", "").lower() in ROLES
+        if self.by_name and not skipped and not inline and tag not in ("html", "body", "main", "article"):
+            skipped = any(NAMED.search(LAYOUT.sub("", known.get(k, ""))) for k in ("class", "id"))
         skipped = skipped or "hidden" in known or known.get("aria-hidden") == "true"
-        self.count += 1
         self.links += tag == "a"
-        block = bool(self.open and self.open[-1][3]) if inline else skipped
-        self.open.append((tag, self.count, skipped, block))
+        block = bool(self.open and self.open[-1][2]) if inline else skipped
+        self.open.append((tag, skipped, block))
+        if tag in CONTAINERS:
+            self.around.append(self.inside[-1])
+            self.inside.append(len(self.names))
+            self.names.append(tag)
 
     def _close(self, tag: str, limits: frozenset[str] = frozenset()) -> None:
         """Close the innermost open ``tag`` and all in it, unless one of ``limits`` stands between."""
@@ -105,6 +117,8 @@ class PageLines(HTMLParser):
             if name == tag:
                 if self.links:
                     self.links -= sum(x[0] == "a" for x in self.open[i:])
+                if ended := sum(x[0] in CONTAINERS for x in self.open[i:]):
+                    del self.inside[-ended:]
                 del self.open[i:]
                 return
             if name in limits:
@@ -122,13 +136,13 @@ class PageLines(HTMLParser):
             self._close(tag, NOT_PHRASES)
 
     def handle_data(self, data: str) -> None:
-        skipped, boilerplate = self.open[-1][2:] if self.open else (False, False)
+        skipped, boilerplate = self.open[-1][1:] if self.open else (False, False)
         if skipped and not boilerplate:
             return  # a hidden inline part within a line of text
-        if not self.line.path:
+        if not self.line.place:
             self.line.boilerplate = boilerplate
             if not boilerplate:
-                self.line.path = tuple(x[:2] for x in self.open if x[0] in CONTAINERS)
+                self.line.place = self.inside[-1]
         self.line.parts.append(data)
         if self.links:
             self.line.linked += len(data)
@@ -148,8 +162,8 @@ def smoothed_ratios(lines: list[Line], sigma: float = 1.5) -> np.ndarray:
     return np.convolve(ratios, kernel)[len(reach) // 2 :][: len(lines)] / weight
 
 
-def content_region(lines: list[Line]) -> tuple[tuple[str, int], ...]:
-    """Path of the element that holds the content; empty for the whole page.
+def content_region(page: PageLines, lines: list[Line]) -> np.ndarray:
+    """Which lines stand in the element that holds the content.
 
     Lines whose smoothed ratio is above the threshold (half the mean, or a standard deviation under
     the peak if that is lower) form clusters. The heaviest cluster's text, but for a tenth at its rim,
@@ -159,40 +173,47 @@ def content_region(lines: list[Line]) -> tuple[tuple[str, int], ...]:
     smooth = smoothed_ratios(lines)
     above = smooth >= min(smooth.mean() / 2, smooth.max() - smooth.std())
     sizes = np.array([len(x.text) for x in lines])
+    places = np.array([x.place for x in lines])
     edges = np.flatnonzero(np.diff(np.concatenate(([0], above.view(np.int8), [0]))))
     start, end = max(zip(edges[::2], edges[1::2]), key=lambda c: (sizes[c[0] : c[1]].sum(), -c[0]))
-    held: dict[tuple, int] = {}
-    for line in lines[start:end]:
-        for depth in range(1, len(line.path) + 1):
-            held[line.path[:depth]] = held.get(line.path[:depth], 0) + len(line.text)
-    most = 0.9 * sizes[start:end].sum()
-    region = max((p for p, size in held.items() if size >= most), key=len, default=())
-    for depth in range(len(region), 0, -1):
-        if region[depth - 1][0] in ("article", "main"):
-            return region[:depth]
+    held = np.bincount(places[start:end], sizes[start:end], len(page.names)).tolist()
+    last = list(range(len(page.names)))  # the highest number inside a container
+    for inner in range(len(last) - 1, 0, -1):
+        outer = page.around[inner]
+        held[outer] += held[inner]
+        last[outer] = max(last[outer], last[inner])
+
+    def within(container: int) -> np.ndarray:
+        return (places >= container) & (places <= last[container])
+
+    # Containers that hold nine tenths of a text lie in each other; the innermost began last.
+    region = max(i for i, size in enumerate(held) if size >= 0.9 * held[0])
+    outer = region
+    while outer:
+        if page.names[outer] in ("article", "main"):
+            return within(outer)
+        outer = page.around[outer]
     while region:
-        inside = np.array([x.path[: len(region)] == region for x in lines])
-        wider = np.array([x.path[: len(region) - 1] == region[:-1] for x in lines]) & ~inside
+        wider = within(page.around[region]) & ~within(region)
         if wider.any() and sizes[wider & above].sum() < sizes[wider].sum() / 2:
             break
-        region = region[:-1]
-    return region
+        region = page.around[region]
+    return within(region)
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by blank lines; empty if the page is NULL or has no text.
 
-    White space inside a block, line breaks included, becomes one space; nothing is shortened.
+    White space inside a block, line breaks included, becomes one space; nothing is shortened. If the
+    names of a page's elements leave no text at all, they are not trusted.
     """
-    if not html:
-        return ""
-    page = PageLines()
-    page.feed(html)
-    lines = [x for x in page.finish() if not x.boilerplate]
-    if not lines:
-        return ""
-    region = content_region(lines)
-    return "\n\n".join(x.text for x in lines if x.path[: len(region)] == region)
+    for by_name in (True, False):
+        page = PageLines(by_name)
+        page.feed(html or "")
+        lines = [x for x in page.finish() if not x.boilerplate]
+        if lines:
+            return "\n\n".join(x.text for x, inside in zip(lines, content_region(page, lines)) if inside)
+    return ""
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

@@ -106,6 +106,24 @@ def test_main_text():
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_of_odd_pages():
+    """Deliberately broken or unusual markup."""
+    for junk in ("<![foo[", "<![ x]>", "<!x>"):
+        assert main_text.main_text(f"<article><p>One</p>{junk}><p>Two</p></article>").replace(">", "").split() == ["One", "Two"]
+    for name in ("content has-sidebar", "layout no-sidebar", "topic social-science"):
+        page = f'<div class="{name}"><p>The text of the article</p><div class="comments"><p>Me too</p></div></div>'
+        assert main_text.main_text(page).startswith("The text of the article"), name
+    assert "Me too" not in main_text.main_text(page.replace("social-science", "with-social"))
+
+
+def test_main_text_of_deep_pages_takes_time_in_proportion():
+    import time
+
+    began = time.process_time()
+    text = main_text.main_text("".join(f"<div>level {i}" for i in range(5000)))
+    assert time.process_time() - began < 1 and text.startswith("level 0\n\nlevel 1")
+
+
 def test_hidden_inline_parts_leave_their_block():
     page = """<article><h2><a aria-hidden="true">#</a>Title</h2><p><span hidden>no</span>Some <i hidden>not</i>text</p>
       <p hidden>none <b>of this</b></p><span hidden>nor this</span></article>"""
