@@ -115,3 +115,26 @@ def previous_value(df: DataFrame, partition_by: Sequence[str], order_by: Sequenc
     joined = with_local.join(carried, cond, "left")
     prev = F.when(F.col("_first_in_range"), F.col("_carried")).otherwise(F.col("_local_prev"))
     return joined.select(*[F.col(c) for c in df.columns], prev.alias(out))
+
+
+def running(aggregate, df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str, out: str,
+            own: bool = True) -> DataFrame:
+    """Add ``out`` = ``aggregate`` (F.max or F.min) of ``value`` over the rows so far in the same group.
+
+    ``own`` says whether a row itself counts. Like a running window, but no group is sorted in one
+    task: each range of rows aggregates for itself, and takes over what the ranges before it found.
+    """
+    shared_dir(df.sparkSession)
+    sort = [F.col(c).asc_nulls_last() for c in partition_by] + [F.col(c).asc() for c in order_by]
+    ranged = df.repartitionByRange(*sort).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy(_PID, *partition_by).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, 0 if own else -1)
+    keys = [f"_run_key{i}" for i in range(len(partition_by))]
+    ranges = ranged.groupBy(F.col(_PID).alias("_run_pid"), *[F.col(c).alias(k) for c, k in zip(partition_by, keys)]).agg(
+        aggregate(value).alias("_found"))
+    before = Window.partitionBy(*keys).orderBy("_run_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.withColumn("_carried", aggregate("_found").over(before)).where("_carried is not null").drop("_found")
+    cond = [F.col(_PID) == F.col("_run_pid")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(partition_by, keys)]
+    both = F.array(F.col("_local"), F.col("_carried"))
+    joined = ranged.withColumn("_local", aggregate(value).over(local)).join(carried, cond, "left")
+    return joined.select(*df.columns, (F.array_max(both) if aggregate is F.max else F.array_min(both)).alias(out))

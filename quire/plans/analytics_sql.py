@@ -353,3 +353,12 @@ SELECT method, label AS categorie, held_out, coalesce(predicted, 0) AS predicted
        correct / predicted AS precision
 FROM t LEFT JOIN g USING (method, label)
 """
+
+PRICE_ALERTS_SQL = f"""
+SELECT snapshot_file, pos, cover_url, titre, categorie, p AS prix_gbp, low AS previous_lowest_gbp,
+       CAST(low - p AS DOUBLE) * 100 / CAST(low AS DOUBLE) AS drop_pct
+FROM (SELECT *, min(p) OVER (PARTITION BY cover_url ORDER BY snapshot_file, pos
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS low
+      FROM {_COVERED} WHERE p > 0)
+WHERE p < low
+"""

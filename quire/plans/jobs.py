@@ -365,6 +365,11 @@ def pages_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     return pages_ops.pages_to_fetch(read_table(spark, root, "crawled_pages"))
 
 
+def check_records_against_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Books on stored catalogue pages compared with the record last collected before the page."""
+    return covers.check_records_against_pages(read_table(spark, root, "crawled_pages"), _books_raw(spark, root))
+
+
 def pagination_chain(spark: SparkSession, root: str) -> DataFrame:
     return pages_ops.pagination_chain(read_table(spark, root, "crawled_pages"))
 
