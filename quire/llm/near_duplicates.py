@@ -11,8 +11,11 @@ smallest pivots there are, single shingles, and uses documents as pivots inside
    those of as many next-rarest ones as a linked text may lack. Linked texts then share a region.
 3. Pivots. In each region the text of the most widespread content is compared with all others. Two
    texts whose distances to it differ by more than the threshold cannot be linked, and two in one
-   component need no comparison. What is left of a region is joined again with four times the pivots,
-   until every region is done. A large group of near copies falls to its first pivot.
+   component need no comparison: a large group of near copies falls to its first pivot. What is left
+   of a crowded region is joined again around four times the pivots, that of the others pair by pair.
+
+A region's shingle also bounds every comparison in it. Two texts first meet in the region of the rarest
+shingle they share, so they share nothing rarer, and at most what either has from there on.
 
 Shingles are 64-bit hashes; a document's set is counted and compared by them.
 """
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.components import components
@@ -33,6 +36,7 @@ from quire.llm.words import shingle_sets
 
 WORDS = 5
 REACH = 0.25 + 1e-9  # largest distance of linked texts, with room for rounding
+CROWDED = 100  # open pairs a region row, on average, from which on regions are divided by further pivots
 
 
 def missing(n):
@@ -81,7 +85,7 @@ def _whole_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _places(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rarest shared shingles of each class, as many as a linked set may lack and one more."""
-    found, owner, spread = [], [], []
+    found, owner, spread, rest = [], [], [], []
     for i, n in enumerate(batch.column("n").to_pylist()):
         often, shingle = (column.to_numpy() for column in batch.column("shared")[i].values.flatten())
         shingle, first = np.unique(shingle, return_index=True)
@@ -90,11 +94,13 @@ def _places(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found.append(shingle[np.argsort(often, kind="stable")[:room]])
         owner.append(np.full(len(found[-1]), i))
         spread.append(np.full(len(found[-1]), often.sum() / n))
+        rest.append(len(shingle) - np.arange(len(found[-1])))
     if found:
         owner = pa.array(np.concatenate(owner))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(found)), batch.column("class").take(owner), batch.column("n").take(owner),
-             pa.array(np.concatenate(spread))], ["shingle", "class", "n", "spread"])
+             pa.array(np.concatenate(spread)), pa.array(np.concatenate(rest), pa.int64())],
+            ["shingle", "class", "n", "spread", "rest"])
 
 
 def _common(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -116,16 +122,17 @@ def possible_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def build_regions(sets: DataFrame) -> DataFrame:
-    """(shingle, class, n, spread): each class in the regions of its rarest shared shingles.
+    """(shingle, class, n, spread, rest): each class in the regions of its rarest shared shingles.
 
     Shingles of one class only come first in the order but need no region. ``spread`` is the mean
-    number of classes that share the class's shingles; the best pivots have the highest.
+    number of classes that share the class's shingles; the best pivots have the highest. ``rest`` is how
+    many of its shingles are not rarer than the region's.
     """
     rows = sets.select("class", "n", F.explode("shingles").alias("shingle"))
     often = cut(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-shingles")
     shared = rows.join(often, "shingle").groupBy("class", "n").agg(
         F.collect_list(F.struct("often", "shingle")).alias("shared"))
-    return cut(map_batches(shared, _places, "shingle long, class binary, n long, spread double"), "regions")
+    return cut(map_batches(shared, _places, "shingle long, class binary, n long, spread double, rest long"), "regions")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,42 +148,62 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame | None:
     """(node, component) of all classes that have links, or None without regions."""
-    regions = regions.withColumns({"component": F.col("class"), "near": F.lit(None).cast("double")})
+    regions = regions.withColumns({"component": F.col("class"), "alone": F.lit(True), "near": F.lit(None).cast("double")})
     links, labels, pivots = None, None, 1
     while not regions.isEmpty():
-        # Texts outside large components first: once they are done, a region is of one component.
-        size = regions.groupBy("component").agg(F.countDistinct("class").alias("size")) if labels is not None else None
-        rated = regions.join(size, "component") if size is not None else regions.withColumn("size", F.lit(1))
-        order = Window.partitionBy("shingle").orderBy("size", F.desc("spread"), "class")
-        chosen = cut(rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots).select(
-            "shingle", F.col("class").alias("pivot"), F.col("n").alias("pivot_n"),
-            F.col("component").alias("pivot_component"), F.col("near").alias("pivot_near")), "pivots")
-        pairs = (regions.join(chosen, "shingle")
-                 .where((F.col("component") != F.col("pivot_component")) & (F.col("class") != F.col("pivot")))
-                 .where(4 * F.least("n", "pivot_n") >= 3 * F.greatest("n", "pivot_n"))
-                 .where(F.coalesce(F.abs(F.col("near") - F.col("pivot_near")) <= REACH, F.lit(True)))
-                 .select(F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct())
-        measured = _distances(pairs, sets)
+        last = labels is not None and not _crowded(regions)
+        chosen = regions if last else cut(_pivots(regions, pivots), "pivots")
+        measured = _distances(_open_pairs(regions, chosen, last), sets)
         found = measured.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        left = regions.drop("component").join(
-            chosen.select("shingle", F.col("pivot").alias("class")), ["shingle", "class"], "left_anti")
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links)
+        if last:
+            break
+        left = regions.drop("component", "alone").join(chosen.select("shingle", "class"), ["shingle", "class"], "left_anti")
         if pivots == 1:
             left = _near_pivot(left.drop("near"), chosen, measured)
-        left = left.join(labels, F.col("class") == F.col("node"), "left").withColumn(
-            "component", F.coalesce("component", "class")).select("shingle", "class", "n", "spread", "component", "near")
-        left = cut(left, "regions")
-        mixed = left.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        regions = cut(left.join(mixed.select("shingle"), "shingle", "left_semi"), "regions")
+        left = cut(left.join(labels, F.col("class") == F.col("node"), "left").select(
+            "shingle", "class", "n", "spread", "rest", F.coalesce("component", "class").alias("component"),
+            F.col("component").isNull().alias("alone"), "near"), "regions")
+        mixed = left.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.min("n").alias("smallest")).where("low <> high")
+        regions = cut(left.join(mixed.select("shingle", "smallest"), "shingle").where(
+            7 * F.col("rest") >= 3 * (F.col("n") + F.col("smallest"))).drop("smallest"), "regions")
         pivots *= 4
     return labels
 
 
+def _pivots(regions: DataFrame, number: int) -> DataFrame:
+    """Up to ``number`` rows of each region: those without links first, then those of the most widespread content."""
+    row = F.struct(*regions.columns)
+    return (regions.groupBy("shingle", F.pmod(F.xxhash64("class"), F.lit(number)).alias("part"))
+            .agg(F.max_by(row, F.struct("alone", "spread", "class")).alias("row")).select("row.*"))
+
+
+def _crowded(regions: DataFrame) -> bool:
+    """Whether comparing each text with those outside its region's largest component is too much."""
+    parts = regions.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = parts.groupBy("shingle").agg(F.sum("rows").alias("rows"), F.max("rows").alias("largest"))
+    rows, pairs = sizes.agg(F.sum("rows"), F.sum(F.col("rows").cast("double") * (F.col("rows") - F.col("largest")))).first()
+    return bool(rows) and pairs > CROWDED * rows
+
+
+def _open_pairs(regions: DataFrame, chosen: DataFrame, each_once: bool) -> DataFrame:
+    """Pairs (a, b) of a region's texts and its ``chosen`` ones that may be linked and are not in one component."""
+    other = chosen.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("class", "n", "rest", "component", "near")])
+    different = F.col("class") < F.col("other_class") if each_once else F.col("class") != F.col("other_class")
+    return (regions.join(other, "shingle")
+            .where(different & (F.col("component") != F.col("other_component")))
+            .where(7 * F.least("n", "other_n", "rest", "other_rest") >= 3 * (F.col("n") + F.col("other_n")))
+            .where(F.coalesce(F.abs(F.col("near") - F.col("other_near")) <= REACH, F.lit(True)))
+            .select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b")).distinct())
+
+
 def _near_pivot(regions: DataFrame, chosen: DataFrame, measured: DataFrame) -> DataFrame:
     """Each region row with ``near``, its distance to the region's first pivot; NULL if not measured."""
     both = measured.select("a", "b", "distance").union(measured.select("b", "a", "distance"))
-    return (regions.join(chosen.select("shingle", "pivot"), "shingle")
+    return (regions.join(chosen.select("shingle", F.col("class").alias("pivot")), "shingle")
             .join(both.select(F.col("a").alias("class"), F.col("b").alias("pivot"), F.col("distance").alias("near")),
                   ["class", "pivot"], "left").drop("pivot"))
 

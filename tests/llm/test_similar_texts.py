@@ -7,6 +7,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from quire.llm import decontamination, exact_copies, near_duplicates, repeated_passages
@@ -47,10 +48,12 @@ def test_stages_keep_each_text_once_when_ids_repeat(spark):
     assert sorted(map(tuple, left.collect())) == sorted({*rows} - {(2, "twice"), (5, near + " more")})
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs):
+@pytest.mark.parametrize("crowded", [near_duplicates.CROWDED, 0])
+def test_near_duplicate_groups_equal_all_pairs(docs, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
     rng, pool = random.Random(5), [f"w{i}" for i in range(400)]
     texts = list(ODD)
-    for size, copies in ((7, 4), (30, 6), (80, 25), (200, 3), (60, 1)):
+    for size, copies in ((7, 4), (30, 6), (80, 25), (200, 3), (60, 1), (120, 60)):
         base = rng.choices(pool, k=size)
         texts += [_edited(base, rng.choice([0, 0.01, 0.03, 0.05]), rng, pool) for _ in range(copies)]
 
