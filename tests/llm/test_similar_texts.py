@@ -94,6 +94,21 @@ def test_passage_is_found_when_earlier_documents_hold_only_parts_of_it(docs):
     assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == expected
 
 
+def test_every_unchanged_run_of_an_earlier_document_is_reported(docs):
+    rng, pool = random.Random(9), [f"w{i}" for i in range(5000)]
+    passage, words = rng.choices(pool, k=160), []
+    for _ in range(30):
+        start, size = rng.randrange(110), rng.randrange(30, 110)
+        words.append(rng.choices(pool, k=rng.randrange(60)) + passage[start : start + size] + rng.choices(pool, k=30))
+    found = repeated_passages.repeated_passages(docs([" ".join(w) for w in words])).collect()
+    seen = set()
+    for i, w in enumerate(words):
+        runs = [tuple(w[s : s + 40]) for s in range(len(w) - 39)]
+        for s, run in enumerate(runs):
+            assert run not in seen or any(r.doc_id == i and r.start_word <= s and r.end_word >= s + 40 for r in found)
+        seen.update(runs)
+
+
 def test_similarity_equals_the_alignment_table():
     rng = np.random.default_rng(4)
     for _ in range(200):
