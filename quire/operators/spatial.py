@@ -1,8 +1,7 @@
 """Distances between geocoded bookstores without comparing every pair.
 
-Stores are bucketed into latitude/longitude grid cells. Counting neighbours within a radius adds
-whole cells that lie entirely inside the circle as pre-aggregated counts and checks stores one by
-one only in cells the circle's edge crosses. The nearest store is found level by level on grids
+Stores are bucketed into latitude/longitude grid cells. To count neighbours within a radius, each
+store is sent to the cells that its circle may touch, and compared there only. The nearest store is found level by level on grids
 of doubling cell size, each store stopping at the first level whose 3x3 block of cells is
 guaranteed to contain its nearest neighbour; stores sharing exact coordinates are resolved by an
 aggregate first (their nearest is at distance 0).
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from quire.functions import haversine_km
 
 KM_PER_DEG = 2 * math.pi * 6371.0 / 360.0
-# Cells whose distance bounds fall within this margin of the radius are checked store by store.
+# A nearest store this close to the edge of the searched cells is looked for on a wider grid again.
 MARGIN_KM = 0.01
 
 
@@ -39,49 +38,59 @@ def _cell(col: str, step: float):
     return F.floor(F.col(col) / F.lit(step)).cast("long")
 
 
+def _band_width(band, step: float):
+    """Width in degrees of longitude of the cells of a latitude band, about as many km as ``step`` degrees of latitude."""
+    edge = F.greatest(F.abs(band * step), F.abs((band + 1) * step))
+    return F.least(F.lit(360.0), F.lit(step) / F.greatest(F.cos(F.radians(F.least(edge, F.lit(90.0)))), F.lit(1e-6)))
+
+
+def _reached_cells(points: DataFrame, radius_km: float, step: float) -> DataFrame:
+    """The points, once for every cell (cx, cy) that their circle may touch, also across the 180th meridian."""
+    reach = radius_km / KM_PER_DEG * 1.0001
+    wide = F.when(F.abs("lat") + reach >= 90, F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.least(F.lit(1.0), F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians("lat"))))))
+    width, other_side = _band_width(F.col("cx"), step), F.col("lon") - F.signum("lon") * 360
+
+    def across(lon):
+        return F.sequence(F.floor((lon - F.col("_wide")) / width), F.floor((lon + F.col("_wide")) / width))
+
+    cells = F.when(180 - F.abs("lon") <= F.col("_wide"), F.array_union(across(F.col("lon")), across(other_side))).otherwise(
+        across(F.col("lon")))
+    return (points.withColumn("_wide", wide)
+            .withColumn("cx", F.explode(F.sequence(F.floor((F.col("lat") - reach) / step), F.floor((F.col("lat") + reach) / step))))
+            .withColumn("cy", F.explode(cells)).drop("_wide"))
+
+
 def stores_within_radius(stores: DataFrame, radius_km: float = 10.0, cells_per_radius: int = 4) -> DataFrame:
-    """Per geocoded store: other geocoded store rows within ``radius_km`` and their distinct names."""
+    """Per geocoded store: other geocoded store rows within ``radius_km`` and their distinct names.
+
+    Stores at one point have the same circle, so circles are looked at once per point. All that
+    concerns a point is summed up in the task of its cell; pairs of stores are never moved.
+    """
     pts = geocoded_points(stores).checkpoint()
-    step = radius_km / cells_per_radius / KM_PER_DEG
-    reach = F.lit(4 * radius_km / KM_PER_DEG) / F.greatest(F.cos(F.radians("lat")), F.lit(1e-6))
-    cells = _on_both_sides(pts, reach).withColumn("cx", _cell("lat", step)).withColumn("cy", _cell("lon", step))
-    cell_counts = cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("cnt"))
-    cell_names = cells.where(F.col("name").isNotNull()).groupBy("cx", "cy", "name").agg(F.count(F.lit(1)).alias("n"))
-    lat_span = int(math.ceil(cells_per_radius)) + 1
-    # Longitude cells are narrower in km away from the equator; widen the search accordingly.
-    lon_span = F.ceil(F.lit(lat_span) / F.greatest(F.cos(F.radians(F.abs(F.col("lat")) + F.lit(step * (lat_span + 1)))),
-                                                     F.lit(1e-6))).cast("int")
-    around = (pts.select("id", "lat", "lon", "name",
-                         _cell("lat", step).alias("scx"), _cell("lon", step).alias("scy"), lon_span.alias("_ls"))
-              .withColumn("dx", F.explode(F.sequence(F.lit(-lat_span), F.lit(lat_span))))
-              .withColumn("dy", F.explode(F.sequence(-F.col("_ls"), F.col("_ls"))))
-              .select("id", "lat", "lon", "name", (F.col("scx") + F.col("dx")).alias("cx"),
-                      (F.col("scy") + F.col("dy")).alias("cy")))
-    near = around.join(cell_counts, ["cx", "cy"])
-    lat0, lat1 = F.col("cx") * step, (F.col("cx") + 1) * step
-    lon0, lon1 = F.col("cy") * step, (F.col("cy") + 1) * step
-    corners = [haversine_km(F.col("lat"), F.col("lon"), a, b) for a in (lat0, lat1) for b in (lon0, lon1)]
-    far = F.greatest(*corners)
-    close = haversine_km(F.col("lat"), F.col("lon"), F.least(F.greatest(F.col("lat"), lat0), lat1),
-                         F.least(F.greatest(F.col("lon"), lon0), lon1))
-    near = near.withColumn("_kind", F.when(far <= radius_km - MARGIN_KM, F.lit("in"))
-                           .when(close > radius_km + MARGIN_KM, F.lit("out")).otherwise(F.lit("edge")))
-    inside = near.where(F.col("_kind") == "in")
-    edge = near.where(F.col("_kind") == "edge").select("id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-                                                      "cx", "cy")
-    edge_hits = (edge.join(cells.select(F.col("id").alias("_other"), "lat", "lon", "name", "cx", "cy"), ["cx", "cy"])
-                 .where(haversine_km(F.col("_lat"), F.col("_lon"), F.col("lat"), F.col("lon")) <= radius_km))
-    counts = (inside.select("id", "cnt").unionByName(edge_hits.select("id", F.lit(1).cast("long").alias("cnt")))
-              .groupBy("id").agg((F.sum("cnt") - 1).alias("neighbours")))
-    name_rows = (inside.select("id", "cx", "cy").join(cell_names, ["cx", "cy"]).select("id", "name", "n")
-                 .unionByName(edge_hits.where(F.col("name").isNotNull())
-                              .select("id", "name", F.lit(1).cast("long").alias("n"))))
-    own = pts.where(F.col("name").isNotNull()).select("id", "name", F.lit(-1).cast("long").alias("n"))
-    names = (name_rows.unionByName(own).groupBy("id", "name").agg(F.sum("n").alias("n"))
-             .where(F.col("n") > 0).groupBy("id").agg(F.count(F.lit(1)).alias("distinct_names")))
-    return (pts.select("id").join(counts, "id", "left").join(names, "id", "left")
-            .select("id", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"),
-                    F.coalesce("distinct_names", F.lit(0)).cast("bigint").alias("distinct_names")))
+    circles = _circles(pts, radius_km, radius_km / cells_per_radius / KM_PER_DEG).checkpoint()
+    # A name that only one row in the circle has does not count for that row itself.
+    single = circles.select("lat", "lon", F.explode("single").alias("name"), F.lit(1).alias("own"))
+    return (pts.join(circles.select("lat", "lon", "rows", "names").hint("merge"), ["lat", "lon"])
+            .join(single.hint("merge"), ["lat", "lon", "name"], "left")
+            .select("id", (F.col("rows") - 1).alias("neighbours"),
+                    (F.col("names") - F.coalesce("own", F.lit(0))).cast("bigint").alias("distinct_names")))
+
+
+def _circles(pts: DataFrame, radius_km: float, step: float) -> DataFrame:
+    """Per point: rows and names in its circle, and those of its own names that only one row there has."""
+    centres = pts.select("lat", "lon").distinct().withColumn("cx", _cell("lat", step)).withColumn(
+        "cy", F.floor(F.col("lon") / _band_width(F.col("cx"), step)))
+    others = _reached_cells(pts.groupBy("lat", "lon", "name").agg(F.count(F.lit(1)).alias("n")), radius_km, step).select(
+        "cx", "cy", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), "name", "n")
+    # Sizes are estimated without the copies made for each cell, so a join by broadcast would be chosen wrongly.
+    near = centres.join(others.hint("merge"), ["cx", "cy"]).where(
+        haversine_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon")) <= radius_km)
+    here = (F.col("lat") == F.col("_lat")) & (F.col("lon") == F.col("_lon"))
+    named = near.groupBy("cx", "cy", "lat", "lon", "name").agg(F.sum("n").alias("n"), F.max(here).alias("here"))
+    return named.groupBy("cx", "cy", "lat", "lon").agg(
+        F.sum("n").alias("rows"), F.count("name").alias("names"),
+        F.collect_list(F.when(F.col("here") & (F.col("n") == 1), F.col("name"))).alias("single"))
 
 
 def nearest_partner_store(stores: DataFrame, first_cell_km: float | None = None) -> DataFrame:

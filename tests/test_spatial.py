@@ -35,3 +35,12 @@ def test_neighbours_across_the_180th_meridian(spark):
     assert (near[1].nearest_id, near[2].nearest_id, near[3].nearest_id) == (2, 1, 1) and near[1].distance_km < 3
     around = {r.id: (r.neighbours, r.distinct_names) for r in spatial.stores_within_radius(stores).collect()}
     assert around == {1: (1, 1), 2: (1, 1), 3: (0, 0)}
+
+
+def test_no_copies_of_stores_are_broadcast(spark):
+    """Made-up stores: their copies for all cells around are many more than a size estimate tells."""
+    stores = spark.createDataFrame([(i, 48.0 + i / 1000, 2.0, f"s{i % 7}") for i in range(50)],
+                                   "id long, latitude double, longitude double, nom_librairie string")
+    circles = spatial._circles(spatial.geocoded_points(stores), 10.0, 0.02)
+    for frame in (circles, spatial.stores_within_radius(stores)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
