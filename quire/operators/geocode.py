@@ -66,7 +66,8 @@ def geocode_addresses(df: DataFrame, responses: DataFrame, with_outcome: bool =
     code_postal = F.col("code_postal") if "code_postal" in df.columns else F.lit(None).cast("string")
     rows = df.withColumn("_query", geocode_query(adresse, code_postal))
     answers = best_answers(responses)
-    joined = rows.join(answers, rows["_query"] == answers["query"], "left").drop(answers["query"])
+    # Answers hold whole JSON bodies, far larger in memory than their files, so they are never broadcast.
+    joined = rows.join(answers.hint("merge"), rows["_query"] == answers["query"], "left").drop(answers["query"])
     parsed = parse_answer(F.col("_body"))
     outcome = (F.when(F.col("_answers").isNull(), F.lit("no_response"))
                .when(F.col("_ok") == 0, F.lit("failed_status"))
