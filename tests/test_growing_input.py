@@ -13,6 +13,18 @@ from quire.schemas import BOOK_SNAPSHOT
 from quire.streaming import arrivals, loads
 
 
+def test_a_long_backlog_is_taken_in_few_batches(spark, tmp_path):
+    """Made-up snapshots: 160 files of one record each."""
+    landing, table, progress = (str(tmp_path / n) for n in ("landing", "table", "progress"))
+    rows = spark.range(160).select(*[
+        (F.concat(F.lit("f"), "id") if f.name == "snapshot_file" else F.lit(0) if f.name == "pos" else F.lit(None)).cast(
+            f.dataType).alias(f.name) for f in BOOK_SNAPSHOT.fields])
+    rows.write.option("maxRecordsPerFile", 1).parquet(landing)
+    query = arrivals.stream_category_counts(spark, landing, table, progress)
+    assert query.lastProgress["batchId"] < loads.MOST_BATCHES + 1
+    assert spark.read.parquet(table).first().records == 160
+
+
 def test_geocoder_answers_are_not_broadcast(spark):
     """A made-up address without an answer."""
     partners = spark.createDataFrame([("1 rue A", "01000")], "adresse string, code_postal string")
