@@ -25,6 +25,13 @@ def test_a_long_backlog_is_taken_in_few_batches(spark, tmp_path):
     assert spark.read.parquet(table).first().records == 160
 
 
+def test_pages_are_parsed_a_few_at_a_time():
+    """Made-up pages without records."""
+    batch = pd.DataFrame({"url": "http://catalogue.example.com/a", "page_id": range(1000), "site": "catalogue", "html": "<p>a</p>"})
+    parsed = list(pages._parse(pages.ALLOWED_DOMAINS)(iter([batch])))
+    assert max(map(len, parsed)) <= 100 and pd.concat(parsed)["page_id"].tolist() == list(range(1000))
+
+
 def test_geocoder_answers_are_not_broadcast(spark):
     """A made-up address without an answer."""
     partners = spark.createDataFrame([("1 rue A", "01000")], "adresse string, code_postal string")
