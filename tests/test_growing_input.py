@@ -32,6 +32,12 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(map(len, parsed)) <= 100 and pd.concat(parsed)["page_id"].tolist() == list(range(1000))
 
 
+def test_arriving_pages_are_spread_over_all_cores(spark):
+    one_file = spark.createDataFrame([(i, "http://catalogue.example.com/a", "<p>a</p>") for i in range(50)],
+                                     "page_id long, url string, html string").coalesce(1)
+    assert "Exchange" in pages.extract_cards(one_file)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_geocoder_answers_are_not_broadcast(spark):
     """A made-up address without an answer."""
     partners = spark.createDataFrame([("1 rue A", "01000")], "adresse string, code_postal string")
