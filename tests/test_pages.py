@@ -3,6 +3,7 @@
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -212,3 +213,15 @@ def test_tag_cut_off_by_end_of_page_is_dropped():
 def test_carriage_returns_become_line_feeds():
     blocks = H.quote_blocks('<div class="quote"><span class="text">a\r\nb\rc</span></div>')
     assert blocks[0]["texte"] == "a\nb\nc"
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    body = "<p>" + "x" * 20_000
+    few = spark.range(3000).selectExpr("id as page_id", f"'{body}' as html")
+
+    def sizes(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"size": [int(pdf["html"].str.len().sum())]})
+
+    found = [r["size"] for r in pages._spread(few).mapInPandas(sizes, "size long").collect()]
+    assert sum(found) == 3000 * len(body) and max(found) <= pages.BATCH_BYTES + len(body)
