@@ -1,11 +1,13 @@
 """Passages that repeat across documents, also edited ones, by collinear chaining.
 
 Documents are sampled at word k-mers that are the smallest in some window, so two texts that share a
-run of 17 words share a sampled k-mer. Every occurrence of a k-mer is matched with its first document
-only, never with all others, so a passage in n documents gives n matches. The first documents of a
+run of 17 words share a sampled k-mer. Every occurrence of a k-mer is first matched with its first document
+only, so a passage in n documents gives n matches. The first documents of a
 passage's k-mers can each hold just a part of it. Therefore, where shared words are not yet covered by a
 passage, longer runs are matched in the same way: the first document with a run of ``LEAST_WORDS`` words
-holds a whole passage, so no passage with such an unchanged run is lost. Matches of a document pair that keep the same order in both are
+holds a whole passage, so no passage with such an unchanged run is lost. Edited passages may have no such run. Words that are
+still not covered are matched with every earlier document that has two different k-mers near each other as well.
+Matches of a document pair that keep the same order in both are
 chained under gap costs with a Fenwick tree, and the chained stretches are aligned word by word.
 """
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.tables import cut, map_batches, read_table, text_bytes
-from quire.llm.words import blocks, grams, word_hashes
+from quire.llm.words import blocks, grams, scramble, word_hashes
 from quire.session import ship_package
 
 KMER, WINDOW = 6, 12
@@ -29,6 +31,8 @@ LEAST_WORDS = 40
 LEAST_SIMILARITY = 0.6
 # Every run of LEAST_WORDS words has a sampled k-mer in its first WINDOW places, and so many words from there on.
 PART = LEAST_WORDS - WINDOW + 1
+# Two k-mers begin a chain if they lie at most so far apart, and one of any use if at least so far.
+NEAREST, FARTHEST = LEAST_WORDS // 2 - KMER, int(KMER / GAP_COST)
 
 
 def sampled_kmers(hashes: np.ndarray) -> np.ndarray:
@@ -78,6 +82,40 @@ def _whole_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
              pa.array(np.concatenate(place).astype(np.int32))], ["seed", "key", "place"])
 
 
+def _reach(spans: list[dict], places: np.ndarray) -> np.ndarray:
+    """For each place the farthest end of a span that starts there or before, 0 if there is none."""
+    spans = sorted((s["start"], s["end"]) for s in spans)
+    ends = np.maximum.accumulate([0] + [end for _, end in spans])
+    return ends[np.searchsorted([start for start, _ in spans], places, "right")]
+
+
+def _near_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Pairs of different shared k-mers near each other, ``open`` where one of them lies in no passage of the document.
+
+    Pairs inside a passage that an earlier document has word for word are left out: it has the same pair.
+    """
+    for i, key in enumerate(batch.column("key").to_pylist()):
+        kmers, spans = batch.column("kmers")[i].values, batch.column("spans")[i].as_py() or []
+        places, seeds = (kmers.field(name).to_numpy() for name in ("place", "seed"))
+        # A k-mer comes again within a window only where the text repeats its last few words; one place is enough there.
+        once = np.unique(np.column_stack((seeds, places // WINDOW)), axis=0, return_index=True)[1]
+        order = once[np.argsort(places[once], kind="stable")]
+        places, seeds = places[order].astype(np.int64), seeds[order].view(np.uint64)
+        known, copied = _reach(spans, places) >= places + KMER, _reach([s for s in spans if s["same"]], places)
+        low, high = np.searchsorted(places, places + NEAREST), np.searchsorted(places, places + FARTHEST, "right")
+        for start in range(0, len(places), 1 << 14):
+            count = (high - low)[start : start + (1 << 14)]
+            a = np.repeat(np.arange(start, start + len(count)), count)
+            b = low[a] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+            kept = (seeds[a] != seeds[b]) & (copied[a] < places[b] + KMER)
+            a, b = a[kept], b[kept]
+            pair = scramble(scramble(seeds[a]) + seeds[b])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair.view(np.int64)), pa.array(np.full(len(a), key, np.int64)), pa.array(seeds[a].view(np.int64)),
+                 pa.array(places[a].astype(np.int32)), pa.array(seeds[b].view(np.int64)), pa.array(places[b].astype(np.int32)),
+                 pa.array(~(known[a] & known[b]))], ["pair", "key", "seed", "place", "next_seed", "next_place", "open"])
+
+
 def _kmer_matches(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places here and there of k-mer matches, from packed matches of k-mers and of whole runs.
 
@@ -181,14 +219,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 "shared-parts")
     ends = F.explode(F.array(*[F.struct((F.col("place") + n).alias("place"), (F.col("there") + n).alias("there"))
                                for n in (0, PART - KMER)])).alias("at")
-    pairs = _with_first(seeds.select("seed", "key", "place"), "first-seeds").union(
+    shared = cut(_with_first(seeds.select("seed", "key", "place"), "first-seeds"), "shared-seeds")
+    pairs = shared.union(
         parts.select("key", "source", ends).select("key", "source", "at.*"))
     passages = cut(_aligned(docs, _chained(pairs, whole=False)), "passages-of-seeds")
     spans = passages.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     near = _open_places(parts, spans).groupBy(F.col("key").alias("_key")).agg(F.collect_set("place").alias("places"))
     runs = cut(map_batches(docs.join(near, "_key"), _whole_runs, "seed long, key long, place int"), "whole-runs")
     more = _uncovered(_with_first(runs, "first-runs"), spans, F.col("place"), F.col("place") + LEAST_WORDS)
-    return passages.union(_aligned(docs, _chained(more, whole=True))).distinct().select(
+    passages = cut(passages.union(_aligned(docs, _chained(more, whole=True))).distinct(), "passages-of-runs")
+    rest = _chained(_with_all(shared, passages), whole=False)
+    return passages.union(_aligned(docs, rest)).distinct().select(
         F.col("key").alias(key), F.col("start").alias("start_word"), F.col("end").alias("end_word"),
         F.col("source").alias("source_id"), F.col("there").alias("source_start"), F.col("there_end").alias("source_end"),
         "similarity")
@@ -235,6 +276,26 @@ def _with_first(seeds: DataFrame, name: str) -> DataFrame:
     return seeds.join(first, "seed").select("key", F.col("first.key").alias("source"), "place", F.col("first.place").alias("there"))
 
 
+def _with_all(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """K-mer matches with all earlier documents that have two k-mers near each other, where ``passages`` leave one of them out."""
+    spans = passages.groupBy("key").agg(F.collect_set(F.struct("start", "end", (F.col("similarity") == 1).alias("same"))).alias("spans"))
+    # A k-mer is told by its first place.
+    kmers = shared.groupBy("key").agg(F.collect_set(F.struct("place", F.xxhash64("source", "there").alias("seed"))).alias("kmers"))
+    near = map_batches(kmers.join(spans, "key", "left"), _near_pairs,
+                       "pair long, key long, seed long, place int, next_seed long, next_place int, open boolean")
+    wanted = cut(near.groupBy("pair").agg(F.min("key").alias("first"), F.max(F.when(F.col("open"), F.col("key"))).alias("last"))
+                 .where("first < last").select("pair"), "open-pairs")
+    near = cut(near.join(wanted, "pair", "left_semi"), "near-pairs")
+    # Texts may repeat a pair many times, so documents are paired first and their k-mers matched after that.
+    holders = near.groupBy("pair", "key").agg(F.max("open").alias("open"))
+    both = cut(holders.where("open").join(holders.select("pair", F.col("key").alias("source")), "pair").where("source < key")
+               .select("key", "source").distinct(), "document-pairs")
+    ends = F.explode(F.array(F.struct("seed", "place"), F.struct(F.col("next_seed").alias("seed"), F.col("next_place").alias("place"))))
+    held = near.select("key", "open", ends.alias("at")).groupBy("key", "at.seed", "at.place").agg(F.max("open").alias("open"))
+    there = held.select(F.col("key").alias("source"), "seed", F.col("place").alias("there"))
+    return both.join(held.where("open"), "key").join(there, ["source", "seed"]).select("key", "source", "place", "there")
+
+
 def _aligned(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Chains with the similarity of their words, both sides widened by half a window first."""
     margin = WINDOW + KMER

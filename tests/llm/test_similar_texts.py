@@ -109,6 +109,16 @@ def test_every_unchanged_run_of_an_earlier_document_is_reported(docs):
         seen.update(runs)
 
 
+def test_edited_passage_is_found_when_earlier_documents_hold_its_parts(docs):
+    rng, pool = random.Random(12), [f"w{i}" for i in range(5000)]
+    passage = rng.choices(pool, k=100)
+    edited = [f"edited{i}" if i % 25 == 24 else w for i, w in enumerate(passage)]
+    parts = [passage[start : start + 24] for start in range(0, 100, 25)]
+    texts = [" ".join(rng.choices(pool, k=70) + part + rng.choices(pool, k=70)) for part in (*parts, passage, edited)]
+    found = repeated_passages.repeated_passages(docs(texts)).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == {(5, 4, 70, 169)}
+
+
 def test_similarity_equals_the_alignment_table():
     rng = np.random.default_rng(4)
     for _ in range(200):
