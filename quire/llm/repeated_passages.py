@@ -5,8 +5,9 @@ run of 17 words share a sampled k-mer. Every occurrence of a k-mer is first matc
 only, so a passage in n documents gives n matches. The first documents of a
 passage's k-mers can each hold just a part of it. Therefore, where shared words are not yet covered by a
 passage, longer runs are matched in the same way: the first document with a run of ``LEAST_WORDS`` words
-holds a whole passage, so no passage with such an unchanged run is lost. Edited passages may have no such run. Words that are
-still not covered are matched with every earlier document that has two different k-mers near each other as well.
+holds a whole passage, so no passage with such an unchanged run is lost. Edited passages may have no such run. Where words are
+still not covered, pairs of different k-mers near each other are matched in the same way, with the first document that has both.
+If that document resembles the passage too little, and a later one more, an edited passage can still be missed.
 Matches of a document pair that keep the same order in both are
 chained under gap costs with a Fenwick tree, and the chained stretches are aligned word by word.
 """
@@ -92,22 +93,25 @@ def _reach(spans: list[dict], places: np.ndarray) -> np.ndarray:
 def _near_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Pairs of different shared k-mers near each other, ``open`` where one of them lies in no passage of the document.
 
-    Pairs inside a passage that an earlier document has word for word are left out: it has the same pair.
+    Pairs inside a passage that an earlier document has word for word are left out: it has the same pair. So
+    are pairs of k-mers that are not ``loose``, which lie in passages everywhere.
     """
     for i, key in enumerate(batch.column("key").to_pylist()):
         kmers, spans = batch.column("kmers")[i].values, batch.column("spans")[i].as_py() or []
-        places, seeds = (kmers.field(name).to_numpy() for name in ("place", "seed"))
+        places, seeds, loose = (kmers.field(name).to_numpy(zero_copy_only=False) for name in ("place", "seed", "loose"))
+        if not loose.any():
+            continue
         # A k-mer comes again within a window only where the text repeats its last few words; one place is enough there.
         once = np.unique(np.column_stack((seeds, places // WINDOW)), axis=0, return_index=True)[1]
         order = once[np.argsort(places[once], kind="stable")]
-        places, seeds = places[order].astype(np.int64), seeds[order].view(np.uint64)
+        places, seeds, loose = places[order].astype(np.int64), seeds[order].view(np.uint64), loose[order]
         known, copied = _reach(spans, places) >= places + KMER, _reach([s for s in spans if s["same"]], places)
         low, high = np.searchsorted(places, places + NEAREST), np.searchsorted(places, places + FARTHEST, "right")
         for start in range(0, len(places), 1 << 14):
             count = (high - low)[start : start + (1 << 14)]
             a = np.repeat(np.arange(start, start + len(count)), count)
             b = low[a] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
-            kept = (seeds[a] != seeds[b]) & (copied[a] < places[b] + KMER)
+            kept = (loose[a] | loose[b]) & (seeds[a] != seeds[b]) & (copied[a] < places[b] + KMER)
             a, b = a[kept], b[kept]
             pair = scramble(scramble(seeds[a]) + seeds[b])
             yield pa.RecordBatch.from_arrays(
@@ -189,7 +193,15 @@ def similarity(a: np.ndarray, b: np.ndarray, width: int = 4096) -> float:
     The alignment table is kept as bits, one integer for ``width`` words of ``b``: a bit is cleared
     where the common subsequence grows. Additions carry over from one stretch of ``b`` to the next.
     """
-    words, carried, common = a.tolist(), [0] * len(a), 0
+    total_words, least = len(a) + len(b), min(len(a), len(b))
+    # Words that both begin or end with always belong to a longest common subsequence.
+    differ = np.flatnonzero(a[:least] != b[:least])
+    begin = int(differ[0]) if len(differ) else least
+    a, b, least = a[begin:], b[begin:], least - begin
+    differ = np.flatnonzero(a[len(a) - least :][::-1] != b[len(b) - least :][::-1])
+    end = int(differ[0]) if len(differ) else least
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    words, carried, common = a.tolist(), [0] * len(a), begin + end
     for start in range(0, len(b), width):
         places: dict[int, int] = {}
         part = b[start : start + width].tolist()
@@ -202,7 +214,7 @@ def similarity(a: np.ndarray, b: np.ndarray, width: int = 4096) -> float:
             carried[i] = total >> len(part)
             row = (total & full) | (row ^ hits)
         common += len(part) - row.bit_count()
-    return 2.0 * common / max(len(a) + len(b), 1)
+    return 2.0 * common / max(total_words, 1)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,7 +240,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     runs = cut(map_batches(docs.join(near, "_key"), _whole_runs, "seed long, key long, place int"), "whole-runs")
     more = _uncovered(_with_first(runs, "first-runs"), spans, F.col("place"), F.col("place") + LEAST_WORDS)
     passages = cut(passages.union(_aligned(docs, _chained(more, whole=True))).distinct(), "passages-of-runs")
-    rest = _chained(_with_all(shared, passages), whole=False)
+    rest = _chained(_with_first_pair(shared, passages), whole=False)
     return passages.union(_aligned(docs, rest)).distinct().select(
         F.col("key").alias(key), F.col("start").alias("start_word"), F.col("end").alias("end_word"),
         F.col("source").alias("source_id"), F.col("there").alias("source_start"), F.col("there_end").alias("source_end"),
@@ -248,7 +260,8 @@ def _open_places(parts: DataFrame, spans: DataFrame) -> DataFrame:
     A part is told by its first place.
     """
     first = F.greatest(F.col("place") - WINDOW + 1, F.lit(0))
-    wanted = _uncovered(parts, spans, first, F.col("place") + LEAST_WORDS).select("source", "there").distinct()
+    # Stored first, so that Spark can split the occurrences of a very common part over several tasks.
+    wanted = cut(_uncovered(parts, spans, first, F.col("place") + LEAST_WORDS).select("source", "there").distinct(), "open-parts")
     return parts.join(wanted, ["source", "there"], "left_semi")
 
 
@@ -276,20 +289,21 @@ def _with_first(seeds: DataFrame, name: str) -> DataFrame:
     return seeds.join(first, "seed").select("key", F.col("first.key").alias("source"), "place", F.col("first.place").alias("there"))
 
 
-def _with_all(shared: DataFrame, passages: DataFrame) -> DataFrame:
-    """K-mer matches with all earlier documents that have two k-mers near each other, where ``passages`` leave one of them out."""
+def _with_first_pair(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """K-mer matches with the first document that has two k-mers near each other, where ``passages`` leave one of them out."""
     spans = passages.groupBy("key").agg(F.collect_set(F.struct("start", "end", (F.col("similarity") == 1).alias("same"))).alias("spans"))
     # A k-mer is told by its first place.
-    kmers = shared.groupBy("key").agg(F.collect_set(F.struct("place", F.xxhash64("source", "there").alias("seed"))).alias("kmers"))
-    near = map_batches(kmers.join(spans, "key", "left"), _near_pairs,
-                       "pair long, key long, seed long, place int, next_seed long, next_place int, open boolean")
-    wanted = cut(near.groupBy("pair").agg(F.min("key").alias("first"), F.max(F.when(F.col("open"), F.col("key"))).alias("last"))
-                 .where("first < last").select("pair"), "open-pairs")
-    near = cut(near.join(wanted, "pair", "left_semi"), "near-pairs")
+    loose = cut(_uncovered(shared, spans, F.col("place"), F.col("place") + KMER).select("source", "there").distinct(), "loose-kmers")
+    marked = shared.join(loose.withColumn("loose", F.lit(True)), ["source", "there"], "left").select(
+        "key", F.struct("place", F.xxhash64("source", "there").alias("seed"), F.coalesce("loose", F.lit(False)).alias("loose")).alias("kmer"))
+    kmers = marked.groupBy("key").agg(F.collect_set("kmer").alias("kmers"))
+    near = cut(map_batches(kmers.join(spans, "key", "left"), _near_pairs,
+                           "pair long, key long, seed long, place int, next_seed long, next_place int, open boolean"), "near-pairs")
+    first = cut(near.groupBy("pair").agg(F.min("key").alias("source"), F.max(F.when(F.col("open"), F.col("key"))).alias("last"))
+                .where("source < last").select("pair", "source"), "first-pairs")
+    near = cut(near.join(first, "pair"), "shared-pairs")
     # Texts may repeat a pair many times, so documents are paired first and their k-mers matched after that.
-    holders = near.groupBy("pair", "key").agg(F.max("open").alias("open"))
-    both = cut(holders.where("open").join(holders.select("pair", F.col("key").alias("source")), "pair").where("source < key")
-               .select("key", "source").distinct(), "document-pairs")
+    both = cut(near.where("open and source < key").select("key", "source").distinct(), "document-pairs")
     ends = F.explode(F.array(F.struct("seed", "place"), F.struct(F.col("next_seed").alias("seed"), F.col("next_place").alias("place"))))
     held = near.select("key", "open", ends.alias("at")).groupBy("key", "at.seed", "at.place").agg(F.max("open").alias("open"))
     there = held.select(F.col("key").alias("source"), "seed", F.col("place").alias("there"))

@@ -119,6 +119,16 @@ def test_edited_passage_is_found_when_earlier_documents_hold_its_parts(docs):
     assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == {(5, 4, 70, 169)}
 
 
+def test_edited_copies_of_a_passage_are_not_matched_with_each_other(docs):
+    rng, pool = random.Random(13), [f"w{i}" for i in range(5000)]
+    passage = rng.choices(pool, k=100)
+    parts = [passage[start : start + 24] for start in range(0, 100, 25)]
+    copies = [[f"edited{n}" if i % 25 == 24 else w for i, w in enumerate(passage)] for n in range(8)]
+    texts = [" ".join(rng.choices(pool, k=70) + part + rng.choices(pool, k=70)) for part in (*parts, passage, *copies)]
+    found = repeated_passages.repeated_passages(docs(texts)).collect()
+    assert sorted((r.doc_id, r.source_id, r.start_word, r.end_word) for r in found) == [(n, 4, 70, 169) for n in range(5, 13)]
+
+
 def test_similarity_equals_the_alignment_table():
     rng = np.random.default_rng(4)
     for _ in range(200):
